@@ -27,10 +27,26 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
         return default
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when df has at most max_rows rows; reads no more than max_rows + 1 of them."""
+    """True when df has at most max_rows rows; reads no more than max_rows + 1 of them.
+
+    The answer is remembered per plan and input files, so a lookup table used
+    by several steps of a job is counted once.
+    """
     limit = max_rows if max_rows is not None else _conf_int(df, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
-    return df.limit(limit + 1).count() <= limit
+    try:
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    except Exception:
+        key = None
+    if key is not None and key in _SIZE_CHECKS:
+        return _SIZE_CHECKS[key]
+    fits = df.limit(limit + 1).count() <= limit
+    if key is not None:
+        _SIZE_CHECKS[key] = fits
+    return fits
 
 
 def lookup_join(

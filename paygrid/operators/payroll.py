@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paygrid.functions import cents, money_lit, ts_lit
 from paygrid.functions.columns import month_window, period_month_end
-from paygrid.operators.joins import has_key, lookup_join
+from paygrid.operators.joins import fits_broadcast, has_key, lookup_join
 from paygrid.sources.schemas import OPEN_BRACKET_CAP
 
 # Internal precision: gross keeps 6 decimals; taxes and net keep 10. These
@@ -157,50 +157,65 @@ def gross_pay(employees, job_titles, contracts, allowances, pay_rules, period: P
 
 # ---------------------------------------------------------------- rules
 
-def tax_brackets(gross_df: DataFrame, pay_rules: DataFrame) -> DataFrame:
-    """The one bracket holding each gross: the tenant's own first, then the lowest rule id.
+SHARED_RULES_MAX = 100_000
 
-    Bounds are inclusive and compared on the unrounded gross; an open bracket
-    ends at 99,999,999,999. Tenant brackets join on tenant (salted when large);
-    global brackets are a size-checked broadcast range lookup.
-    """
-    g = gross_df.where(F.col("gross").isNotNull()).select("employee_id", "company_id", "gross")
-    slabs = rules_of(pay_rules, "TAX_SLAB").select(
-        F.col("fk_company_id").alias("_sc"), F.col("rule_id").alias("_sid"),
-        F.col("min_income").alias("_smin"),
-        F.coalesce("max_income", money_lit(OPEN_BRACKET_CAP)).alias("_smax"),
-        F.col("tax_rate").alias("_srate"))
-
-    def in_range(f, d):
-        return (f["gross"] >= d["_smin"]) & (f["gross"] <= d["_smax"])
-
-    own = lookup_join(g, slabs.where(F.col("_sc").isNotNull()), [("company_id", "_sc")], "inner",
-                      extra=in_range, salt_on=["employee_id"])
-    shared = lookup_join(g, slabs.where(F.col("_sc").isNull()).drop("_sc"), [], "inner",
-                         extra=in_range, salt_on=["employee_id"])
-    cands = (own.select("employee_id", F.lit(0).alias("_prio"), "_sid", "_srate")
-             .unionByName(shared.select("employee_id", F.lit(1).alias("_prio"), "_sid", "_srate")))
-    return (cands.groupBy("employee_id")
-            .agg(F.min(F.struct("_prio", "_sid", "_srate")).alias("_b"))
-            .select(F.col("employee_id").alias("_beid"), F.col("_b._sid").alias("slab_id"),
-                    F.col("_b._srate").alias("tax_rate")))
-
-
-def statutory_rates(gross_df: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
-    """Sum of tenant and global contribution rates effective by the cut-off, 0 when none.
-
-    Versions of one name add up and repeated rules count each time.
+
+def _bracket_item():
+    return F.struct(F.col("rule_id").alias("id"), F.col("min_income").alias("lo"),
+                    F.coalesce("max_income", money_lit(OPEN_BRACKET_CAP)).alias("hi"),
+                    F.col("tax_rate").alias("rate"))
+
+
+def tenant_rules(pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
+    """Per tenant with rules of its own: its brackets (sorted by rule id) and summed contribution rate."""
+    slabs = (rules_of(pay_rules, "TAX_SLAB").where(F.col("fk_company_id").isNotNull())
+             .groupBy(F.col("fk_company_id").alias("_tc"))
+             .agg(F.array_sort(F.collect_list(_bracket_item())).alias("_own_slabs")))
+    rates = (rules_of(pay_rules, "STATUTORY_RATE")
+             .where(F.col("fk_company_id").isNotNull() & (F.col("effective_date") <= ts_lit(period.rate_cutoff)))
+             .groupBy(F.col("fk_company_id").alias("_tc")).agg(F.sum("rate").alias("_own_rate")))
+    return slabs.join(rates, "_tc", "full_outer")
+
+
+def shared_brackets(pay_rules: DataFrame):
+    """The global brackets as one sorted array (a scalar subquery over a size-checked set)."""
+    shared = rules_of(pay_rules, "TAX_SLAB").where(F.col("fk_company_id").isNull())
+    if not fits_broadcast(shared, SHARED_RULES_MAX):
+        raise ValueError(f"more than {SHARED_RULES_MAX} global tax brackets")
+    return shared.select(F.array_sort(F.collect_list(_bracket_item()))).scalar()
+
+
+def shared_rate(pay_rules: DataFrame, period: PayPeriod):
+    """Sum of global contribution rates effective by the cut-off, as a scalar subquery."""
+    rates = rules_of(pay_rules, "STATUTORY_RATE").where(
+        F.col("fk_company_id").isNull() & (F.col("effective_date") <= ts_lit(period.rate_cutoff)))
+    return rates.select(F.coalesce(F.sum("rate"), F.lit(0)).cast(RATE_SUM)).scalar()
+
+
+def with_rules(g: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
+    """Add slab_id, tax_rate and statutory_rate to rows holding company_id and gross.
+
+    The bracket is the tenant's own first, then the global one; among those the
+    lowest rule id whose bounds (inclusive, open end 99,999,999,999) hold the
+    unrounded gross. Rates of all versions, tenant and global, add up. Each
+    tenant's rules arrive as one row through a size-checked broadcast or a
+    salted join, so the hot tenant's rows are never gathered in one task.
     """
-    rates = rules_of(pay_rules, "STATUTORY_RATE").where(F.col("effective_date") <= ts_lit(period.rate_cutoff))
-    shared = rates.where(F.col("fk_company_id").isNull()).select(
-        F.coalesce(F.sum("rate"), F.lit(0)).cast(RATE_SUM)).scalar()
-    own = (rates.where(F.col("fk_company_id").isNotNull())
-           .groupBy(F.col("fk_company_id").alias("_rc")).agg(F.sum("rate").alias("_own")))
-    g = gross_df.select("employee_id", "company_id")
-    out = lookup_join(g, own, [("company_id", "_rc")], "left", salt_on=["employee_id"])
-    return out.select(
-        F.col("employee_id").alias("_reid"),
-        (F.coalesce(F.col("_own"), F.lit(0)) + shared).cast(RATE_SUM).alias("statutory_rate"))
+    own = tenant_rules(pay_rules, period)
+    out = lookup_join(g, own, [("company_id", "_tc")], "left", salt_on=["employee_id"]).drop("_tc")
+    out = out.withColumn("_shared_slabs", shared_brackets(pay_rules))
+
+    def holds(b):
+        return (F.col("gross") >= b["lo"]) & (F.col("gross") <= b["hi"])
+
+    chosen = F.coalesce(F.try_element_at(F.filter("_own_slabs", holds), F.lit(1)),
+                        F.try_element_at(F.filter("_shared_slabs", holds), F.lit(1)))
+    out = out.withColumn("_bracket", chosen)
+    return out.withColumns({
+        "slab_id": F.col("_bracket.id"),
+        "tax_rate": F.col("_bracket.rate"),
+        "statutory_rate": (F.coalesce(F.col("_own_rate"), F.lit(0)) + shared_rate(pay_rules, period)).cast(RATE_SUM),
+    }).drop("_bracket", "_own_slabs", "_shared_slabs", "_own_rate")
 
 
 # ---------------------------------------------------------------- the whole calculation
@@ -224,10 +239,7 @@ def payroll_calculation(tables, period: PayPeriod, paid: DataFrame | None = None
     already = stored.where((F.col("period_month") == F.lit(period.month)) & (F.col("period_year") == F.lit(period.year)))
     g = has_key(g, already, [("employee_id", "fk_employee_id")], "already_paid")
 
-    b = tax_brackets(g, tables["pay_rules"])
-    s = statutory_rates(g, tables["pay_rules"], period)
-    g = g.join(b, g["employee_id"] == b["_beid"], "left").drop("_beid")
-    g = g.join(s, g["employee_id"] == s["_reid"], "left").drop("_reid")
+    g = with_rules(g, tables["pay_rules"], period)
 
     income_tax = F.col("gross") * F.col("tax_rate") * PERCENT()
     cut = F.col("gross") * F.col("statutory_rate")
@@ -289,26 +301,20 @@ def gross_output(g: DataFrame) -> DataFrame:
                     F.col("gross").cast("decimal(38,6)").alias("gross"))
 
 
-def tax_bracket_output(g: DataFrame, pay_rules: DataFrame) -> DataFrame:
-    gg = g.where(F.col("gross").isNotNull())
-    b = tax_brackets(gg, pay_rules)
-    out = gg.join(b, gg["employee_id"] == b["_beid"], "left")
-    return out.select("employee_id", F.col("gross").cast("decimal(38,6)").alias("gross"), "slab_id", "tax_rate")
+def tax_bracket_output(g: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
+    gg = with_rules(g.where(F.col("gross").isNotNull()), pay_rules, period)
+    return gg.select("employee_id", F.col("gross").cast("decimal(38,6)").alias("gross"), "slab_id", "tax_rate")
 
 
-def income_tax_output(g: DataFrame, pay_rules: DataFrame) -> DataFrame:
-    gg = g.where(F.col("gross").isNotNull())
-    b = tax_brackets(gg, pay_rules)
-    out = gg.join(b, gg["employee_id"] == b["_beid"], "inner")
-    return out.select(
+def income_tax_output(g: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
+    gg = with_rules(g.where(F.col("gross").isNotNull()), pay_rules, period).where(F.col("slab_id").isNotNull())
+    return gg.select(
         "employee_id", F.col("gross").cast("decimal(38,6)").alias("gross"), "tax_rate",
         (F.col("gross") * F.col("tax_rate") * PERCENT()).cast("decimal(38,10)").alias("income_tax"))
 
 
 def statutory_output(g: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
-    gg = g.where(F.col("gross").isNotNull())
-    s = statutory_rates(gg, pay_rules, period)
-    out = gg.join(s, gg["employee_id"] == s["_reid"], "left")
-    return out.select(
+    gg = with_rules(g.where(F.col("gross").isNotNull()), pay_rules, period)
+    return gg.select(
         "employee_id", "statutory_rate",
         (F.col("gross") * F.col("statutory_rate")).cast("decimal(38,10)").alias("statutory_cut"))

@@ -85,13 +85,13 @@ def gross_pay(spark: SparkSession, tables_dir: str, month: int = CLOSE_MONTH, ye
 def tax_bracket(spark: SparkSession, tables_dir: str, month: int = CLOSE_MONTH, year: int = CLOSE_YEAR) -> DataFrame:
     """The tax bracket holding each employee's monthly gross."""
     t = Tables(spark, tables_dir)
-    return pay.tax_bracket_output(_gross(t, month, year), t["pay_rules"])
+    return pay.tax_bracket_output(_gross(t, month, year), t["pay_rules"], _period(month, year))
 
 
 def income_tax(spark: SparkSession, tables_dir: str, month: int = CLOSE_MONTH, year: int = CLOSE_YEAR) -> DataFrame:
     """Flat income tax on each employee's whole gross."""
     t = Tables(spark, tables_dir)
-    return pay.income_tax_output(_gross(t, month, year), t["pay_rules"])
+    return pay.income_tax_output(_gross(t, month, year), t["pay_rules"], _period(month, year))
 
 
 def statutory_contribution(spark: SparkSession, tables_dir: str, month: int = CLOSE_MONTH,

@@ -21,13 +21,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+_VERIFIED: set[tuple[str, str]] = set()
+
+
 def check_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Fail when the stored columns or types differ from the declaration (checked once per path)."""
+    if (path, name) in _VERIFIED:
+        return
     declared = SCHEMAS[name]
     found = spark.read.parquet(path).schema
     want = sorted((f.name, f.dataType.simpleString()) for f in declared.fields)
     got = sorted((f.name, f.dataType.simpleString()) for f in found.fields)
     if want != got:
         raise SchemaMismatch(f"{name}: declared {want}, stored {got}")
+    _VERIFIED.add((path, name))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, verify: bool = True) -> DataFrame:
