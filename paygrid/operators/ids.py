@@ -27,21 +27,25 @@ def _bucket_of(col: Column, width: int) -> Column:
     return F.shiftright(col.cast("long"), bits)
 
 
-def prefix_sums(df: DataFrame, order_col: str, value_col: str, out_col: str, width: int = 1 << 10) -> DataFrame:
+def prefix_sums(df: DataFrame, order_col: str, value_col: str, out_col: str, width: int = 1 << 10,
+                _level: int = 0) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over all rows with a smaller ``order_col``.
 
-    ``order_col`` must be unique.
+    ``order_col`` must be unique. Small inputs take one ordered window; larger
+    ones are cut into value-range groups whose totals get their own prefix sum
+    (recursively), and each group adds its offset to a window over its rows.
     """
     if fits_broadcast(df, SINGLE_TASK_ROWS):
         w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out_col, F.coalesce(F.sum(value_col).over(w), F.lit(0)).cast("long"))
-    sup = df.withColumn("_sup", _bucket_of(F.col(order_col), width))
-    totals = sup.groupBy("_sup").agg(F.sum(value_col).cast("long").alias("_sup_total"))
-    totals = prefix_sums(totals, "_sup", "_sup_total", "_sup_start", width)
-    joined = lookup_join(sup, totals.select(F.col("_sup").alias("_sup_k"), "_sup_start"), [("_sup", "_sup_k")], "inner")
-    w = Window.partitionBy("_sup").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (joined.withColumn(out_col, (F.col("_sup_start") + F.coalesce(F.sum(value_col).over(w), F.lit(0))).cast("long"))
-            .drop("_sup", "_sup_k", "_sup_start"))
+    grp, tot, start, key = (f"_g{_level}", f"_t{_level}", f"_s{_level}", f"_k{_level}")
+    grouped = df.withColumn(grp, _bucket_of(F.col(order_col), width))
+    totals = grouped.groupBy(grp).agg(F.sum(value_col).cast("long").alias(tot))
+    totals = prefix_sums(totals, grp, tot, start, width, _level + 1)
+    joined = lookup_join(grouped, totals.select(F.col(grp).alias(key), start), [(grp, key)], "inner")
+    w = Window.partitionBy(grp).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (joined.withColumn(out_col, (F.col(start) + F.coalesce(F.sum(value_col).over(w), F.lit(0))).cast("long"))
+            .drop(grp, key, start))
 
 
 def rank_keys(df: DataFrame, key: str, out_col: str = "rank", width: int = BUCKET_WIDTH) -> DataFrame:

@@ -20,6 +20,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paygrid.operators import changes as ch
 from paygrid.operators import derived as dv
@@ -107,7 +108,8 @@ def _snapshot_job(spark: SparkSession, tables_dir: str, work: str, ops: tuple[st
 
 def _upto(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """Requests written by batches up to and including batch_id (a replay ignores later leftovers)."""
-    return (spark.read.schema(SCHEMAS["hr_requests"].add("batch_id", "long")).parquet(root)
+    schema = T.StructType([*SCHEMAS["hr_requests"].fields, T.StructField("batch_id", T.LongType())])
+    return (spark.read.schema(schema).parquet(root)
             .where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id"))
 
 
