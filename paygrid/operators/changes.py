@@ -210,6 +210,7 @@ def delete_allowances(tables) -> Applied:
     r = r.withColumn("outcome", first_of([("-20005", ~F.col("_take"))]))
     r = r.withColumn("removed_rows", F.when(F.col("_take"), F.col("_n")).otherwise(F.lit(0)).cast("long"))
     out = _split(r, ["request_seq", "allowance_id", "removed_rows"])
+    out.result = out.result.select("request_seq", "allowance_id", "outcome", "removed_rows")
     gone = out.accepted().select(F.col("allowance_id").alias("_gi"), F.col("company_id").alias("_gc"))
     out.tables["employee_allowances"] = a.join(
         gone, (a["emp_allowance_id"] == gone["_gi"]) & (a["fk_company_id"] == gone["_gc"]), "left_anti")
@@ -227,6 +228,7 @@ def delete_payrolls(tables) -> Applied:
     r = r.withColumn("removed_logs", F.when(F.col("_take"), F.coalesce("_nl", F.lit(0))).otherwise(F.lit(0)).cast("long"))
     r = r.withColumn("stored_company_id", F.col("company_id"))
     out = _split(r, ["request_seq", "payroll_id", "removed_logs"])
+    out.result = out.result.select("request_seq", "payroll_id", "outcome", "removed_logs")
     gone = out.accepted().select(F.col("payroll_id").alias("_gi"), F.col("company_id").alias("_gc"))
     out.tables["payroll_summary"] = p.join(
         gone, (p["payroll_id"] == gone["_gi"]) & (p["fk_company_id"] == gone["_gc"]), "left_anti")

@@ -8,15 +8,16 @@ not speed: tenant-or-global rules use OR joins and first rows use windows.
 
 from __future__ import annotations
 
-# Figures of the December 2025 pay calculation for every employee.
-PAY_CALCULATION = """
+import calendar
+
+_PAY_CALCULATION_TEMPLATE = """
 WITH active AS (
   SELECT fk_employee_id, contract_id, salary_multiplier, additional_fixed_salary
   FROM (SELECT *, row_number() OVER (PARTITION BY fk_employee_id ORDER BY contract_id) AS rn
         FROM employee_contracts WHERE is_active = 1) WHERE rn = 1
 ), allow_rows AS (
   SELECT DISTINCT emp_allowance_id, fk_employee_id, fk_allowance_type_id, amount FROM employee_allowances
-  WHERE payment_date >= TIMESTAMP '2025-12-01 00:00:00' AND payment_date < TIMESTAMP '2026-01-01 00:00:00'
+  WHERE payment_date >= TIMESTAMP '{start}' AND payment_date < TIMESTAMP '{end}'
 ), allow AS (
   SELECT a.fk_employee_id,
          CAST(sum(CASE WHEN t.is_taxable = 1 THEN a.amount END) AS DECIMAL(17,2)) AS taxable,
@@ -27,10 +28,10 @@ WITH active AS (
 ), ded AS (
   SELECT fk_employee_id, CAST(sum(amount) AS DECIMAL(17,2)) AS deductions
   FROM (SELECT DISTINCT emp_deduction_id, fk_employee_id, amount FROM employee_deductions
-        WHERE deduction_date >= TIMESTAMP '2025-12-01 00:00:00' AND deduction_date < TIMESTAMP '2026-01-01 00:00:00')
+        WHERE deduction_date >= TIMESTAMP '{start}' AND deduction_date < TIMESTAMP '{end}')
   GROUP BY fk_employee_id
 ), paid AS (
-  SELECT DISTINCT fk_employee_id FROM payroll_summary WHERE period_month = 12 AND period_year = 2025
+  SELECT DISTINCT fk_employee_id FROM payroll_summary WHERE period_month = {month} AND period_year = {year} AND {count_paid}
 ), g0 AS (
   SELECT e.employee_id, e.fk_company_id AS company_id, t.job_title_id IS NOT NULL AS title_found,
          t.min_base_salary AS base_salary, c.contract_id, c.salary_multiplier,
@@ -58,7 +59,7 @@ WITH active AS (
   SELECT g.employee_id, CAST(coalesce(sum(r.rate), 0) AS DECIMAL(7,4)) AS statutory_rate
   FROM g LEFT JOIN pay_rules r ON r.rule_kind = 'STATUTORY_RATE'
     AND (r.fk_company_id = g.company_id OR r.fk_company_id IS NULL)
-    AND r.effective_date <= TIMESTAMP '2025-12-31 00:00:00'
+    AND r.effective_date <= TIMESTAMP '{cutoff}'
   GROUP BY g.employee_id
 ), c1 AS (
   SELECT g.*, b.slab_id, b.tax_rate, s.statutory_rate,
@@ -75,6 +76,19 @@ WITH active AS (
 )
 """
 
+
+def pay_calculation(month: int, year: int, count_paid: bool = True) -> str:
+    """Every employee's pay figures for one month; ``count_paid`` marks stored rows of the month as paid."""
+    start = f"{year:04d}-{month:02d}-01 00:00:00"
+    end = f"{year + (month == 12):04d}-{month % 12 + 1:02d}-01 00:00:00"
+    cutoff = f"{year:04d}-{month:02d}-{calendar.monthrange(year, month)[1]:02d} 00:00:00"
+    return _PAY_CALCULATION_TEMPLATE.format(start=start, end=end, month=month, year=year, cutoff=cutoff,
+                                            count_paid="TRUE" if count_paid else "FALSE")
+
+
+# Figures of the December 2025 pay calculation for every employee.
+PAY_CALCULATION = pay_calculation(12, 2025)
+
 PAYROLL_RUN_SQL = PAY_CALCULATION + """
 SELECT employee_id, company_id, 12 AS period_month, 2025 AS period_year,
        CAST(gross AS DECIMAL(15,2)) AS gross_salary, CAST(total_tax AS DECIMAL(15,2)) AS total_tax,
@@ -478,6 +492,405 @@ LOAD_TABLES_SQL = "\nUNION ALL\n".join(
               "payroll_logs", "hr_requests"))
 
 
+# ---------------------------------------------------------------- change feed
+
+
+def _requests(op: str) -> str:
+    return f"r AS (SELECT DISTINCT * FROM hr_requests WHERE op = '{op}')"
+
+
+def _in(col: str, table: str, key: str, where: str = "TRUE") -> str:
+    return f"coalesce({col} IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL AND {where}), FALSE)"
+
+
+def _earlier(*keys: str) -> str:
+    return f"request_seq > min(request_seq) OVER (PARTITION BY {', '.join(keys)})"
+
+
+def _outcome(checks: list[tuple[str, str]]) -> str:
+    return "CASE " + " ".join(f"WHEN coalesce({c}, FALSE) THEN '{label}'" for label, c in checks) + \
+        " ELSE 'ACCEPTED' END"
+
+
+def _blank(col: str) -> str:
+    return f"coalesce({col}, '') = ''"
+
+
+ADD_COMPANIES_SQL = f"""
+WITH {_requests('ADD_COMPANY')},
+k AS (SELECT *, {_in('company_id', 'companies', 'company_id')} OR {_earlier('company_id')} AS dup FROM r)
+SELECT request_seq, company_id, name_text AS company_name, email AS contact_email, {_outcome([
+    ('MISSING_KEY', 'company_id IS NULL'), ('DUPLICATE_KEY', 'dup'), ('NULL_VALUE', _blank('name_text')),
+    ('TOO_LONG', 'strlen(name_text) > 150 OR strlen(email) > 100')])} AS outcome
+FROM k
+"""
+
+ADD_DEPARTMENTS_SQL = f"""
+WITH {_requests('ADD_DEPARTMENT')},
+k AS (SELECT *, {_in('department_id', 'departments', 'department_id')} OR {_earlier('department_id')} AS dup FROM r)
+SELECT request_seq, department_id, company_id, name_text AS department_name, {_outcome([
+    ('MISSING_KEY', 'department_id IS NULL'), ('DUPLICATE_KEY', 'dup'),
+    ('NULL_VALUE', 'company_id IS NULL OR ' + _blank('name_text')), ('TOO_LONG', 'strlen(name_text) > 100'),
+    ('UNKNOWN_PARENT', 'NOT ' + _in('company_id', 'companies', 'company_id'))])} AS outcome
+FROM k
+"""
+
+ADD_JOB_TITLES_SQL = f"""
+WITH {_requests('ADD_JOB_TITLE')},
+k AS (SELECT *, {_in('job_title_id', 'job_titles', 'job_title_id')} OR {_earlier('job_title_id')} AS dup FROM r)
+SELECT request_seq, job_title_id, company_id, name_text AS title_name, amount AS min_base_salary, {_outcome([
+    ('MISSING_KEY', 'job_title_id IS NULL'), ('DUPLICATE_KEY', 'dup'),
+    ('NULL_VALUE', 'company_id IS NULL OR ' + _blank('name_text')), ('TOO_LONG', 'strlen(name_text) > 100'),
+    ('UNKNOWN_PARENT', 'NOT ' + _in('company_id', 'companies', 'company_id'))])} AS outcome
+FROM k
+"""
+
+ADD_USERS_SQL = f"""
+WITH {_requests('ADD_USER')},
+k AS (SELECT *, {_earlier('user_id')} AS dup FROM r)
+SELECT request_seq, user_id, company_id, name_text AS username, 'HASHED_PWD' AS password_hash, email, role, {_outcome([
+    ('MISSING_KEY', 'user_id IS NULL'), ('DUPLICATE_KEY', 'dup'),
+    ('NULL_VALUE', 'company_id IS NULL OR ' + _blank('name_text')),
+    ('TOO_LONG', 'strlen(name_text) > 50 OR strlen(email) > 100 OR strlen(role) > 30'),
+    ('UNKNOWN_PARENT', 'NOT ' + _in('company_id', 'companies', 'company_id'))])} AS outcome
+FROM k
+"""
+
+_ADD_EMPLOYEES_CTE = f"""
+WITH {_requests('ADD_EMPLOYEE')},
+k AS (SELECT *, {_in('employee_id', 'employees', 'employee_id')} OR {_earlier('employee_id')} AS dup,
+        EXISTS (SELECT 1 FROM employees e WHERE e.fk_company_id IS NOT DISTINCT FROM r.company_id
+                AND nullif(e.national_id, '') IS NOT DISTINCT FROM nullif(r.national_id, ''))
+        OR {_earlier('company_id', "nullif(national_id, '')")} AS nid_dup
+      FROM r),
+hires AS (
+  SELECT *, {_outcome([
+    ('MISSING_KEY', 'employee_id IS NULL'), ('DUPLICATE_KEY', 'dup'),
+    ('NULL_VALUE', 'company_id IS NULL OR department_id IS NULL OR job_title_id IS NULL OR '
+     + _blank('first_name') + ' OR ' + _blank('last_name')),
+    ('TOO_LONG', 'strlen(first_name) > 50 OR strlen(last_name) > 50 OR strlen(national_id) > 11'),
+    ('UNKNOWN_PARENT', 'NOT ' + _in('company_id', 'companies', 'company_id') + ' OR NOT '
+     + _in('department_id', 'departments', 'department_id') + ' OR NOT '
+     + _in('job_title_id', 'job_titles', 'job_title_id')),
+    ('DUPLICATE_NATIONAL_ID', 'nid_dup')])} AS outcome
+  FROM k)
+"""
+
+ADD_EMPLOYEES_SQL = _ADD_EMPLOYEES_CTE + """
+SELECT request_seq, employee_id, company_id, department_id, job_title_id, 'EMP' || CAST(employee_id AS VARCHAR)
+       AS employee_code, national_id, first_name, last_name, received_at AS hire_date, 0 AS children_count, outcome
+FROM hires
+"""
+
+OPEN_ATTENDANCE_SQL = _ADD_EMPLOYEES_CTE + """
+SELECT request_seq,
+       (SELECT coalesce(max(attendance_id) + 1, 10000) FROM attendance_records)
+         + row_number() OVER (ORDER BY request_seq) - 1 AS attendance_id,
+       employee_id, company_id, CAST(month(received_at) AS INTEGER) AS record_month,
+       CAST(year(received_at) AS INTEGER) AS record_year, CAST(0 AS DECIMAL(4,1)) AS worked_days,
+       CAST(0 AS DECIMAL(5,1)) AS overtime_hours
+FROM hires WHERE outcome = 'ACCEPTED'
+"""
+
+ADD_CONTRACTS_SQL = f"""
+WITH {_requests('ADD_CONTRACT')},
+k AS (SELECT *, {_in('contract_id', 'employee_contracts', 'contract_id')} OR {_earlier('contract_id')} AS dup FROM r)
+SELECT request_seq, contract_id, employee_id, company_id, salary_multiplier,
+       CAST(0 AS DECIMAL(15,2)) AS additional_fixed_salary, received_at AS contract_start_date, 1 AS is_active, {_outcome([
+    ('MISSING_KEY', 'contract_id IS NULL'), ('DUPLICATE_KEY', 'dup'),
+    ('NULL_VALUE', 'employee_id IS NULL OR company_id IS NULL'),
+    ('UNKNOWN_PARENT', 'NOT ' + _in('employee_id', 'employees', 'employee_id') + ' OR NOT '
+     + _in('company_id', 'companies', 'company_id'))])} AS outcome
+FROM k
+"""
+
+_ADD_PAYROLLS_CTE = f"""
+{_requests('ADD_PAYROLL')},
+ka AS (SELECT *, {_in('payroll_id', 'payroll_summary', 'payroll_id')} OR {_earlier('payroll_id')} AS dup,
+         EXISTS (SELECT 1 FROM payroll_summary p WHERE p.fk_employee_id = r.employee_id
+                 AND p.period_month = r.period_month AND p.period_year = r.period_year)
+         OR {_earlier('employee_id', 'period_month', 'period_year')} AS period_dup
+       FROM r),
+adds AS (
+  SELECT *, {_outcome([
+    ('MISSING_KEY', 'payroll_id IS NULL'), ('DUPLICATE_KEY', 'dup'),
+    ('NULL_VALUE', 'employee_id IS NULL OR company_id IS NULL OR period_month IS NULL OR period_year IS NULL '
+     'OR gross_salary IS NULL OR net_salary IS NULL OR total_tax IS NULL'),
+    ('TOO_LONG', 'strlen(payment_status) > 30'),
+    ('UNKNOWN_PARENT', 'NOT ' + _in('employee_id', 'employees', 'employee_id') + ' OR NOT '
+     + _in('company_id', 'companies', 'company_id')),
+    ('DUPLICATE_PERIOD', 'period_dup')])} AS outcome
+  FROM ka)
+"""
+
+ADD_PAYROLLS_SQL = "WITH " + _ADD_PAYROLLS_CTE + """
+SELECT request_seq, payroll_id, employee_id, company_id, period_month, period_year, gross_salary, net_salary,
+       total_tax, payment_status, received_at AS payment_date, outcome
+FROM adds
+"""
+
+
+def _post_sql(op: str, new_id: str, table: str, key: str, kind: str, skip: bool, cols: str) -> str:
+    checks = [('MISSING_KEY', f'{new_id} IS NULL'), ('DUPLICATE_KEY', 'dup'),
+              ('NULL_VALUE', 'employee_id IS NULL OR company_id IS NULL OR type_id IS NULL OR amount IS NULL '
+               'OR entry_date IS NULL')]
+    if skip:
+        checks.append(('SKIPPED', 'amount <= 0'))
+    checks.append(('UNKNOWN_PARENT', 'NOT ' + _in('employee_id', 'employees', 'employee_id') + ' OR NOT '
+                   + _in('company_id', 'companies', 'company_id') + ' OR NOT '
+                   + _in('type_id', 'pay_rules', 'rule_id', f"rule_kind = '{kind}'")))
+    return f"""
+WITH {_requests(op)},
+k AS (SELECT *, {_in(new_id, table, key)} OR {_earlier(new_id)} AS dup FROM r)
+SELECT {cols}, {_outcome(checks)} AS outcome FROM k
+"""
+
+
+POST_ALLOWANCES_SQL = _post_sql(
+    "POST_ALLOWANCE", "allowance_id", "employee_allowances", "emp_allowance_id", "ALLOWANCE_TYPE", False,
+    "request_seq, allowance_id AS emp_allowance_id, employee_id, company_id, type_id AS allowance_type_id, amount, "
+    "entry_date AS payment_date")
+
+POST_DEDUCTIONS_SQL = _post_sql(
+    "POST_DEDUCTION", "deduction_id", "employee_deductions", "emp_deduction_id", "DEDUCTION_TYPE", True,
+    "request_seq, deduction_id AS emp_deduction_id, employee_id, company_id, type_id AS deduction_type_id, amount, "
+    "entry_date AS deduction_date")
+
+REASSIGN_EMPLOYEES_SQL = f"""
+WITH {_requests('REASSIGN_EMPLOYEE')}
+SELECT request_seq, employee_id, department_id, job_title_id, {_outcome([
+    ('-20001', 'NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = r.employee_id '
+               'AND e.fk_company_id = r.company_id)'),
+    ('NULL_VALUE', 'department_id IS NULL OR job_title_id IS NULL'),
+    ('UNKNOWN_PARENT', 'NOT ' + _in('department_id', 'departments', 'department_id') + ' OR NOT '
+     + _in('job_title_id', 'job_titles', 'job_title_id'))])} AS outcome
+FROM r
+"""
+
+REVISE_CONTRACTS_SQL = f"""
+WITH {_requests('REVISE_CONTRACT')},
+k AS (SELECT r.*, (SELECT count(*) FROM employee_contracts c WHERE c.fk_employee_id = r.employee_id
+                   AND c.fk_company_id = r.company_id AND c.is_active = 1) AS n FROM r)
+SELECT request_seq, employee_id, CAST(CASE WHEN n > 0 THEN n ELSE 0 END AS BIGINT) AS contracts_updated,
+       salary_multiplier, amount AS additional_fixed_salary,
+       CASE WHEN n = 0 THEN '-20002' ELSE 'ACCEPTED' END AS outcome
+FROM k
+"""
+
+CORRECT_ATTENDANCE_SQL = f"""
+WITH {_requests('CORRECT_ATTENDANCE')}
+SELECT request_seq, attendance_id, worked_days, overtime_hours, {_outcome([
+    ('-20003', 'NOT EXISTS (SELECT 1 FROM attendance_records a WHERE a.attendance_id = r.attendance_id '
+               'AND a.fk_employee_id = r.employee_id AND a.fk_company_id = r.company_id)')])} AS outcome
+FROM r
+"""
+
+DELETE_ALLOWANCES_SQL = f"""
+WITH {_requests('DELETE_ALLOWANCE')},
+k AS (SELECT r.*, (SELECT count(*) FROM employee_allowances a WHERE a.emp_allowance_id = r.allowance_id
+                   AND a.fk_company_id = r.company_id) AS n FROM r),
+f AS (SELECT *, n > 0 AND request_seq = min(CASE WHEN n > 0 THEN request_seq END)
+                OVER (PARTITION BY allowance_id) AS take FROM k)
+SELECT request_seq, allowance_id, CASE WHEN take THEN 'ACCEPTED' ELSE '-20005' END AS outcome,
+       CAST(CASE WHEN take THEN n ELSE 0 END AS BIGINT) AS removed_rows
+FROM f
+"""
+
+_DELETE_PAYROLLS_CTE = f"""
+{_requests('DELETE_PAYROLL')},
+kd AS (SELECT r.*, EXISTS (SELECT 1 FROM payroll_summary p WHERE p.payroll_id = r.payroll_id
+                          AND p.fk_company_id = r.company_id) AS matched,
+              (SELECT count(*) FROM payroll_logs l WHERE l.fk_payroll_id = r.payroll_id
+               AND l.fk_company_id = r.company_id) AS nl FROM r),
+dels AS (SELECT *, matched AND request_seq = min(CASE WHEN matched THEN request_seq END)
+                   OVER (PARTITION BY payroll_id) AS take FROM kd)
+"""
+
+DELETE_PAYROLLS_SQL = "WITH " + _DELETE_PAYROLLS_CTE + """
+SELECT request_seq, payroll_id, CASE WHEN take THEN 'ACCEPTED' ELSE '-20006' END AS outcome,
+       CAST(CASE WHEN take THEN nl ELSE 0 END AS BIGINT) AS removed_logs
+FROM dels
+"""
+
+_CHILD_TABLES = ("employee_contracts", "attendance_records", "employee_allowances", "employee_deductions",
+                 "payroll_summary")
+
+DELETE_EMPLOYEES_SQL = f"""
+WITH {_requests('DELETE_EMPLOYEE')},
+k AS (
+  SELECT r.*,
+    EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = r.employee_id AND e.fk_company_id = r.company_id)
+      AS matched,
+    EXISTS (SELECT 1 FROM ({' UNION ALL '.join(f'SELECT fk_employee_id, fk_company_id FROM {t}' for t in _CHILD_TABLES)}) c
+            JOIN employees e ON e.employee_id = c.fk_employee_id
+            WHERE c.fk_employee_id = r.employee_id AND c.fk_company_id <> e.fk_company_id) AS elsewhere,
+    {', '.join(f'(SELECT count(*) FROM {t} c WHERE c.fk_employee_id = r.employee_id AND c.fk_company_id = r.company_id) AS n_{t}' for t in _CHILD_TABLES)},
+    (SELECT count(*) FROM payroll_logs l WHERE l.fk_payroll_id IN (
+       SELECT payroll_id FROM payroll_summary p WHERE p.fk_employee_id = r.employee_id
+       AND p.fk_company_id = r.company_id)) AS n_logs
+  FROM r),
+f AS (SELECT *, matched AND NOT elsewhere AND request_seq = min(CASE WHEN matched AND NOT elsewhere
+        THEN request_seq END) OVER (PARTITION BY employee_id) AS take FROM k)
+SELECT request_seq, employee_id,
+       CASE WHEN matched AND elsewhere THEN 'CHILD_EXISTS' WHEN NOT take THEN '-20004' ELSE 'ACCEPTED' END AS outcome,
+       {', '.join(f'CAST(CASE WHEN take THEN n_{t} ELSE 0 END AS BIGINT) AS {name}' for t, name in zip(_CHILD_TABLES, ('removed_contracts', 'removed_attendance', 'removed_allowances', 'removed_deductions', 'removed_payrolls')))},
+       CAST(CASE WHEN take THEN n_logs ELSE 0 END AS BIGINT) AS removed_logs
+FROM f
+"""
+
+_AMEND_CTE = f"""
+{_requests('AMEND_PAYROLL')},
+ks AS (SELECT r.*, p.payroll_id IS NOT NULL AS found, p.fk_company_id AS stored_company_id,
+              p.gross_salary AS s_gross, p.net_salary AS s_net, p.total_tax AS s_tax, p.payment_status AS s_status
+       FROM r LEFT JOIN payroll_summary p ON p.payroll_id = r.payroll_id),
+amends AS (
+  SELECT request_seq, payroll_id, received_at, acting_user_id, stored_company_id,
+    CASE WHEN found THEN coalesce(last_value(gross_salary IGNORE NULLS) OVER w, s_gross) END AS gross_salary,
+    CASE WHEN found THEN coalesce(last_value(net_salary IGNORE NULLS) OVER w, s_net) END AS net_salary,
+    CASE WHEN found THEN coalesce(last_value(total_tax IGNORE NULLS) OVER w, s_tax) END AS total_tax,
+    CASE WHEN found THEN coalesce(last_value(payment_status IGNORE NULLS) OVER w, s_status) END AS payment_status,
+    CASE WHEN found THEN 'ACCEPTED' ELSE 'NOT_FOUND' END AS outcome
+  FROM ks WINDOW w AS (PARTITION BY payroll_id ORDER BY request_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+AMEND_PAYROLLS_SQL = "WITH " + _AMEND_CTE + """
+SELECT request_seq, payroll_id, gross_salary, net_salary, total_tax, payment_status, outcome FROM amends
+"""
+
+
+def _audit_sql(user: str) -> str:
+    return "WITH " + _ADD_PAYROLLS_CTE + ", " + _AMEND_CTE.replace("r AS (", "r2 AS (").replace(
+        "FROM r LEFT JOIN", "FROM r2 r LEFT JOIN") + ", " + _DELETE_PAYROLLS_CTE.replace(
+        "r AS (", "r3 AS (").replace("FROM r)", "FROM r3 r)") + f""",
+events AS (
+  SELECT request_seq, payroll_id, company_id, acting_user_id, 'INSERT - YENI BORDRO HESAPLANDI' AS action_type,
+         received_at FROM adds WHERE outcome = 'ACCEPTED'
+  UNION ALL
+  SELECT request_seq, payroll_id, stored_company_id, acting_user_id, 'UPDATE - BORDRO RAKAMLARI DEGISTIRILDI',
+         received_at FROM amends WHERE outcome = 'ACCEPTED'
+  UNION ALL
+  SELECT request_seq, payroll_id, company_id, acting_user_id, 'DELETE - BORDRO IPTAL EDILDI', received_at
+  FROM dels WHERE take)
+SELECT request_seq, (SELECT coalesce(max(log_id) + 1, 1000) FROM payroll_logs)
+         + row_number() OVER (ORDER BY request_seq) - 1 AS log_id,
+       payroll_id, company_id, {user} AS user_id, action_type, received_at AS action_timestamp
+FROM events
+"""
+
+
+AUDIT_PAYROLL_CHANGES_SQL = _audit_sql("CAST(NULL AS BIGINT)")
+AUDIT_PAYROLL_CHANGES_BY_USER_SQL = _audit_sql("acting_user_id")
+
+UPSERT_ATTENDANCE_SQL = f"""
+WITH {_requests('UPSERT_ATTENDANCE')},
+s AS (SELECT fk_employee_id, record_month, record_year, count(*) AS n FROM attendance_records GROUP BY ALL),
+k AS (SELECT r.*, s.n AS matched, {_in('r.employee_id', 'employees', 'employee_id')} AS emp
+      FROM r LEFT JOIN s ON s.fk_employee_id = r.employee_id AND s.record_month = r.period_month
+                        AND s.record_year = r.period_year),
+f AS (SELECT *, min(CASE WHEN matched IS NULL AND company_id IS NOT NULL AND employee_id IS NOT NULL
+                         AND period_month IS NOT NULL AND period_year IS NOT NULL AND emp THEN request_seq END)
+                OVER (PARTITION BY employee_id, period_month, period_year) AS first_insert FROM k),
+o AS (SELECT *, CASE WHEN employee_id IS NULL OR period_month IS NULL OR period_year IS NULL THEN 'NULL_VALUE'
+                     WHEN NOT emp THEN 'UNKNOWN_PARENT'
+                     WHEN matched IS NULL AND (first_insert IS NULL OR request_seq < first_insert) THEN 'NULL_TENANT'
+                     ELSE 'ACCEPTED' END AS outcome FROM f),
+a AS (SELECT employee_id, period_month, period_year,
+             arg_max({{'w': worked_days, 'o': overtime_hours}}, request_seq) AS v, max(matched) AS matched
+      FROM o WHERE outcome = 'ACCEPTED' GROUP BY ALL)
+SELECT employee_id, period_month AS record_month, period_year AS record_year, v.w AS worked_days,
+       v.o AS overtime_hours, matched IS NULL AS inserted, CAST(coalesce(matched, 0) AS BIGINT) AS matched_rows
+FROM a
+"""
+
+OPEN_ATTENDANCE_HIRE_MONTH_SQL = """
+WITH e AS (
+  SELECT employee_id, fk_company_id AS company_id, CAST(month(hire_date) AS INTEGER) AS record_month,
+         CAST(year(hire_date) AS INTEGER) AS record_year
+  FROM employees WHERE year(hire_date) = 2025),
+m AS (SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM attendance_records a WHERE a.fk_employee_id = e.employee_id
+        AND a.record_month = e.record_month AND a.record_year = e.record_year))
+SELECT (SELECT coalesce(max(attendance_id) + 1, 10000) FROM attendance_records)
+         + dense_rank() OVER (ORDER BY employee_id) - 1 AS attendance_id,
+       employee_id, company_id, record_month, record_year, CAST(0 AS DECIMAL(4,1)) AS worked_days,
+       CAST(0 AS DECIMAL(5,1)) AS overtime_hours
+FROM m
+"""
+
+LOAD_PAY_RULES_SQL = """
+SELECT rule_id, rule_kind,
+  CASE rule_kind WHEN 'TAX_SLAB' THEN 'tax_slabs' WHEN 'STATUTORY_RATE' THEN 'statutory_parameters'
+                 WHEN 'ALLOWANCE_TYPE' THEN 'allowance_types' WHEN 'DEDUCTION_TYPE' THEN 'deduction_types' END
+    AS target_table,
+  CASE WHEN rule_kind IS NULL OR rule_kind NOT IN ('TAX_SLAB', 'STATUTORY_RATE', 'ALLOWANCE_TYPE', 'DEDUCTION_TYPE')
+         THEN 'UNKNOWN_KIND'
+       WHEN (rule_kind = 'TAX_SLAB' AND (min_income IS NULL OR tax_rate IS NULL))
+         OR (rule_kind = 'STATUTORY_RATE' AND (coalesce(rule_name, '') = '' OR rate IS NULL OR effective_date IS NULL))
+         OR (rule_kind IN ('ALLOWANCE_TYPE', 'DEDUCTION_TYPE') AND (fk_company_id IS NULL OR coalesce(rule_name, '') = ''))
+         THEN 'NULL_VALUE'
+       WHEN strlen(rule_name) > 100 THEN 'TOO_LONG'
+       WHEN fk_company_id IS NOT NULL AND fk_company_id NOT IN (SELECT company_id FROM companies
+                                                                WHERE company_id IS NOT NULL) THEN 'UNKNOWN_PARENT'
+  END AS violation
+FROM pay_rules
+"""
+
+PAYROLL_RERUN_PERIOD_SQL = pay_calculation(11, 2025, count_paid=False) + """
+SELECT employee_id, company_id, 11 AS period_month, 2025 AS period_year,
+       CAST(gross AS DECIMAL(15,2)) AS gross_salary, CAST(total_tax AS DECIMAL(15,2)) AS total_tax,
+       CAST(net AS DECIMAL(15,2)) AS net_salary, 'PAID' AS payment_status,
+       TIMESTAMP '2026-01-02 10:00:00' AS payment_date
+FROM calc WHERE reason IS NULL
+"""
+
+
+def _column_checks_sql() -> str:
+    from paygrid.sources.schemas import MAX_BYTES, MAX_DIGITS, NOT_NULL, SCHEMAS, STORED_TABLES
+    parts = []
+    for t in STORED_TABLES:
+        pk = SCHEMAS[t].fieldNames()[0]
+        for c in NOT_NULL[t]:
+            cond = f"{c} IS NULL OR {c} = ''" if SCHEMAS[t][c].dataType.simpleString() == "string" else f"{c} IS NULL"
+            parts.append(f"SELECT '{t}' AS table_name, {pk} AS row_id, '{c}' AS column_name, 'NOT_NULL' AS rule "
+                         f"FROM {t} WHERE {cond}")
+        for c, n in MAX_BYTES[t]:
+            parts.append(f"SELECT '{t}', {pk}, '{c}', 'TOO_LONG' FROM {t} WHERE strlen({c}) > {n}")
+        for c, n in MAX_DIGITS.get(t, ()):
+            parts.append(f"SELECT '{t}', {pk}, '{c}', 'TOO_MANY_DIGITS' FROM {t} WHERE abs({c}) >= {10 ** n}")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+CHECK_COLUMNS_SQL = _column_checks_sql()
+
+FEED_SQL = {
+    "add_companies": ADD_COMPANIES_SQL,
+    "add_departments": ADD_DEPARTMENTS_SQL,
+    "add_job_titles": ADD_JOB_TITLES_SQL,
+    "add_users": ADD_USERS_SQL,
+    "add_employees": ADD_EMPLOYEES_SQL,
+    "add_contracts": ADD_CONTRACTS_SQL,
+    "add_payrolls": ADD_PAYROLLS_SQL,
+    "post_allowances": POST_ALLOWANCES_SQL,
+    "post_deductions": POST_DEDUCTIONS_SQL,
+    "reassign_employees": REASSIGN_EMPLOYEES_SQL,
+    "revise_contracts": REVISE_CONTRACTS_SQL,
+    "correct_attendance": CORRECT_ATTENDANCE_SQL,
+    "delete_allowances": DELETE_ALLOWANCES_SQL,
+    "delete_payrolls": DELETE_PAYROLLS_SQL,
+    "delete_employees": DELETE_EMPLOYEES_SQL,
+    "amend_payrolls": AMEND_PAYROLLS_SQL,
+    "upsert_attendance": UPSERT_ATTENDANCE_SQL,
+    "open_attendance": OPEN_ATTENDANCE_SQL,
+    "open_attendance_stream": OPEN_ATTENDANCE_SQL,
+    "audit_payroll_changes": AUDIT_PAYROLL_CHANGES_SQL,
+    "audit_payroll_changes_by_user": AUDIT_PAYROLL_CHANGES_BY_USER_SQL,
+    "audit_payroll_changes_stream": AUDIT_PAYROLL_CHANGES_SQL,
+    "open_attendance_hire_month": OPEN_ATTENDANCE_HIRE_MONTH_SQL,
+    "load_pay_rules": LOAD_PAY_RULES_SQL,
+    "payroll_rerun_period": PAYROLL_RERUN_PERIOD_SQL,
+    "check_columns": CHECK_COLUMNS_SQL,
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL stating its result."""
     out = {
@@ -518,4 +931,5 @@ def reference_sql() -> dict[str, str]:
         "load_tables": LOAD_TABLES_SQL,
     }
     out.update(DEDUPE_SQL)
+    out.update(FEED_SQL)
     return out
