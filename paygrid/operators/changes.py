@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrid.functions import ts_lit
@@ -162,6 +162,35 @@ def upsert_attendance(tables) -> Applied:
 
 FIGURES = ("gross_salary", "net_salary", "total_tax", "payment_status")
 
+# Rows of one key are scanned in ranges of 2**SCAN_CHUNK_BITS consecutive order values.
+SCAN_CHUNK_BITS = 16
+
+
+def running_last(df: DataFrame, key: str, order: str, cols, counts: Column,
+                 chunk_bits: int = SCAN_CHUNK_BITS) -> DataFrame:
+    """Add ``_run_{c}``: the last non-NULL ``c`` among counted rows of the same key, up to this row.
+
+    ``order`` must be unique. A plain window per key would sort a key's rows in
+    one task, however many there are. Instead each key's rows are cut into
+    ranges of ``order`` values: a small table of per-range last values gets a
+    window per key (a key has far fewer ranges than rows), which gives each
+    range the value carried in from earlier ranges, and each range is then
+    scanned by its own window starting from that carry.
+    """
+    chunk = F.shiftright(F.col(order).cast("long"), chunk_bits)
+    df = df.withColumn("_chunk", chunk)
+    per_chunk = df.groupBy(F.col(key).alias("_ck"), F.col("_chunk").alias("_cc")).agg(*[
+        F.max_by(F.col(c), F.when(counts & F.col(c).isNotNull(), F.col(order))).alias(f"_cl_{c}") for c in cols])
+    before = Window.partitionBy("_ck").orderBy("_cc").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select("_ck", "_cc", *[
+        F.last(f"_cl_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols])
+    df = lookup_join(df, carry, [(key, "_ck"), ("_chunk", "_cc")], "left", null_safe=True)
+    upto = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumns({
+        f"_run_{c}": F.coalesce(F.last(F.when(counts, F.col(c)), ignorenulls=True).over(upto), F.col(f"_carry_{c}"))
+        for c in cols})
+    return df.drop("_chunk", "_ck", "_cc", *[f"_carry_{c}" for c in cols])
+
 
 def amend_payrolls(tables) -> Applied:
     """Replace each non-NULL figure of the named payroll row; others stay as stored."""
@@ -171,13 +200,10 @@ def amend_payrolls(tables) -> Applied:
                       *[F.col(c).alias(f"_s_{c}") for c in FIGURES]).dropDuplicates(["_pid"])
     r = r.join(stored, r["payroll_id"] == stored["_pid"], "left")
     r = r.withColumn("outcome", first_of([("NOT_FOUND", F.col("_pid").isNull())]))
-    w = (Window.partitionBy("payroll_id").orderBy("request_seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     acc = F.col("outcome") == F.lit("ACCEPTED")
+    r = running_last(r, "payroll_id", "request_seq", FIGURES, acc)
     r = r.withColumns({
-        f"_after_{c}": F.when(acc, F.coalesce(
-            F.last(F.when(acc, F.col(c)), ignorenulls=True).over(w), F.col(f"_s_{c}")))
-        for c in FIGURES})
+        f"_after_{c}": F.when(acc, F.coalesce(F.col(f"_run_{c}"), F.col(f"_s_{c}"))) for c in FIGURES})
     view = r.select("request_seq", "op", "payroll_id", "received_at", "acting_user_id", "stored_company_id", "outcome",
                     *[F.col(f"_after_{c}").alias(c) for c in FIGURES])
     out = _split(view, ["request_seq", "payroll_id", *FIGURES])

@@ -170,3 +170,25 @@ def test_validation_reasons(spark):
     got = {r["request_seq"]: r["reason"] for r in validate_requests(t["hr_requests"], t["companies"]).collect()}
     assert got == {1: "UNKNOWN_OP", 2: "MISSING_TENANT", 3: "UNKNOWN_TENANT", 4: None, 5: "MISSING_ARGUMENT",
                    6: "UNKNOWN_OP"}
+
+
+def test_running_last_matches_a_row_by_row_scan(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(7)
+    rows = []
+    for seq in rng.sample(range(1, 400), 150):
+        key = rng.choice([1, 1, 1, 2, 3, None])
+        value = rng.choice([None, None, rng.randint(0, 50)])
+        rows.append((seq, key, value, rng.random() < 0.8))
+    df = spark.createDataFrame(rows, "seq long, k long, v long, ok boolean")
+    got = {r["seq"]: r["_run_v"] for r in
+           ch.running_last(df, "k", "seq", ["v"], F.col("ok"), chunk_bits=3).collect()}
+    want, last = {}, {}
+    for seq, key, value, ok in sorted(rows):
+        if ok and value is not None:
+            last[key] = value
+        want[seq] = last.get(key)
+    assert got == want
