@@ -6,6 +6,14 @@ range, each bucket is ranked on its own (a bucket holds at most ``width``
 distinct keys), and bucket offsets come from a prefix sum over the per-bucket
 counts. The prefix sum itself recurses on the bucket table when that table is
 too large for one task.
+
+The rows to number are usually derived (accepted requests after several
+checks), so ``assign_ids`` materialises them once in the shared checkpoint
+folder; keys, per-bucket counts and the join back all read that copy instead of
+recomputing the checks. The per-bucket counts are materialised too, so the
+size check and the prefix sum read a small table. Ranks join back to the rows
+on their key, which is unique on both sides, so a plain equi-join is used;
+adaptive execution broadcasts it when it proves small.
 """
 
 from __future__ import annotations
@@ -14,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrid.operators.joins import fits_broadcast, lookup_join
+from paygrid.session import checkpointed
 
 BUCKET_WIDTH = 1 << 20
 SINGLE_TASK_ROWS = 200_000
@@ -52,7 +61,7 @@ def rank_keys(df: DataFrame, key: str, out_col: str = "rank", width: int = BUCKE
     """Distinct non-NULL values of ``key`` with their 1-based rank in ascending order."""
     keys = df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     b = keys.withColumn("_b", _bucket_of(F.col("_key"), width))
-    counts = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    counts = checkpointed(b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")))
     offsets = prefix_sums(counts, "_b", "_n", "_start").select(F.col("_b").alias("_bk"), "_start")
     joined = lookup_join(b, offsets, [("_b", "_bk")], "inner")
     w = Window.partitionBy("_b").orderBy("_key")
@@ -67,7 +76,8 @@ def next_id(table: DataFrame, id_col: str, start_if_empty: int = 1) -> Column:
 
 def assign_ids(df: DataFrame, order_col: str, start: Column | int, out_col: str) -> DataFrame:
     """Give each row of df (unique in ``order_col``) the id start + rank - 1, in ``order_col`` order."""
+    df = checkpointed(df)
     ranks = rank_keys(df, order_col, "_rank").withColumnRenamed(order_col, "_ok")
     start_col = start if isinstance(start, Column) else F.lit(start).cast("long")
-    out = lookup_join(df, ranks, [(order_col, "_ok")], "left")
+    out = df.join(ranks, df[order_col] == ranks["_ok"], "left")
     return out.withColumn(out_col, (start_col + F.col("_rank") - F.lit(1)).cast("long")).drop("_ok", "_rank")

@@ -23,16 +23,10 @@ from paygrid.operators.dedupe import dedupe_tables, apply_reparent, without, REP
 from paygrid.operators.feed import Applied
 from paygrid.operators.ids import assign_ids, next_id
 from paygrid.plans.sinks import write_table, write_tables
-from paygrid.session import shared_dir
+from paygrid.session import checkpointed
 from paygrid.sources.schemas import SCHEMAS
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise df in the shared checkpoint folder and continue from there."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _derived_rows(tables, applied: Applied, name: str) -> dict[str, DataFrame]:
     """Rows a change implies in other tables: attendance for hires, audit logs for payroll."""
     extra: dict[str, DataFrame] = {}
