@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paygrid.functions import is_blank
 from paygrid.operators.grouping import duplicates
 from paygrid.operators.payroll import rules_of
+from paygrid.session import checkpointed
 from paygrid.sources.schemas import REFERENCES, primary_key
 
 # Rule name -> (table, rule kind for pay_rules or None, business key).
@@ -103,6 +104,19 @@ def all_removals(tables) -> dict[str, DataFrame]:
     return {rule: removals(tables, rule) for rule in RULES}
 
 
+def materialised_removals(tables) -> dict[str, DataFrame]:
+    """All rules' removals computed in one job and kept in the shared checkpoint folder.
+
+    The blocker check and the cleaned tables both use every rule's removals;
+    reading them back from one small materialised table avoids scanning each
+    table again for every use.
+    """
+    tagged = reduce(lambda a, b: a.unionByName(b), [
+        rows.select(F.lit(rule).alias("rule"), "removed_id", "kept_id") for rule, rows in all_removals(tables).items()])
+    stored = checkpointed(tagged)
+    return {rule: stored.where(F.col("rule") == F.lit(rule)).select("removed_id", "kept_id") for rule in RULES}
+
+
 def blockers(tables, removed: dict[str, DataFrame]) -> DataFrame:
     """Stored rows, not removed themselves, that reference a removed parent."""
     out = []
