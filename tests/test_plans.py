@@ -35,3 +35,14 @@ def test_period_filters_reach_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(payment_date,2025-12-01T00:00)" in plan
     assert "EqualTo(rule_kind,TAX_SLAB)" in plan
     assert "EqualTo(period_month,12)" in plan
+
+
+def test_amendments_never_sort_a_whole_payroll_id_in_one_window(spark, sf001):
+    import re
+
+    plan = _plan(jobs.amend_payrolls(spark, sf001))
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    assert specs
+    for spec in specs:
+        if spec.startswith("payroll_id#"):
+            assert "_chunk#" in spec, spec
