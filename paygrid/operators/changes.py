@@ -274,10 +274,19 @@ def delete_employees(tables) -> Applied:
     r = requests_of(tables["hr_requests"], "DELETE_EMPLOYEE")
     emp = tables["employees"]
     r = has_key(r, emp, [("employee_id", "employee_id"), ("company_id", "fk_company_id")], "_match")
-    tenants = emp.select(F.col("employee_id").alias("_te"), F.col("fk_company_id").alias("_tc"))
+    # Only rows of requested employees matter: each table is cut down to them before any aggregate,
+    # so the shuffles carry matched rows, not one partial count per stored employee.
+    asked = requests_of(tables["hr_requests"], "DELETE_EMPLOYEE").select(
+        F.col("employee_id").alias("_ae")).where(F.col("_ae").isNotNull()).distinct()
+
+    def of_asked(df: DataFrame, col: str) -> DataFrame:
+        return lookup_join(df, asked, [(col, "_ae")], "left_semi")
+
+    tenants = of_asked(emp, "employee_id").select(F.col("employee_id").alias("_te"), F.col("fk_company_id").alias("_tc"))
     foreign = []
     for child in CHILDREN:
-        c = tables[child].select(F.col("fk_employee_id").alias("_ce"), F.col("fk_company_id").alias("_cc")).distinct()
+        c = of_asked(tables[child], "fk_employee_id").select(
+            F.col("fk_employee_id").alias("_ce"), F.col("fk_company_id").alias("_cc")).distinct()
         foreign.append(c)
     kids = reduce(lambda x, y: x.unionByName(y), foreign).distinct()
     crossing = (kids.join(tenants, kids["_ce"] == tenants["_te"], "inner")
@@ -294,7 +303,8 @@ def delete_employees(tables) -> Applied:
         F.col("employee_id").alias("_ve"), F.col("company_id").alias("_vc"))
     counts = r
     for child in CHILDREN:
-        n = _count_by(tables[child], {"fk_employee_id": f"_{child}_e", "fk_company_id": f"_{child}_c"}, f"_{child}_n")
+        n = _count_by(of_asked(tables[child], "fk_employee_id"),
+                      {"fk_employee_id": f"_{child}_e", "fk_company_id": f"_{child}_c"}, f"_{child}_n")
         counts = counts.join(n, (counts["employee_id"] == n[f"_{child}_e"]) & (counts["company_id"] == n[f"_{child}_c"]),
                              "left")
     removed_pay = tables["payroll_summary"].join(
