@@ -16,13 +16,17 @@ from paygrid.llm.text import text_column
 
 SAMPLES = 128
 SAMPLE_CHARS = 800
-PIECE_BYTES = 4096
+PIECE_BYTES = 2048
+LEVEL = 5
 MIN_MARGIN = 0.02
 UNDETERMINED = "und"
 
+#: ASCII digits, punctuation and control characters tell no language apart.
+LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
+
 
 def learn_languages(documents: DataFrame, samples: int = SAMPLES, sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
-    """Sample text of every language in ``lang``: at most ``samples`` documents each, at most ``sample_chars`` characters of each.
+    """Lower-case sample text of every language in ``lang``: at most ``samples`` documents each, at most ``sample_chars`` characters of each.
 
     The sample is one document for each of ``samples`` hash ranges of doc_id,
     so it is spread over the table and the same on every run. Rows without a
@@ -36,7 +40,7 @@ def learn_languages(documents: DataFrame, samples: int = SAMPLES, sample_chars:
     texts: dict[str, list[str]] = {}
     for row in rows:
         texts.setdefault(row["lang"], []).append(row["text"])
-    return {lang: "\n".join(found).encode() for lang, found in texts.items()}
+    return {lang: " ".join(found).lower().encode().translate(LETTERS) for lang, found in texts.items()}
 
 
 class CompressionClassifier:
@@ -47,20 +51,28 @@ class CompressionClassifier:
         for lang, content in sorted(samples.items()):
             if len(content) >= 8:  # the least that zstandard takes
                 words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                words.precompute_compress(level=3)
+                words.precompute_compress(level=LEVEL)
                 self.encoders[lang] = zstandard.ZstdCompressor(dict_data=words, write_content_size=False, write_checksum=False, write_dict_id=False)
 
-    def sizes(self, text: bytes) -> dict[str, int]:
-        """Encoded bytes by language. Pieces are short, so that a long text cannot serve as its own dictionary."""
-        pieces = [text[i : i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
-        return {lang: sum(len(e.compress(p)) for p in pieces) for lang, e in self.encoders.items()}
+    def sizes(self, pieces: list[bytes]) -> list[tuple[int, str]]:
+        """Encoded bytes and language, the smallest first."""
+        return sorted((sum(len(e.compress(p)) for p in pieces), lang) for lang, e in self.encoders.items())
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
-        """The nearest language and by what share it beats the next; equal sizes go to the first name."""
-        if not self.encoders or not text or not any(map(str.isalpha, text.decode())):
+        """The nearest language and by what share it beats the next.
+
+        Pieces are short, so that a long text cannot serve as its own
+        dictionary. Where the two smallest are equal, as in texts of a few
+        words, the words are encoded one by one; then the first name wins.
+        """
+        lowered = text.decode().lower() if text else ""
+        if not self.encoders or not any(map(str.isalpha, lowered)):
             return UNDETERMINED, 0.0
-        ranked = sorted((size, lang) for lang, size in self.sizes(text).items())
-        return ranked[0][1], 1 - ranked[0][0] / ranked[1][0] if len(ranked) > 1 else 1.0
+        content = lowered.encode().translate(LETTERS)
+        ranked = self.sizes([content[i : i + PIECE_BYTES] for i in range(0, len(content), PIECE_BYTES)])
+        if len(ranked) > 1 and ranked[0][0] == ranked[1][0]:
+            ranked = self.sizes([b" %s " % w for w in content.split()])
+        return ranked[0][1], 1 - ranked[0][0] / ranked[1][0] if len(ranked) > 1 and ranked[1][0] else 1.0
 
 
 def identify_language(documents: DataFrame, samples: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
