@@ -39,7 +39,7 @@ class TopicModel:
     def __init__(self, languages: list[str], profiles: np.ndarray, topics: int = TOPICS, passes: int = 20):
         names = np.array(languages)
         self.means = {x: profiles[names == x].mean(axis=0) for x in set(languages)}
-        rest = profiles - np.stack([self.means[x] for x in languages]) if languages else profiles
+        rest = _scaled(profiles - np.stack([self.means[x] for x in languages])) if languages else profiles
         self.centres = rest[np.linspace(0, len(rest) - 1, topics).astype(int)] if len(rest) else np.zeros((1, FEATURES))
         for _ in range(passes if len(rest) else 0):
             nearest = self._nearest(rest)
@@ -49,7 +49,11 @@ class TopicModel:
         return np.argmin((self.centres**2).sum(axis=1) - 2 * rest @ self.centres.T, axis=1)
 
     def topic(self, language: str, profile: list[float]) -> int:
-        return int(self._nearest(np.array([profile]) - self.means.get(language, 0))[0])
+        return int(self._nearest(_scaled(np.array([profile]) - self.means.get(language, 0)))[0])
+
+
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
 def learn_topics(documents: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> TopicModel:

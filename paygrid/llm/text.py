@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from paygrid.session import run_dir
@@ -44,6 +44,34 @@ def text_column(function: Callable[..., tuple], returns: str, *inputs: str | Col
     return made.asNondeterministic()(*inputs)  # else a filter on the result would run the function twice
 
 
+def flat_rows(frame: DataFrame, function: Callable[..., tuple[np.ndarray, ...]], returns: str, batch_rows: int = 1 << 19) -> DataFrame:
+    """Rows of the first column of ``frame``, repeated, and one value from each array that ``function`` makes of the other columns."""
+    key = frame.schema[0]
+    schema = StructType([key, *StructType.fromDDL(returns)])
+    kinds = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, made, size = [], [], 0
+
+        def joined() -> pa.RecordBatch:
+            lengths = [len(m[0]) for m in made]
+            columns = [np.repeat(np.array(keys, kinds[0].type.to_pandas_dtype()), lengths), *(np.concatenate(c) for c in zip(*made, strict=True))]
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kinds, strict=True)], schema=kinds)
+
+        for batch in batches:
+            for k, *row in zip(*map(_values, batch.columns), strict=True):
+                keys.append(k)
+                made.append(function(*row))
+                size += len(made[-1][0])
+                if size >= batch_rows:
+                    yield joined()
+                    keys, made, size = [], [], 0
+        if keys:
+            yield joined()
+
+    return frame.mapInArrow(run, schema)
+
+
 def _values(column: pa.Array) -> Sequence:
     return (column.cast(pa.binary()) if pa.types.is_string(column.type) else column).to_pylist()
 
