@@ -17,11 +17,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paygrid.llm.text import covered, flat_rows, hash_words, split_words, text_column, window_hashes
+from paygrid.llm.text import covered, flat_rows, given_id, hash_words, known_id, split_words, text_column, window_hashes
 
 WINDOW = 13
 ANCHOR_WORDS = 4
-LAST = (1 << 63) - 1
 
 
 def blocks(text: bytes | None, window: int = WINDOW) -> tuple[np.ndarray, ...]:
@@ -66,7 +65,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     after all others. Rows that share an id count as one document, so exact
     repeats of a row remove nothing from each other.
     """
-    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), "text")
+    texts = documents.select(known_id(), "text")
     parsed = flat_rows(texts, lambda t: blocks(t, window), "anchor long, content long, at int, n int")
     same_anchor = Window.partitionBy("anchor").orderBy("content").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     factors = (parsed.withColumn("contested", F.first("content").over(same_anchor) != F.last("content").over(same_anchor))
@@ -81,7 +80,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     parts = F.concat(F.coalesce("copied", F.array()), F.coalesce("single", F.array()))
     return (texts.join(listed.select("id", "copied"), "id", "left").join(found, "id", "left")
-            .select(F.when(F.col("id") != LAST, F.col("id")).alias("doc_id"),
+            .select(given_id(),
                     text_column(lambda t, p: without_parts(t, p, window), "n_words long, n_removed long, text string", "text", parts).alias("left")))
 
 

@@ -15,6 +15,18 @@ from pyspark.sql.types import StructType
 from paygrid.session import run_dir
 
 
+#: Stands for a null doc_id, after all others.
+NO_ID = (1 << 63) - 1
+
+
+def known_id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
+
+
+def given_id() -> Column:
+    return F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id")
+
+
 def text_column(function: Callable[..., tuple], returns: str, *inputs: str | Column) -> Column:
     """A struct column with the fields ``returns``, made by ``function`` from each row's inputs.
 
