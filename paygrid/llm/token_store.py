@@ -14,6 +14,7 @@ the index leave the planes column out. Any chunk can be decoded by itself.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,38 +25,69 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from paygrid.llm.text import text_column
 from paygrid.session import run_dir
 
 END_ID = 2
 BLOCK_IDS = 1 << 16
-CHUNK_IDS = 1 << 20
-CACHED_WORDS = 200_000
+CHUNK_IDS = 1 << 18
+CACHED_WORDS = 400_000
 CHUNKS = "shard int, chunk int, shard_start long, n_ids long, doc_ids array<bigint>, lengths array<int>, planes array<array<binary>>"
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words.
 
-    This equals encoding whole texts for tokenizers that never join characters
-    across white space and drop it, as the word-level BPE here does.
+    Word-level BPE never joins characters across white space, nor letters with
+    a full stop or comma, so this gives the ids of the whole text. A tokenizer
+    for which a probe shows otherwise gets whole texts.
     """
 
+    PROBE = "\u00c9t\u00e9, don't STOP.\n\nna\u00efve..  12 x-y, \u00fcber."
+
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.known = tokenizer, {}
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {i: spell(chr(i))[0][0] for i in range(0xC0, 0x250)}  # how the vocabulary spells Latin letters
+        self.by_word = self._by_word(self.PROBE.encode()) == self._whole(self.PROBE.encode())
 
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        if new := list(set(words).difference(self.known)):
+        return self._by_word(text) if self.by_word else self._whole(text)
+
+    def _whole(self, text: bytes) -> bytes:
+        return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def _by_word(self, text: bytes) -> bytes:
+        words = text.lower().split()
+        if new := set(words).difference(self.known):
             if len(self.known) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+                self.known, new = {}, set(words)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        known, tokenize, rest = self.known, self.tokenizer.model.tokenize, []
+        ends = {end: self._whole(end) for end in (b".", b",")}
+        for word in words:
+            end = word[-1:] if word[-1:] in ends else b""
+            core = word[:-1] if end else word
+            letters = core.decode().lower()
+            if letters.isalpha() and max(letters) < "\u0250":  # nothing to normalise or to cut
+                if core not in known:
+                    known[core] = _packed([t.id for t in tokenize(letters.translate(self.letters))])
+                if end:
+                    known[word] = known[core] + ends[end]
+            else:
+                rest.append(word)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        known.update((w, _packed(e.ids)) for w, e in zip(rest, found, strict=True))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def to_planes(ids: np.ndarray, bits: bool = False) -> list[bytes]:
     """Compressed planes of one block, the lowest first."""
@@ -120,16 +152,20 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
 def read_tokens(spark: SparkSession, path: str, block_ids: int = BLOCK_IDS) -> DataFrame:
     """One row per stored document: doc_id, start, and its ids as little-endian 32-bit integers."""
-    def decode(doc_ids: list[int], lengths: list[int], planes: list[list[bytes]]) -> tuple[list[dict]]:
-        left = sum(lengths)
-        sizes = [min(block_ids, left - i) for i in range(0, left, block_ids)]
-        ids = np.concatenate([from_planes(p, n) for p, n in zip(planes, sizes, strict=True)]).tobytes()
-        ends = np.cumsum([0, *lengths]).tolist()
-        return ([{"doc_id": d, "offset": a, "ids": ids[4 * a : 4 * b]} for d, a, b in zip(doc_ids, ends, ends[1:], strict=False)],)
-
-    documents = text_column(decode, "documents array<struct<doc_id:bigint,offset:bigint,ids:binary>>", "doc_ids", "lengths", "planes")
-    return (token_index(spark, path).select("start", documents.alias("d")).select("start", F.inline("d.documents"))
-            .select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "ids"))
+    schema = to_arrow_schema(StructType.fromDDL("doc_id long, start long, ids binary"))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, doc_ids, lengths, planes in zip(*batch.columns, strict=True):
+                lengths = lengths.values.to_numpy()
+                left = int(lengths.sum())
+                sizes = [min(block_ids, left - i) for i in range(0, left, block_ids)]
+                ids = np.concatenate([from_planes(p, n) for p, n in zip(planes.as_py(), sizes, strict=True)]).tobytes()
+                ends = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+                each = [ids[4 * a : 4 * b] for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
+                yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(ends[:-1] + start.as_py()), pa.array(each, pa.binary())], schema=schema)
+
+    return token_index(spark, path).select("start", "doc_ids", "lengths", "planes").mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
 def default_tokenizer() -> str:
