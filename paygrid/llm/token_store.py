@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from paygrid.session import run_dir
 END_ID = 2
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 CHUNKS = "shard int, chunk int, shard_start long, n_ids long, doc_ids array<bigint>, lengths array<int>, planes array<array<binary>>"
 
 
@@ -85,6 +86,12 @@ class WordEncoder:
         known.update((w, _packed(e.ids)) for w, e in zip(rest, found, strict=True))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(Tokenizer.from_str(vocabulary))
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -117,7 +124,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_str(vocabulary.value))
+        encoder = shared_encoder(vocabulary.value)
         shard, chunk, start = TaskContext.get().partitionId(), 0, 0
         names, texts, size = [], [], 0
 
