@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paygrid.llm.text import covered, flat_rows, given_id, hash_words, known_id, split_words, text_column, window_hashes
+from paygrid.llm.text import covered, flat_rows, given_id, hash_words, known_id, split_words, stored, text_column, window_hashes
 
 WINDOW = 13
 ANCHOR_WORDS = 4
@@ -73,9 +73,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                .filter(F.col("contested") | (F.col("first") < F.col("id"))))
     listed = factors.groupBy("id").agg(_parts(F.col("first") < F.col("id")).alias("copied"), _parts(F.col("first") == F.col("id")).alias("open"))
 
-    ends = flat_rows(texts.join(listed.filter(F.size("open") > 0), "id").select("id", "text", "open"),
-                     lambda t, parts: single_windows(t, parts, window), "hash long, at int")
-    found = (ends.withColumn("first", F.min("id").over(Window.partitionBy("hash"))).filter("first < id")
+    ends = stored(flat_rows(texts.join(listed.filter(F.size("open") > 0), "id").select("id", "text", "open"),
+                            lambda t, parts: single_windows(t, parts, window), "hash long, at int"), "factor-ends")
+    found = (ends.join(ends.groupBy("hash").agg(F.min("id").alias("first")), "hash").filter("first < id")
              .groupBy("id").agg(F.collect_list(F.struct("at", F.lit(1).alias("n"))).alias("single")))
 
     parts = F.concat(F.coalesce("copied", F.array()), F.coalesce("single", F.array()))
