@@ -2,14 +2,12 @@
 
 from paygrid.functions.columns import (
     blank_as_null,
-    byte_length,
     cents,
     full_name,
     is_blank,
     money_lit,
-    month_end_cutoff,
     month_window,
-    null_safe_equal,
     period_month_end,
+    to_second,
     ts_lit,
 )

@@ -26,11 +26,6 @@ def is_blank(col: Column | str) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def byte_length(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.octet_length(c)
-
-
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:
     """First name, one space, last name; a missing part is written as empty text."""
     f = F.col(first) if isinstance(first, str) else first
@@ -47,11 +42,18 @@ def money_lit(value: str | Decimal, precision: int = 15, scale: int = 2) -> Colu
     return F.lit(Decimal(str(value))).cast(f"decimal({precision},{scale})")
 
 
-def ts_lit(value: str | dt.datetime) -> Column:
-    """A timestamp_ntz literal, standing in for the clock."""
+def ts_lit(value: str | dt.datetime | Column) -> Column:
+    """A timestamp_ntz literal, standing in for the clock; the same in every time zone. A Column is passed on."""
+    if isinstance(value, Column):
+        return value
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def to_second(col: Column | str) -> Column:
+    """A timestamp_ntz as text, fractions of a second dropped; the same in every time zone."""
+    return F.substring((F.col(col) if isinstance(col, str) else col).cast("string"), 1, 19)
 
 
 def month_window(month: int, year: int) -> tuple[dt.datetime, dt.datetime]:
@@ -67,16 +69,3 @@ def period_month_end(month: int, year: int) -> dt.datetime:
     """Midnight at the start of the month's last day."""
     _, end = month_window(month, year)
     return end - dt.timedelta(days=1)
-
-
-def month_end_cutoff(month: int, year: int) -> Column:
-    return ts_lit(period_month_end(month, year))
-
-
-def null_safe_equal(left, right, cols) -> Column:
-    """AND of <=> over the given columns of two DataFrames."""
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond

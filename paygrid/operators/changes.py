@@ -218,7 +218,7 @@ def _first_match(r: DataFrame, key: str, flag: str) -> DataFrame:
     """Among requests that match a stored row, flag the first per key; later ones find nothing left."""
     m = r.where(F.col("_match"))
     first = m.groupBy(F.col(key).alias("_fk")).agg(F.min("request_seq").alias("_first_seq"))
-    r = lookup_join(r, first, [(key, "_fk")], "left", salt_on=["request_seq"])
+    r = lookup_join(r, first, [(key, "_fk")], "left")
     return r.withColumn(flag, F.col("_match") & (F.col("request_seq") == F.col("_first_seq"))).drop("_fk", "_first_seq")
 
 
@@ -344,11 +344,3 @@ def purge_rows(payroll_summary: DataFrame, predicate) -> tuple[DataFrame, DataFr
 
 def period_predicate(month: int, year: int):
     return (F.col("period_month") == F.lit(month)) & (F.col("period_year") == F.lit(year))
-
-
-def stamp(df: DataFrame, now) -> DataFrame:
-    return df.withColumn("action_timestamp", ts_lit(now))
-
-
-def empty_like(spark, table: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[table])

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paygrid.functions import is_blank
+from paygrid.functions import is_blank, to_second
 from paygrid.operators.grouping import duplicates
 from paygrid.operators.payroll import rules_of
 from paygrid.session import checkpointed
@@ -64,7 +64,7 @@ def removals(tables, rule: str) -> DataFrame:
 
 def logs_by_second(payroll_logs: DataFrame) -> DataFrame:
     """Log rows repeating payroll, user and action within one whole second (fractions dropped)."""
-    df = payroll_logs.withColumn("_sec", F.date_trunc("second", "action_timestamp"))
+    df = payroll_logs.withColumn("_sec", to_second("action_timestamp"))
     return duplicates(df, ("fk_payroll_id", "fk_user_id", "action_type", "_sec"), "log_id")
 
 

@@ -103,3 +103,10 @@ def request_ids(hr_requests: DataFrame, payroll_logs: DataFrame) -> DataFrame:
     seqs = hr_requests.select("request_seq").where(F.col("request_seq").isNotNull()).distinct()
     out = assign_ids(seqs, "request_seq", next_id(payroll_logs, "log_id", LOG_START), "assigned_id")
     return out.select("request_seq", "assigned_id")
+
+
+def attendance_layout(rows: DataFrame) -> DataFrame:
+    """Opened attendance rows with the column names of the stored table."""
+    return rows.select("attendance_id", F.col("employee_id").alias("fk_employee_id"),
+                       F.col("company_id").alias("fk_company_id"), "record_month", "record_year",
+                       "worked_days", "overtime_hours")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paygrid.operators.joins import fits_broadcast, lookup_join
+from paygrid.operators.joins import lookup_join
 from paygrid.session import checkpointed
 
 BUCKET_WIDTH = 1 << 20
@@ -44,7 +44,7 @@ def prefix_sums(df: DataFrame, order_col: str, value_col: str, out_col: str, wid
     ones are cut into value-range groups whose totals get their own prefix sum
     (recursively), and each group adds its offset to a window over its rows.
     """
-    if fits_broadcast(df, SINGLE_TASK_ROWS):
+    if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
         w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out_col, F.coalesce(F.sum(value_col).over(w), F.lit(0)).cast("long"))
     grp, tot, start, key = (f"_g{_level}", f"_t{_level}", f"_s{_level}", f"_k{_level}")

@@ -39,7 +39,7 @@ def _known(r: DataFrame, tables, col: str, table: str, key: str, flag: str, kind
 
 def _split(r: DataFrame, result_cols, row_cols: dict | None = None, target: str | None = None) -> Applied:
     result = r.select(*result_cols, "outcome")
-    rejects = r.where(F.col("outcome") != F.lit("ACCEPTED")).select("request_seq", "op", "outcome")
+    rejects = r.where(~F.col("outcome").isin("ACCEPTED", "SKIPPED")).select("request_seq", "op", "outcome")
     appended = {}
     if target is not None and row_cols is not None:
         appended[target] = r.where(F.col("outcome") == F.lit("ACCEPTED")).select(

@@ -1,10 +1,9 @@
-"""Joins of large row sets to lookup-sized ones.
+"""Joins of large row sets to smaller ones.
 
-A lookup side is broadcast only after its row count has been checked against a
-limit. Beyond the limit the join shuffles on its keys plus a salt: the lookup
-rows are copied once per salt value and every large-side row picks one salt,
-so a hot key (one tenant holding a third of all rows) is spread over many
-tasks instead of landing in one.
+No join is told how to run. Spark broadcasts a side that its size estimate, or
+the size measured while the job runs, shows to be small; otherwise both sides
+shuffle on the key, and adaptive execution splits the partitions of hot keys
+(one tenant may hold a third of all rows).
 """
 
 from __future__ import annotations
@@ -14,69 +13,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_CONF = "paygrid.broadcast.maxRows"
-SALT_CONF = "paygrid.join.saltBuckets"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_SALT = 32
-
-
-def _conf_int(df: DataFrame, key: str, default: int) -> int:
-    try:
-        return int(df.sparkSession.conf.get(key, str(default)))
-    except Exception:
-        return default
-
-
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when df has at most max_rows rows; reads no more than max_rows + 1 of them.
-
-    The answer is remembered per plan and input files, so a lookup table used
-    by several steps of a job is counted once.
-    """
-    limit = max_rows if max_rows is not None else _conf_int(df, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
-    try:
-        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
-    except Exception:
-        key = None
-    if key is not None and key in _SIZE_CHECKS:
-        return _SIZE_CHECKS[key]
-    fits = df.limit(limit + 1).count() <= limit
-    if key is not None:
-        _SIZE_CHECKS[key] = fits
-    return fits
+PAIR_GROUPS = 64
 
 
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,
-    on: Sequence[tuple[str, str]] = (),
+    on: Sequence[tuple[str, str]],
     how: str = "left",
     extra: Callable[[DataFrame, DataFrame], Column] | None = None,
     null_safe: bool = False,
-    salt_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join fact to dim on fact_col == dim_col pairs, plus an optional extra condition.
 
     Column names of the two sides must not clash except where the caller drops
-    them afterwards. ``salt_on`` names fact columns that spread the fact rows
-    over salts (default: all fact columns in the key plus the whole row hash).
+    them afterwards.
     """
-    if fits_broadcast(dim):
-        d = F.broadcast(dim)
-        cond = _condition(fact, d, on, extra, null_safe)
-        return fact.join(d, cond, how) if cond is not None else fact.join(d, how=how)
-    buckets = _conf_int(fact, SALT_CONF, DEFAULT_SALT)
-    salt_cols = list(salt_on) if salt_on else fact.columns
-    f = fact.withColumn("_salt_f", F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(buckets)))
-    d = dim.withColumn("_salt_d", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    cond = _condition(f, d, on, extra, null_safe)
-    salt_eq = f["_salt_f"] == d["_salt_d"]
-    cond = salt_eq if cond is None else cond & salt_eq
-    out = f.join(d, cond, how)
-    return out.drop("_salt_f", "_salt_d")
+    return fact.join(dim, _condition(fact, dim, on, extra, null_safe), how)
 
 
 def _condition(f, d, on, extra, null_safe) -> Column | None:
@@ -114,14 +67,13 @@ def _all_not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
-def expand_small(df: DataFrame, small: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Pair every row of df with every row of a small, size-checked table.
+def pair_all(df: DataFrame, shared: DataFrame, name: str) -> DataFrame:
+    """Every row of df with every row of ``shared``, whose rows are told apart by ``name``.
 
-    The small rows travel as one array value (a scalar subquery) and are
-    exploded per row, so no join is planned. Used to apply rules that hold for
-    every tenant.
+    For rules that hold for every tenant. Shared rows are dealt into groups by a
+    hash of their name and df is copied once per group, so the work spreads over
+    many tasks whatever the size of either table.
     """
-    if not fits_broadcast(small, max_rows):
-        raise ValueError(f"table to apply to every row holds more than {max_rows} rows")
-    arr = small.select(F.collect_list(F.struct(*small.columns)).alias("_arr")).scalar()
-    return df.withColumn("_small", F.explode(arr)).select(*df.columns, "_small.*")
+    group = F.pmod(F.xxhash64(name), F.lit(PAIR_GROUPS)).cast("int").alias("_group")
+    copies = df.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(PAIR_GROUPS - 1))))
+    return copies.join(shared.select("*", group), "_group").drop("_group")

@@ -8,8 +8,7 @@ net             = gross - income_tax - statutory_cut - deductions + exempt allow
 
 Nothing is rounded until gross, total tax and net are stored, each on its own.
 All large inputs are reduced to one row per employee before they meet, so the
-big shuffles are all on employee id; rule tables join through size-checked
-broadcasts or salted joins because one tenant may hold a large share of rows.
+big shuffles are all on employee id. Tax brackets are joined by income range.
 """
 
 from __future__ import annotations
@@ -17,12 +16,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygrid.functions import cents, money_lit, ts_lit
 from paygrid.functions.columns import month_window, period_month_end
-from paygrid.operators.joins import fits_broadcast, has_key, lookup_join
+from paygrid.operators.joins import has_key, lookup_join
 from paygrid.sources.schemas import OPEN_BRACKET_CAP
 
 # Internal precision: gross keeps 6 decimals; taxes and net keep 10. These
@@ -81,7 +80,7 @@ def base_salary(employees: DataFrame, job_titles: DataFrame) -> DataFrame:
     titles = job_titles.select(
         F.col("job_title_id").alias("_tid"), F.col("min_base_salary").alias("base_salary"),
         F.lit(True).alias("title_found"))
-    out = lookup_join(emp, titles, [("job_title_id", "_tid")], "left", salt_on=["employee_id"])
+    out = lookup_join(emp, titles, [("job_title_id", "_tid")], "left")
     return out.select(
         "employee_id", "company_id", "first_name", "last_name", "job_title_id",
         F.coalesce("title_found", F.lit(False)).alias("title_found"), "base_salary")
@@ -118,7 +117,7 @@ def allowance_month(allowances: DataFrame, pay_rules: DataFrame, period: PayPeri
         "emp_allowance_id", "fk_employee_id", "fk_allowance_type_id", "amount")
     types = rules_of(pay_rules, "ALLOWANCE_TYPE").select(
         F.col("rule_id").alias("_tid"), F.col("is_taxable").alias("_taxable"), F.col("rule_name").alias("_tname"))
-    typed = lookup_join(rows, types, [("fk_allowance_type_id", "_tid")], "left", salt_on=["emp_allowance_id"])
+    typed = lookup_join(rows, types, [("fk_allowance_type_id", "_tid")], "left")
     return (typed.groupBy("fk_employee_id", "emp_allowance_id")
             .agg(F.max("amount").alias("amount"),
                  F.max(F.coalesce(F.col("_taxable") == F.lit(1), F.lit(False))).alias("taxable"),
@@ -157,32 +156,25 @@ def gross_pay(employees, job_titles, contracts, allowances, pay_rules, period: P
 
 # ---------------------------------------------------------------- rules
 
-SHARED_RULES_MAX = 100_000
+def _income_range(income) -> Column:
+    """The power of two below an income; all incomes under 2 share one range."""
+    return F.floor(F.log2(F.greatest(income.cast("double"), F.lit(1.0)))).cast("int")
 
 
-def _bracket_item():
-    return F.struct(F.col("rule_id").alias("id"), F.col("min_income").alias("lo"),
-                    F.coalesce("max_income", money_lit(OPEN_BRACKET_CAP)).alias("hi"),
-                    F.col("tax_rate").alias("rate"))
+def brackets_by_range(pay_rules: DataFrame) -> DataFrame:
+    """Every bracket once for each income range it touches (at most 37), so that brackets can be joined on equal values."""
+    high = F.coalesce("max_income", money_lit(OPEN_BRACKET_CAP))
+    return rules_of(pay_rules, "TAX_SLAB").where(F.col("min_income") <= high).select(
+        F.col("fk_company_id").alias("_owner"), F.col("min_income").alias("_low"), high.alias("_high"),
+        F.struct(F.col("fk_company_id").isNull().alias("shared"), F.col("rule_id").alias("id"), F.col("tax_rate").alias("rate")).alias("_bracket"),
+        F.explode(F.sequence(_income_range(F.col("min_income")), _income_range(high))).alias("_range"))
 
 
-def tenant_rules(pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
-    """Per tenant with rules of its own: its brackets (sorted by rule id) and summed contribution rate."""
-    slabs = (rules_of(pay_rules, "TAX_SLAB").where(F.col("fk_company_id").isNotNull())
-             .groupBy(F.col("fk_company_id").alias("_tc"))
-             .agg(F.array_sort(F.collect_list(_bracket_item())).alias("_own_slabs")))
-    rates = (rules_of(pay_rules, "STATUTORY_RATE")
-             .where(F.col("fk_company_id").isNotNull() & (F.col("effective_date") <= ts_lit(period.rate_cutoff)))
-             .groupBy(F.col("fk_company_id").alias("_tc")).agg(F.sum("rate").alias("_own_rate")))
-    return slabs.join(rates, "_tc", "full_outer")
-
-
-def shared_brackets(pay_rules: DataFrame):
-    """The global brackets as one sorted array (a scalar subquery over a size-checked set)."""
-    shared = rules_of(pay_rules, "TAX_SLAB").where(F.col("fk_company_id").isNull())
-    if not fits_broadcast(shared, SHARED_RULES_MAX):
-        raise ValueError(f"more than {SHARED_RULES_MAX} global tax brackets")
-    return shared.select(F.array_sort(F.collect_list(_bracket_item()))).scalar()
+def tenant_rates(pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
+    """Per tenant with contribution rates of its own: their sum."""
+    return (rules_of(pay_rules, "STATUTORY_RATE")
+            .where(F.col("fk_company_id").isNotNull() & (F.col("effective_date") <= ts_lit(period.rate_cutoff)))
+            .groupBy(F.col("fk_company_id").alias("_tc")).agg(F.sum("rate").alias("_own_rate")))
 
 
 def shared_rate(pay_rules: DataFrame, period: PayPeriod):
@@ -193,29 +185,24 @@ def shared_rate(pay_rules: DataFrame, period: PayPeriod):
 
 
 def with_rules(g: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
-    """Add slab_id, tax_rate and statutory_rate to rows holding company_id and gross.
+    """Add slab_id, tax_rate and statutory_rate to rows holding employee_id, company_id and gross.
 
     The bracket is the tenant's own first, then the global one; among those the
     lowest rule id whose bounds (inclusive, open end 99,999,999,999) hold the
-    unrounded gross. Rates of all versions, tenant and global, add up. Each
-    tenant's rules arrive as one row through a size-checked broadcast or a
-    salted join, so the hot tenant's rows are never gathered in one task.
+    unrounded gross. Each employee asks once for its tenant's brackets and once
+    for the global ones. Rates of all versions, tenant and global, add up.
     """
-    own = tenant_rules(pay_rules, period)
-    out = lookup_join(g, own, [("company_id", "_tc")], "left", salt_on=["employee_id"]).drop("_tc")
-    out = out.withColumn("_shared_slabs", shared_brackets(pay_rules))
-
-    def holds(b):
-        return (F.col("gross") >= b["lo"]) & (F.col("gross") <= b["hi"])
-
-    chosen = F.coalesce(F.try_element_at(F.filter("_own_slabs", holds), F.lit(1)),
-                        F.try_element_at(F.filter("_shared_slabs", holds), F.lit(1)))
-    out = out.withColumn("_bracket", chosen)
+    asked = g.withColumn("_range_of", _income_range(F.col("gross"))).withColumn("_asks", F.explode(F.array("company_id", F.lit(None).cast("long"))))
+    b = brackets_by_range(pay_rules)
+    met = asked.join(b, asked["_asks"].eqNullSafe(b["_owner"]) & (F.col("_range_of") == F.col("_range"))
+                     & F.col("gross").between(F.col("_low"), F.col("_high")), "left")
+    best = met.groupBy("employee_id").agg(F.first(F.struct(*g.columns)).alias("_row"), F.min("_bracket").alias("_best"))
+    out = lookup_join(best.select("_row.*", "_best"), tenant_rates(pay_rules, period), [("company_id", "_tc")])
     return out.withColumns({
-        "slab_id": F.col("_bracket.id"),
-        "tax_rate": F.col("_bracket.rate"),
+        "slab_id": F.col("_best.id"),
+        "tax_rate": F.col("_best.rate"),
         "statutory_rate": (F.coalesce(F.col("_own_rate"), F.lit(0)) + shared_rate(pay_rules, period)).cast(RATE_SUM),
-    }).drop("_bracket", "_own_slabs", "_shared_slabs", "_own_rate")
+    }).drop("_best", "_own_rate", "_tc")
 
 
 # ---------------------------------------------------------------- the whole calculation

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paygrid.functions import blank_as_null, is_blank, money_lit, ts_lit
 from paygrid.operators.grouping import group_min
-from paygrid.operators.joins import lookup_join
+from paygrid.operators.joins import lookup_join, pair_all
 from paygrid.operators.payroll import rules_of
 from paygrid.sources.schemas import (
     MAX_BYTES, MAX_DIGITS, NOT_NULL, OPEN_BRACKET_CAP, REFERENCES, SCHEMAS, STORED_TABLES, UNIQUE_KEYS,
@@ -150,7 +150,7 @@ def check_tenant_consistency(tables) -> DataFrame:
         if parent in ("employees", "payroll_summary"):
             hit = c.join(p, c["parent_id"] == p["_pid"], "inner")
         else:
-            hit = lookup_join(c, p, [("parent_id", "_pid")], "inner", salt_on=["child_id"])
+            hit = lookup_join(c, p, [("parent_id", "_pid")], "inner")
         hit = hit.where(F.col("child_company_id") != F.col("parent_company_id"))
         out.append(hit.select(F.lit(child).alias("child_table"), "child_id", F.lit(parent).alias("parent_table"),
                               "parent_id", "child_company_id", "parent_company_id").distinct())
@@ -195,7 +195,7 @@ def check_domains(tables) -> DataFrame:
         ]),
         _domain(tables["employees"], "employees", [
             ("children_count", F.col("children_count") < 0),
-            ("national_id", ~F.col("national_id").rlike("^[0-9]{11}$")),
+            ("national_id", ~F.col("national_id").rlike(r"^[0-9]{11}\z")),
         ]),
         _domain(rules, "pay_rules", [
             ("is_taxable", ~F.col("is_taxable").isin(0, 1)),
@@ -224,7 +224,7 @@ def reconcile_payroll(payroll_summary, allowances, deductions, pay_rules) -> Dat
     """Stored payroll rows whose net differs by more than a cent from gross - tax - deductions + exempt."""
     types = rules_of(pay_rules, "ALLOWANCE_TYPE").select(F.col("rule_id").alias("_tid"), F.col("is_taxable").alias("_tx"))
     a = allowances.select("emp_allowance_id", "fk_employee_id", "fk_allowance_type_id", "amount", "payment_date")
-    a = lookup_join(a, types, [("fk_allowance_type_id", "_tid")], "left", salt_on=["emp_allowance_id"])
+    a = lookup_join(a, types, [("fk_allowance_type_id", "_tid")], "left")
     a = a.where(F.coalesce(F.col("_tx") != F.lit(1), F.lit(True)))
     a = (a.groupBy("fk_employee_id", "emp_allowance_id")
          .agg(F.max("amount").alias("amount"), F.max("payment_date").alias("d"))
@@ -256,14 +256,8 @@ def effective_statutory_rates(companies, pay_rules, cutoff) -> DataFrame:
     own = own.join(tenants, "company_id", "left_semi")
     shared = (cand.where(F.col("fk_company_id").isNull()).groupBy("rule_name").agg(best)
               .select("rule_name", "_b.*", F.lit(False).alias("from_tenant")))
-    from paygrid.operators.joins import expand_small
-    shared_all = expand_small(tenants, shared)
+    shared_all = pair_all(tenants, shared, "rule_name")
     shared_all = shared_all.join(own.select("company_id", "rule_name"), ["company_id", "rule_name"], "left_anti")
     return own.unionByName(shared_all).select(
         "company_id", "rule_name", "rule_id", "rate", "effective_date", "from_tenant")
 
-
-def first_seen(df: DataFrame, keys, order_col: str, flag: str) -> DataFrame:
-    """Flag rows holding the smallest order value among rows with equal keys (NULLs equal)."""
-    out = group_min(df, keys, order_col, "_first_order")
-    return out.withColumn(flag, F.col(order_col) == F.col("_first_order")).drop("_first_order")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paygrid.functions import full_name
+from paygrid.functions import full_name, to_second
 from paygrid.operators.joins import lookup_join
 from paygrid.operators.payroll import PayPeriod, ZERO, allowance_month, deduction_totals
 
@@ -21,8 +21,8 @@ def _staff_with_units(employees: DataFrame, departments: DataFrame, job_titles:
         "first_name", "last_name", "fk_department_id", "fk_job_title_id")
     d = departments.select(F.col("department_id").alias("_did"), "department_name")
     t = job_titles.select(F.col("job_title_id").alias("_tid"), "title_name")
-    e = lookup_join(e, d, [("fk_department_id", "_did")], "inner", salt_on=["employee_id"])
-    return lookup_join(e, t, [("fk_job_title_id", "_tid")], "inner", salt_on=["employee_id"])
+    e = lookup_join(e, d, [("fk_department_id", "_did")], "inner")
+    return lookup_join(e, t, [("fk_job_title_id", "_tid")], "inner")
 
 
 REPORT_COLUMNS = ("company_id", "employee_id", "contract_id", "employee_code", "national_id", "first_name",
@@ -95,7 +95,7 @@ def audit_trail(payroll_logs, payroll_ids: DataFrame | None = None) -> DataFrame
                          logs["fk_payroll_id"] == F.col("_pid"), "left_semi")
     return (logs.select(
         "log_id", F.col("fk_payroll_id").alias("payroll_id"), F.col("fk_company_id").alias("company_id"),
-        "action_type", F.date_format("action_timestamp", "yyyy-MM-dd HH:mm:ss").alias("action_time"))
+        "action_type", to_second("action_timestamp").alias("action_time"))
         .orderBy("log_id"))
 
 

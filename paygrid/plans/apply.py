@@ -32,14 +32,14 @@ def _derived_rows(tables, applied: Applied, name: str) -> dict[str, DataFrame]:
     extra: dict[str, DataFrame] = {}
     logs = tables["payroll_logs"]
     if name == "add_employees":
-        extra["attendance_records"] = _attendance_layout(dv.open_attendance(applied.accepted(), tables["attendance_records"]))
+        extra["attendance_records"] = dv.attendance_layout(dv.open_attendance(applied.accepted(), tables["attendance_records"]))
     if name == "add_payrolls":
         extra["payroll_logs"] = dv.as_log_table(dv.audit_rows(dv.payroll_events(applied.accepted(), None, None), logs))
     if name == "amend_payrolls":
         extra["payroll_logs"] = dv.as_log_table(dv.audit_rows(dv.payroll_events(None, applied.accepted(), None), logs))
     if name == "delete_payrolls":
         extra["payroll_logs"] = dv.as_log_table(
-            dv.audit_rows(dv.payroll_events(None, None, applied.accepted()), applied.tables["payroll_logs"]))
+            dv.audit_rows(dv.payroll_events(None, None, applied.accepted()), logs))
     if name == "delete_employees":
         gone = applied.removed["payroll_summary"].select("payroll_id", F.col("fk_company_id").alias("company_id"))
         extra["payroll_logs"] = dv.delete_logs(gone, logs, _now(applied))
@@ -50,12 +50,6 @@ def _now(applied: Applied):
     return applied.checked.select(F.max("received_at")).scalar()
 
 
-def _attendance_layout(rows: DataFrame) -> DataFrame:
-    return rows.select("attendance_id", F.col("employee_id").alias("fk_employee_id"),
-                       F.col("company_id").alias("fk_company_id"), "record_month", "record_year",
-                       "worked_days", "overtime_hours")
-
-
 def new_versions(tables, applied: Applied, name: str) -> dict[str, DataFrame]:
     """Every table the change touches, in its new form."""
     out = dict(applied.tables)
@@ -116,27 +110,45 @@ def commit_dedupe(tables, removed: dict[str, DataFrame], blockers: DataFrame, ou
 def commit_reparent(tables, changes: DataFrame, out_dir: str) -> dict[str, str]:
     """Children repointed first, then parents written without their removed duplicates."""
     repointed = apply_reparent(tables, changes)
-    paths = write_tables(repointed, out_dir)
     parents = {"dedupe_companies": "companies", "dedupe_departments": "departments",
                "dedupe_job_titles": "job_titles", "dedupe_employees": "employees"}
     rule_rows = reduce(lambda a, b: a.unionByName(b), [
         removals(tables, r) for r in ("dedupe_allowance_types", "dedupe_deduction_types")])
-    cleaned = {}
+    cleaned = dict(repointed)
     for rule in REPARENT_PARENTS:
         if rule in parents:
             table = parents[rule]
-            base = repointed.get(table, tables[table])
+            base = cleaned.get(table, tables[table])
             cleaned[table] = without(base, SCHEMAS[table].fieldNames()[0], removals(tables, rule))
-    cleaned["pay_rules"] = without(tables["pay_rules"], "rule_id", rule_rows)
-    paths.update(write_tables(cleaned, f"{out_dir}/parents"))
-    return paths
+    cleaned["pay_rules"] = without(cleaned.get("pay_rules", tables["pay_rules"]), "rule_id", rule_rows)
+    return write_tables(cleaned, out_dir)
+
+
+def commit_removals(tables, table: str, removed: DataFrame, out_dir: str, now) -> dict[str, str]:
+    """One table without the removed duplicates; for payroll rows also a DELETE log each."""
+    key = "user_id" if table == "users" else SCHEMAS[table].fieldNames()[0]
+    changed = {table: without(tables[table], key, removed)}
+    if table == "payroll_summary":
+        gone = tables[table].join(removed.select(F.col("removed_id").alias(key)), key, "left_semi").select(key, F.col("fk_company_id").alias("company_id"))
+        changed["payroll_logs"] = tables["payroll_logs"].unionByName(dv.delete_logs(gone, tables["payroll_logs"], now))
+    return write_tables(changed, out_dir)
+
+
+def commit_appended(tables, table: str, rows: DataFrame, out_dir: str) -> dict[str, str]:
+    """One table with new rows after its stored ones."""
+    return write_tables({table: tables[table].unionByName(rows)}, out_dir)
 
 
 # ---------------------------------------------------------------- payroll storing
 
-def stored_payroll(rows: DataFrame, payroll_summary: DataFrame) -> DataFrame:
-    """Payroll rows in the stored layout with new ids after the largest stored payroll id."""
-    with_ids = assign_ids(rows, "employee_id", next_id(payroll_summary, "payroll_id", 1), "payroll_id")
+def stored_payroll(rows: DataFrame, tables) -> DataFrame:
+    """Payroll rows in the stored layout with new ids.
+
+    Ids start after the largest one that is stored or that a log mentions, as
+    the logs of removed payroll rows stay and must not attach to new rows.
+    """
+    used = tables["payroll_summary"].select("payroll_id").unionByName(tables["payroll_logs"].select(F.col("fk_payroll_id").alias("payroll_id")))
+    with_ids = assign_ids(rows, "employee_id", next_id(used, "payroll_id", 1), "payroll_id")
     return with_ids.select(
         "payroll_id", F.col("employee_id").alias("fk_employee_id"), F.col("company_id").alias("fk_company_id"),
         "period_month", "period_year", "gross_salary", "net_salary", "total_tax", "payment_status", "payment_date")
@@ -152,7 +164,7 @@ def store_payroll_run(tables, period: pay.PayPeriod, now: dt.datetime, out_dir:
     rejects = pay.payroll_rejects(calc)
     if strict and not rejects.isEmpty():
         raise ValueError("payroll run has rejected employees; nothing stored")
-    new_rows = checkpointed(stored_payroll(pay.payroll_rows(calc, period, now), tables["payroll_summary"]))
+    new_rows = checkpointed(stored_payroll(pay.payroll_rows(calc, period, now), tables))
     logs = dv.insert_logs(new_rows, tables["payroll_logs"], now)
     out = {
         "payroll_summary": tables["payroll_summary"].unionByName(new_rows),
@@ -176,7 +188,7 @@ def payroll_rerun_period(tables, period: pay.PayPeriod, now: dt.datetime, out_di
     rows = pay.payroll_rows(calc, period, now)
     if out_dir is not None:
         after_purge = after_purge.with_tables(payroll_logs=checkpointed(after_purge["payroll_logs"]))
-        stored = stored_payroll(rows, kept)
+        stored = checkpointed(stored_payroll(rows, tables))
         new_logs = dv.insert_logs(stored, after_purge["payroll_logs"], now)
         write_tables({"payroll_summary": kept.unionByName(stored),
                       "payroll_logs": after_purge["payroll_logs"].unionByName(new_logs)}, out_dir)
@@ -231,11 +243,30 @@ def apply_hr_requests(tables, out_dir: str | None = None, checkpoint: bool = Tru
     return outcomes
 
 
+def requests_for_month(tables, period: pay.PayPeriod) -> DataFrame:
+    """Attendance and ledger requests that concern the month, whenever they were received.
+
+    A request names its month, its entry date, or a stored row, which then has the month.
+    """
+    requests = tables["hr_requests"]
+    in_month = lambda year, month: (F.col(year) == period.year) & (F.col(month) == period.month)
+    records = tables["attendance_records"].where(in_month("record_year", "record_month")).select("attendance_id")
+    entries = tables["employee_allowances"].where(period.contains("payment_date")).select(F.col("emp_allowance_id").alias("allowance_id"))
+    return reduce(DataFrame.unionByName, [
+        requests.where((F.col("op") == "UPSERT_ATTENDANCE") & in_month("period_year", "period_month")),
+        requests.where(F.col("op").isin("POST_ALLOWANCE", "POST_DEDUCTION") & period.contains("entry_date")),
+        requests.where(F.col("op") == "CORRECT_ATTENDANCE").join(records, "attendance_id", "left_semi"),
+        requests.where(F.col("op") == "DELETE_ALLOWANCE").join(entries, "allowance_id", "left_semi"),
+    ])
+
+
 def month_end_close(tables, period: pay.PayPeriod, now: dt.datetime, out_dir: str | None = None) -> DataFrame:
     """Apply the month's attendance and ledger requests, run and store payroll, audit and report it."""
-    req = tables["hr_requests"].where(pay.PayPeriod(period.month, period.year).contains("received_at"))
-    month_tables = tables.with_tables(hr_requests=req)
-    after, _ = apply_in_order(month_tables, MONTH_OPS)
+    month_tables = tables.with_tables(hr_requests=requests_for_month(tables, period))
+    after, outcomes = apply_in_order(month_tables, MONTH_OPS)
     stored = store_payroll_run(after, period, now, out_dir)
+    if out_dir is not None:
+        write_tables({n: after[n] for n in ("attendance_records", "employee_allowances", "employee_deductions")}, out_dir)
+        write_table(outcomes.where(~F.col("outcome").isin("ACCEPTED", "SKIPPED")), f"{out_dir}/rejects", "month_requests")
     new_rows = stored["new_payroll"]
     return rep.monthly_payroll_report(new_rows, after["employees"], period)

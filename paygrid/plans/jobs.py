@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paygrid.operators import changes as ch
 from paygrid.operators import dedupe as dd
@@ -38,9 +39,19 @@ def _period(month: int, year: int) -> pay.PayPeriod:
 # ---------------------------------------------------------------- payroll
 
 def payroll_run(spark: SparkSession, tables_dir: str, month: int = CLOSE_MONTH, year: int = CLOSE_YEAR,
-                now: dt.datetime = RUN_AT) -> DataFrame:
-    """Gross-to-net pay of every employee of every tenant for the month, as PAID rows."""
+                now: dt.datetime = RUN_AT, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Gross-to-net pay of every employee of every tenant for the month, as PAID rows.
+
+    With ``out_dir`` the rows are stored there with new payroll ids, one INSERT
+    log each, and the rejected employees. A strict run with a reject fails
+    before anything is stored.
+    """
     p = _period(month, year)
+    if out_dir is not None or strict:
+        from paygrid.plans.apply import store_payroll_run
+        stored = store_payroll_run(Tables(spark, tables_dir), p, now, out_dir, strict)["new_payroll"]
+        return stored.select(F.col("fk_employee_id").alias("employee_id"), F.col("fk_company_id").alias("company_id"), "period_month",
+                             "period_year", "gross_salary", "total_tax", "net_salary", "payment_status", "payment_date")
     return pay.payroll_rows(pay.payroll_calculation(Tables(spark, tables_dir), p), p, now)
 
 
@@ -242,11 +253,20 @@ def _dedupe_tables(spark: SparkSession, tables_dir: str) -> Tables:
     return t
 
 
+def _removed(t: Tables, table: str, removed: DataFrame, out_dir: str | None, now: dt.datetime) -> DataFrame:
+    if out_dir is not None:
+        from paygrid.plans.apply import commit_removals
+        commit_removals(t, table, removed, out_dir, now)
+    return removed
+
+
 def _dedupe(rule: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return dd.removals(_dedupe_tables(spark, tables_dir), rule)
-    job.__name__ = rule
     table, kind, key = dd.RULES[rule]
+
+    def job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, now: dt.datetime = RUN_AT) -> DataFrame:
+        t = _dedupe_tables(spark, tables_dir)
+        return _removed(t, table, dd.removals(t, rule), out_dir, now)
+    job.__name__ = rule
     job.__doc__ = f"Rows of {kind or table} repeating ({', '.join(key)}), keeping the lowest id."
     return job
 
@@ -268,9 +288,10 @@ dedupe_payrolls = _dedupe("dedupe_payrolls")
 dedupe_logs = _dedupe("dedupe_logs")
 
 
-def dedupe_logs_by_second(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_logs_by_second(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log rows repeating payroll, user and action within one whole second."""
-    return dd.logs_by_second(Tables(spark, tables_dir)["payroll_logs"])
+    t = Tables(spark, tables_dir)
+    return _removed(t, "payroll_logs", dd.logs_by_second(t["payroll_logs"]), out_dir, RUN_AT)
 
 
 def dedupe_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -366,17 +387,25 @@ def purge_rows(spark: SparkSession, tables_dir: str, month: int = REPORT_MONTH,
     return removed
 
 
-def open_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _with_appended(t: Tables, table: str, rows: DataFrame, layout, out_dir: str | None) -> DataFrame:
+    """The rows; with out_dir, their table is also written there with them appended."""
+    if out_dir is not None:
+        from paygrid.plans.apply import commit_appended
+        commit_appended(t, table, layout(rows), out_dir)
+    return rows
+
+
+def open_attendance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """An empty attendance row for each accepted hire, in the month of the request."""
     t = Tables(spark, tables_dir)
     hires = ins.add_employees(t).accepted()
-    return dv.open_attendance(hires, t["attendance_records"])
+    return _with_appended(t, "attendance_records", dv.open_attendance(hires, t["attendance_records"]), dv.attendance_layout, out_dir)
 
 
-def open_attendance_hire_month(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+def open_attendance_hire_month(spark: SparkSession, tables_dir: str, year: int = 2025, out_dir: str | None = None) -> DataFrame:
     """Backfilled empty attendance rows for the hire month of the year's hires that have none."""
     t = Tables(spark, tables_dir)
-    return dv.open_attendance_hire_month(t["employees"], t["attendance_records"], year)
+    return _with_appended(t, "attendance_records", dv.open_attendance_hire_month(t["employees"], t["attendance_records"], year), dv.attendance_layout, out_dir)
 
 
 def _payroll_events(t: Tables) -> DataFrame:
@@ -384,16 +413,16 @@ def _payroll_events(t: Tables) -> DataFrame:
                              ch.delete_payrolls(t).accepted())
 
 
-def audit_payroll_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audit_payroll_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One audit log row per accepted payroll insert, update or delete in the feed."""
     t = Tables(spark, tables_dir)
-    return dv.audit_rows(_payroll_events(t), t["payroll_logs"])
+    return _with_appended(t, "payroll_logs", dv.audit_rows(_payroll_events(t), t["payroll_logs"]), dv.as_log_table, out_dir)
 
 
-def audit_payroll_changes_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audit_payroll_changes_by_user(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The payroll audit derivation recording the acting user of each request."""
     t = Tables(spark, tables_dir)
-    return dv.audit_rows(_payroll_events(t), t["payroll_logs"], record_user=True)
+    return _with_appended(t, "payroll_logs", dv.audit_rows(_payroll_events(t), t["payroll_logs"], record_user=True), dv.as_log_table, out_dir)
 
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,10 +451,3 @@ def apply_hr_requests(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The whole change feed applied to all tables; each request's outcome."""
     from paygrid.plans import apply
     return apply.apply_hr_requests(Tables(spark, tables_dir), out_dir)
-
-
-def payroll_store(spark: SparkSession, tables_dir: str, month: int = CLOSE_MONTH, year: int = CLOSE_YEAR,
-                  now: dt.datetime = RUN_AT, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """The month's payroll stored with new payroll ids and INSERT logs; the stored rows."""
-    from paygrid.plans import apply
-    return apply.store_payroll_run(Tables(spark, tables_dir), _period(month, year), now, out_dir, strict)["new_payroll"]
