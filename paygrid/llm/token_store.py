@@ -33,7 +33,7 @@ from paygrid.session import run_dir
 END_ID = 2
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 CHUNKS = "shard int, chunk int, shard_start long, n_ids long, doc_ids array<bigint>, lengths array<int>, planes array<array<binary>>"
 
 
