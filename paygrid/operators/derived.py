@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrid.functions import money_lit, ts_lit
@@ -88,6 +88,21 @@ def delete_logs(removed_payroll: DataFrame, payroll_logs: DataFrame, now, order_
     return rows.select("log_id", "fk_payroll_id", "fk_company_id", "fk_user_id", "action_type", "action_timestamp")
 
 
+def employee_delete_logs(accepted: DataFrame, payroll_summary: DataFrame, payroll_logs: DataFrame) -> DataFrame:
+    """One DELETE audit row per payroll row that goes with its employee, stamped with its own request's time.
+
+    Ids rise with the request, then with the payroll row.
+    """
+    asked = accepted.select("request_seq", "received_at", F.col("employee_id").alias("fk_employee_id"), F.col("company_id").alias("fk_company_id"))
+    gone = payroll_summary.select("payroll_id", "fk_employee_id", "fk_company_id").join(asked, ["fk_employee_id", "fk_company_id"])
+    place = F.row_number().over(Window.partitionBy("request_seq").orderBy("payroll_id"))  # one employee's payroll rows
+    rows = gone.select("request_seq", "payroll_id", F.col("fk_company_id").alias("company_id"), F.lit(None).cast("long").alias("user_id"),
+                       F.lit(ACTION_DELETE).alias("action_type"), F.col("received_at").alias("action_timestamp"),
+                       (F.col("request_seq") * F.lit(1 << 20) + place).alias("_order"))
+    rows = assign_ids(rows, "_order", next_id(payroll_logs, "log_id", LOG_START), "log_id")
+    return rows.select("request_seq", "log_id", "payroll_id", "company_id", "user_id", "action_type", "action_timestamp")
+
+
 def insert_logs(stored_payroll: DataFrame, payroll_logs: DataFrame, now, start=None) -> DataFrame:
     """One INSERT audit row per newly stored payroll row, in payroll id order."""
     rows = stored_payroll.select(

@@ -73,6 +73,26 @@ def monthly_payroll_report(payroll_summary, employees, period: PayPeriod, compan
         "gross_salary", "total_tax", "net_salary", "payment_status")
 
 
+def year_end_statements(employees, payroll_summary, year: int) -> DataFrame:
+    """Per employee: pay stored as PAID in the year, and the months since hiring that have none.
+
+    Of several rows for one month the one with the lowest payroll id counts.
+    """
+    paid = payroll_summary.where((F.col("period_year") == year) & F.col("period_month").between(1, 12)
+                                 & F.col("payment_status").rlike("^(?i:paid)\\z"))
+    months = paid.groupBy("fk_employee_id", "period_month").agg(F.min(F.struct("payroll_id", "gross_salary", "total_tax", "net_salary")).alias("p"))
+    sums = months.groupBy(F.col("fk_employee_id").alias("employee_id")).agg(
+        F.count("*").cast("int").alias("months_paid"), F.sum("p.gross_salary").alias("gross_total"), F.sum("p.total_tax").alias("tax_total"),
+        F.sum("p.net_salary").alias("net_total"), F.collect_list("period_month").alias("_paid"))
+    hired = F.year("hire_date")
+    first = F.when(hired > year, 13).when(hired == year, F.month("hire_date")).otherwise(1)
+    due = F.filter(F.array(*[F.lit(m) for m in range(1, 13)]), lambda m: m >= first)
+    total = lambda name: F.coalesce(name, F.lit(0)).cast("decimal(25,2)").alias(name)
+    return employees.select("employee_id", F.col("fk_company_id").alias("company_id"), "hire_date").join(sums, "employee_id", "left").select(
+        "employee_id", "company_id", F.coalesce("months_paid", F.lit(0)).alias("months_paid"), total("gross_total"), total("tax_total"),
+        total("net_total"), F.array_except(due, F.coalesce("_paid", F.array().cast("array<int>"))).alias("missing_months"))
+
+
 def payroll_register(payroll_summary, employees, payroll_ids: DataFrame | None = None) -> DataFrame:
     """Stored payroll rows with name and a period label such as '7/2025', by payroll id."""
     p = payroll_summary

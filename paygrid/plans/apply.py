@@ -41,15 +41,10 @@ def _derived_rows(tables, applied: Applied, name: str) -> dict[str, DataFrame]:
         extra["payroll_logs"] = dv.as_log_table(
             dv.audit_rows(dv.payroll_events(None, None, applied.accepted()), logs))
     if name == "delete_employees":
-        gone = applied.removed["payroll_summary"].select("payroll_id", F.col("fk_company_id").alias("company_id"))
-        extra["payroll_logs"] = dv.delete_logs(gone, logs, _now(applied))
+        extra["payroll_logs"] = dv.as_log_table(dv.employee_delete_logs(applied.accepted(), tables["payroll_summary"], logs))
     return extra
 
 
-def _now(applied: Applied):
-    return applied.checked.select(F.max("received_at")).scalar()
-
-
 def new_versions(tables, applied: Applied, name: str) -> dict[str, DataFrame]:
     """Every table the change touches, in its new form."""
     out = dict(applied.tables)

@@ -138,10 +138,16 @@ def employee_report_with_inactive(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def monthly_payroll_report(spark: SparkSession, tables_dir: str, month: int = REPORT_MONTH,
-                           year: int = REPORT_YEAR) -> DataFrame:
-    """Stored payroll of one month with the employee's full name, all tenants."""
+                           year: int = REPORT_YEAR, company_id: int | None = None, employee_id: int | None = None) -> DataFrame:
+    """Stored payroll of one month with the employee's full name, for all tenants or one, all employees or one."""
     t = Tables(spark, tables_dir)
-    return rep.monthly_payroll_report(t["payroll_summary"], t["employees"], _period(month, year))
+    return rep.monthly_payroll_report(t["payroll_summary"], t["employees"], _period(month, year), company_id, employee_id)
+
+
+def year_end_statements(spark: SparkSession, tables_dir: str, year: int = CLOSE_YEAR) -> DataFrame:
+    """Every employee's earnings, tax and net pay of the year, and the months without stored pay."""
+    t = Tables(spark, tables_dir)
+    return rep.year_end_statements(t["employees"], t["payroll_summary"], year)
 
 
 def payroll_register(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,6 +367,12 @@ delete_allowances = _applied(ch.delete_allowances)
 delete_payrolls = _applied(ch.delete_payrolls)
 
 
+def delete_employees_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit rows that deleting employees leaves, one per payroll row removed; ``delete_employees`` stores them."""
+    t = Tables(spark, tables_dir)
+    return dv.employee_delete_logs(ch.delete_employees(t).accepted(), t["payroll_summary"], t["payroll_logs"])
+
+
 def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract rows from the feed with defaults filled only for columns a request does not carry."""
     return ins.contract_defaults(Tables(spark, tables_dir))

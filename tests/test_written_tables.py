@@ -88,3 +88,29 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row["t"] == "2025-03-09 02:30:00"
+
+
+def test_yearly_statements_against_plain_python(spark, odd_dir):
+    paid = {}
+    for p in read(spark, odd_dir, "payroll_summary").orderBy("payroll_id").collect():
+        if p["period_year"] == 2025 and 1 <= p["period_month"] <= 12 and (p["payment_status"] or "").upper() == "PAID":
+            paid.setdefault(p["fk_employee_id"], {}).setdefault(p["period_month"], p)
+    found = {r["employee_id"]: r for r in jobs.year_end_statements(spark, odd_dir).collect()}
+    employees = read(spark, odd_dir, "employees").collect()
+    assert len(found) == len(employees)
+    for e in employees:
+        months, r, hired = paid.get(e["employee_id"], {}), found[e["employee_id"]], e["hire_date"]
+        first = 13 if hired.year > 2025 else hired.month if hired.year == 2025 else 1
+        assert (r["months_paid"], r["net_total"]) == (len(months), sum(p["net_salary"] for p in months.values()))
+        assert r["missing_months"] == [m for m in range(first, 13) if m not in months]
+
+
+def test_deleted_employees_leave_one_log_for_each_payroll_row(spark, sf0001, tmp_path):
+    logs = jobs.delete_employees_logs(spark, sf0001).orderBy("request_seq", "log_id").collect()
+    jobs.delete_employees(spark, sf0001, out_dir=str(tmp_path / "gone"))
+    removed = read(spark, sf0001, "payroll_summary").join(read(spark, tmp_path / "gone", "payroll_summary"), "payroll_id", "left_anti")
+    assert {r["payroll_id"] for r in logs} == {r["payroll_id"] for r in removed.collect()} and logs
+    ids = [r["log_id"] for r in logs]
+    assert ids == sorted(set(ids)) and ids[0] > read(spark, sf0001, "payroll_logs").agg(F.max("log_id")).first()[0]
+    left = read(spark, tmp_path / "gone", "payroll_logs")
+    assert left.where(F.col("fk_payroll_id").isin([r["payroll_id"] for r in logs])).count() == len(logs)
