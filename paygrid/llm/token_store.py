@@ -34,6 +34,7 @@ END_ID = 2
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 CACHED_WORDS = 600_000
+COMBINING = b"\xcc"  # first byte of the marks that can join an ASCII letter
 CHUNKS = "shard int, chunk int, shard_start long, n_ids long, doc_ids array<bigint>, lengths array<int>, planes array<array<binary>>"
 
 
@@ -50,7 +51,7 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.known = tokenizer, {}
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.letters = {i: spell(chr(i))[0][0] for i in range(0xC0, 0x250)}  # how the vocabulary spells Latin letters
+        self.letters = {i: spell(chr(i))[0][0] for i in range(0xA0, 0x250)}  # how the vocabulary spells Latin letters
         self.by_word = self._by_word(self.PROBE.encode()) == self._whole(self.PROBE.encode())
 
     def encode(self, text: bytes) -> bytes:
@@ -61,7 +62,7 @@ class WordEncoder:
         return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def _by_word(self, text: bytes) -> bytes:
-        words = text.lower().split()
+        words = (text if COMBINING in text else text.lower()).split()  # T and a mark may stay apart where t and the mark don't
         if new := set(words).difference(self.known):
             if len(self.known) > CACHED_WORDS:
                 self.known, new = {}, set(words)

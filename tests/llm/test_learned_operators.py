@@ -103,6 +103,14 @@ def test_raking_meets_every_margin_and_sampling_follows(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_encoding_by_word_equals_encoding_whole_texts():
+    encoder, chance = token_store.WordEncoder(Tokenizer.from_file(token_store.default_tokenizer())), random.Random(4)
+    odd = [*map(chr, range(9, 14)), *map(chr, range(0x20, 0x250)), *"\u0300\u0308\u0327\u1100\u1161\u200b\u2028\u3000\u4e2d\u1e9e\U0001f600"]
+    texts = [f"a{c}b {c}m, T{c}." for c in odd] + ["".join(chance.choices(odd, k=chance.randrange(1, 12))) for _ in range(20_000)] + ["T\u0308ab"]
+    assert encoder.by_word
+    assert [t for t in texts if encoder._by_word(t.encode()) != encoder._whole(t.encode())] == []
+
+
 @pytest.mark.parametrize("bits", [True, False])
 def test_token_store_round_trip(spark, tmp_path, bits):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
