@@ -10,11 +10,12 @@ that meet are compared by a banded bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest as hashed
 
 from paygrid.llm.components import components
 from paygrid.llm.text import flat_rows, given_id, known_id, stored, text_column
@@ -25,7 +26,7 @@ GROUP = 256
 
 
 def line_id(line: str) -> int:
-    return xxhash.xxh3_64_intdigest(line.encode()) - (1 << 63)
+    return hashed(line.encode()) - (1 << 63)
 
 
 def lines_of(text: bytes | None) -> list[str]:
@@ -58,21 +59,35 @@ def probes(length: int, other: int, edits: int) -> Iterator[tuple[int, int, int]
             yield i, start, size
 
 
+@lru_cache(maxsize=1 << 14)
+def lookups(length: int, edits: int, min_chars: int) -> list[tuple[int, int, int, int, bool]]:
+    """Where lines of this length are cut for their keys: start, end, seed of the hash, segment, and whether the segment is the line's own."""
+    found = []
+    for other in range(max(min_chars, length - edits), length + 1):
+        place = segments(other, edits)
+        found += [(start, start + size, other * (edits + 1) + i, i, other == length and start == place[i][0]) for i, start, size in probes(length, other, edits)]
+    return found
+
+
 def line_keys(text: bytes | None, edits: int = EDITS, min_chars: int = MIN_CHARS) -> tuple[np.ndarray, ...]:
     """Lookup keys of a text's distinct lines: key, line, segment, and whether the segment is the line's own."""
-    rows = []
+    keys, names, parts, owns = [], [], [], []
     for line in set(lines_of(text)):
-        n, found = len(line), {}
-        for other in range(max(min_chars, n - edits), n + 1):
-            place = segments(other, edits)
-            for i, start, size in probes(n, other, edits):
-                key = xxhash.xxh3_64_intdigest(line[start : start + size].encode(), seed=other * (edits + 1) + i) - (1 << 63)
-                own = other == n and start == place[i][0]
-                found[key] = (i, own or found.get(key, (0, False))[1])
-        name = line_id(line) if found else 0
-        rows += [(key, name, i, own) for key, (i, own) in found.items()]
-    columns = zip(*rows, strict=True) if rows else [[]] * 4
-    return tuple(np.array(c, k) for c, k in zip(columns, (np.int64, np.int64, np.int8, bool), strict=True))
+        places = lookups(len(line), edits, min_chars)
+        content = line.encode()
+        if len(content) == len(line):  # bytes are characters
+            made = [hashed(content[a:b], seed) for a, b, seed, _, _ in places]
+        else:
+            made = [hashed(line[a:b].encode(), seed) for a, b, seed, _, _ in places]
+        if len(set(made)) < len(made):  # the line repeats itself: its own segment stands for the others
+            chosen = {k: p for k, p in sorted(zip(made, places, strict=True), key=lambda x: x[1][4])}
+            made, places = list(chosen), list(chosen.values())
+        keys += made
+        names += [hashed(content)] * len(places)
+        parts += [p[3] for p in places]
+        owns += [p[4] for p in places]
+    signed = lambda values: (np.array(values, np.uint64) ^ np.uint64(1 << 63)).view(np.int64)
+    return signed(keys), signed(names), np.array(parts, np.int8), np.array(owns, bool)
 
 
 def shared(a: str, b: str) -> int:
