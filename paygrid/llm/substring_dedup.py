@@ -71,11 +71,12 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     factors = (parsed.withColumn("contested", F.first("content").over(same_anchor) != F.last("content").over(same_anchor))
                .withColumn("first", F.min("id").over(Window.partitionBy("anchor", "content")))
                .filter(F.col("contested") | (F.col("first") < F.col("id"))))
-    listed = factors.groupBy("id").agg(_parts(F.col("first") < F.col("id")).alias("copied"), _parts(F.col("first") == F.col("id")).alias("open"))
+    listed = stored(factors.groupBy("id").agg(_parts(F.col("first") < F.col("id")).alias("copied"), _parts(F.col("first") == F.col("id")).alias("open")), "factors")
 
     ends = stored(flat_rows(texts.join(listed.filter(F.size("open") > 0), "id").select("id", "text", "open"),
                             lambda t, parts: single_windows(t, parts, window), "hash long, at int"), "factor-ends")
-    found = (ends.join(ends.groupBy("hash").agg(F.min("id").alias("first")), "hash").filter("first < id")
+    firsts = stored(ends.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("hash", "first"), "first-windows")
+    found = (ends.join(firsts, "hash").filter("first < id")
              .groupBy("id").agg(F.collect_list(F.struct("at", F.lit(1).alias("n"))).alias("single")))
 
     parts = F.concat(F.coalesce("copied", F.array()), F.coalesce("single", F.array()))
