@@ -213,7 +213,7 @@ def duplicate_lines(documents: DataFrame, edits: int = EDITS, min_chars: int = M
     places = flat_rows(documents.select(known_id(), "text"), _places, "line long, at int")
     known = places.join(near_lines(documents, edits, min_chars), "line", "left").select("id", "at", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("class", "line").alias("class"))
     known = stored(known, "lines")
-    first = known.groupBy("class").agg(F.min(F.struct("id", "at")).alias("first"))
+    first = stored(known.groupBy("class").agg(F.min(F.struct("id", "at")).alias("first")), "first-lines")  # a table of its own, so that Spark can split the join's hot classes
     later = F.struct("id", "at") != F.col("first")
     found = known.join(first, "class").groupBy("id").agg(
         F.count("*").alias("n_lines"), F.sum("links").alias("n_links"), F.array_sort(F.collect_set(F.when(later, F.col("at")))).alias("duplicates"),
