@@ -387,6 +387,24 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
     + (f" AND rule_kind = '{kind}'" if kind else "") + ")"
     for t, k, c, p, pk, kind in _FOREIGN_KEYS)
 
+def _export_sql(table: str) -> str:
+    """Rows of one table per tenant, and those with a reference that the tenant's own and the shared rows don't answer."""
+    owner = "company_id" if table == "companies" else "fk_company_id"
+    lacks = " OR ".join(
+        f"(r.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} q WHERE q.{pk} = r.{c} AND (q.fk_company_id = t.company_id"
+        + (f" OR q.fk_company_id IS NULL) AND q.rule_kind = '{kind}'" if kind else ")") + "))"
+        for child, _, c, p, pk, kind in _FOREIGN_KEYS if child == table and p != "companies") or "false"
+    shared = " OR r.fk_company_id IS NULL" if table == "pay_rules" else ""
+    return (f"SELECT t.company_id, '{table}' AS table_name, count(*) FILTER (r.present) AS row_count, "
+            f"count(*) FILTER (r.present AND ({lacks})) AS outside_refs "
+            f"FROM (SELECT DISTINCT company_id FROM companies WHERE company_id IS NOT NULL) t "
+            f"LEFT JOIN (SELECT DISTINCT *, true AS present FROM {table}) r ON r.{owner} = t.company_id{shared} GROUP BY t.company_id")
+
+
+EXPORT_TENANTS_SQL = "\nUNION ALL\n".join(map(_export_sql, (
+    "companies", "departments", "job_titles", "pay_rules", "employees", "employee_contracts", "attendance_records",
+    "employee_allowances", "employee_deductions", "payroll_summary", "payroll_logs")))
+
 CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS key_name, row_id, group_size FROM ("
     f"SELECT {pk} AS row_id, CAST(count(*) OVER (PARTITION BY {keys}) AS BIGINT) AS group_size FROM {t}) "
@@ -922,6 +940,7 @@ def reference_sql() -> dict[str, str]:
         "check_primary_keys": CHECK_PRIMARY_KEYS_SQL,
         "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
         "check_unique_keys": CHECK_UNIQUE_KEYS_SQL,
+        "export_tenants": EXPORT_TENANTS_SQL,
         "check_delete_restrict": CHECK_DELETE_RESTRICT_SQL,
         "ingest_hr_requests": INGEST_HR_REQUESTS_SQL,
         "ingest_hr_requests_stream": INGEST_HR_REQUESTS_SQL,

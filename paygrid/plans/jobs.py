@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from paygrid.operators import changes as ch
 from paygrid.operators import dedupe as dd
 from paygrid.operators import derived as dv
+from paygrid.operators import exports as ex
 from paygrid.operators import feed as fd
 from paygrid.operators import inserts as ins
 from paygrid.operators import quality as qa
 from paygrid.operators import reports as rep
 from paygrid.operators.feed import distinct_requests
 from paygrid.operators import payroll as pay
+from paygrid.sources.schemas import STORED_TABLES, primary_key
 from paygrid.sources.tables import Tables, load_tables as _load_tables
 
 CLOSE_MONTH = 12
@@ -463,3 +465,17 @@ def apply_hr_requests(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The whole change feed applied to all tables; each request's outcome."""
     from paygrid.plans import apply
     return apply.apply_hr_requests(Tables(spark, tables_dir), out_dir)
+
+
+def export_tenants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each tenant's export holds, so that a customer can leave or be restored alone.
+
+    With ``out_dir`` the exports are written to ``exports``, each table with
+    one folder per tenant, and rows of no known tenant to ``quarantine``.
+    """
+    tables = Tables(spark, tables_dir)
+    for name in STORED_TABLES if out_dir else ():
+        rows = ex.tenant_rows(tables, name).repartitionByRange("tenant", primary_key(name))  # large tenants take several tasks
+        rows.write.partitionBy("tenant").parquet(f"{out_dir}/exports/{name}.parquet")
+        ex.unclaimed_rows(tables, name).select(*tables[name].columns).write.parquet(f"{out_dir}/quarantine/{name}.parquet")
+    return ex.export_manifest(tables)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paygrid.functions import to_second, ts_lit
 from paygrid.plans import jobs
+from paygrid.sources.schemas import STORED_TABLES
 
 
 def read(spark, folder, name):
@@ -114,3 +115,13 @@ def test_deleted_employees_leave_one_log_for_each_payroll_row(spark, sf0001, tmp
     assert ids == sorted(set(ids)) and ids[0] > read(spark, sf0001, "payroll_logs").agg(F.max("log_id")).first()[0]
     left = read(spark, tmp_path / "gone", "payroll_logs")
     assert left.where(F.col("fk_payroll_id").isin([r["payroll_id"] for r in logs])).count() == len(logs)
+
+
+def test_tenant_exports_hold_every_row_once_and_none_of_other_tenants(spark, odd_dir, tmp_path):
+    manifest = {(r["company_id"], r["table_name"]): r["row_count"] for r in jobs.export_tenants(spark, odd_dir, out_dir=str(tmp_path)).collect()}
+    for name in STORED_TABLES:
+        owner = "company_id" if name == "companies" else "fk_company_id"
+        exported, left = read(spark, tmp_path / "exports", name), read(spark, tmp_path / "quarantine", name)
+        assert exported.where((F.col(owner) != F.col("tenant")) | F.col("tenant").isNull()).count() == 0
+        assert {r["tenant"]: r["count"] for r in exported.groupBy("tenant").count().collect()} == {c: n for (c, t), n in manifest.items() if t == name and n}
+        assert exported.drop("tenant").distinct().count() + left.count() == read(spark, odd_dir, name).distinct().count()
