@@ -1,7 +1,7 @@
 """Typed scans of the payroll tables.
 
 Each table is read with its declared schema, never an inferred one. The file
-footer is compared with the declaration first, so a column of another type
+footers are compared with the declaration first, so a column of another type
 fails the job instead of being cast silently.
 """
 
@@ -21,20 +21,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-_VERIFIED: set[tuple[str, str]] = set()
-
-
 def check_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Fail when the stored columns or types differ from the declaration (checked once per path)."""
-    if (path, name) in _VERIFIED:
-        return
+    """Fail when the stored columns or types of any part file differ from the declaration.
+
+    Spark reads the footers of all part files in parallel and merges them, which
+    fails with CANNOT_MERGE_SCHEMAS on columns of different types. A part file that only lacks a column
+    isn't noticed while others have it; its rows get NULL there.
+    """
     declared = SCHEMAS[name]
-    found = spark.read.parquet(path).schema
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
     want = sorted((f.name, f.dataType.simpleString()) for f in declared.fields)
     got = sorted((f.name, f.dataType.simpleString()) for f in found.fields)
     if want != got:
         raise SchemaMismatch(f"{name}: declared {want}, stored {got}")
-    _VERIFIED.add((path, name))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, verify: bool = True) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paygrid.functions import to_second, ts_lit
 from paygrid.plans import jobs
 from paygrid.sources.schemas import STORED_TABLES
+from paygrid.sources.tables import SchemaMismatch, read_table
 
 
 def read(spark, folder, name):
@@ -125,3 +126,23 @@ def test_tenant_exports_hold_every_row_once_and_none_of_other_tenants(spark, odd
         assert exported.where((F.col(owner) != F.col("tenant")) | F.col("tenant").isNull()).count() == 0
         assert {r["tenant"]: r["count"] for r in exported.groupBy("tenant").count().collect()} == {c: n for (c, t), n in manifest.items() if t == name and n}
         assert exported.drop("tenant").distinct().count() + left.count() == read(spark, odd_dir, name).distinct().count()
+
+
+@pytest.mark.parametrize("part", [1, 2])
+def test_a_part_file_with_another_type_fails_the_job(spark, odd_dir, tmp_path, part):
+    path = str(tmp_path / "companies.parquet")
+    companies = read(spark, odd_dir, "companies").coalesce(1)
+    other = companies.withColumn("company_id", F.col("company_id").cast("int"))
+    for i in (1, 2):
+        (other if i == part else companies).write.mode("append").parquet(path)
+    with pytest.raises(Exception, match="CANNOT_MERGE_SCHEMAS"):
+        read_table(spark, str(tmp_path), "companies")
+
+
+def test_a_table_is_checked_again_after_it_was_rewritten(spark, odd_dir, tmp_path):
+    path, companies = str(tmp_path / "companies.parquet"), read(spark, odd_dir, "companies")
+    companies.write.parquet(path)
+    assert read_table(spark, str(tmp_path), "companies").count() == companies.count()
+    companies.withColumn("company_id", F.col("company_id").cast("string")).write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "companies")
