@@ -2,11 +2,9 @@
 
 Lines are normalised and hashed, and the distinct documents holding each line
 are counted per host. Lines above the limit are boilerplate; a document that
-has little left without them is rejected. A line that is frequent only because
-whole documents were copied is no boilerplate: documents that share a line but
-otherwise agree too are told apart by their smallest other line hash, and too
-few different ones leave the line alone. Copies are the business of
-deduplication.
+has little left without them is rejected. Documents with the same lines in the
+same order count once, so a line that is frequent only because a whole document
+was copied is no boilerplate. Copies are the business of deduplication.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from pyspark.sql import functions as F
 from paygrid.llm.text import covered, hash_words, split_words, stored, text_column, window_hashes
 
 MAX_DOCUMENTS = 100
-MIN_CONTEXT_SHARE = 0.5
 MIN_WORDS = 10
 MIN_WORDS_LEFT = 0.3
 MAX_REPEATED_PERCENT = 20
@@ -27,7 +24,7 @@ MAX_REPEATED_PERCENT = 20
 SYMBOLS = b"#*$%&|<>"
 NOT_CHARACTERS = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))  # white space, and the later bytes of a character
 
-STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, lines array<struct<line:bigint,words:int,context:bigint>>"
+STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, content long, lines array<struct<line:bigint,words:int>>"
 
 
 def line_hash(line: bytes) -> int:
@@ -36,43 +33,41 @@ def line_hash(line: bytes) -> int:
 
 
 def statistics(text: bytes | None) -> tuple:
-    """Counts over one text, and its distinct lines with their words and their smallest companion."""
+    """Counts over one text, a hash of all its lines, and its distinct lines with their words."""
     words = split_words(text)
     if not words:
-        return 0, 0, len(text or b"") - len((text or b"").translate(None, SYMBOLS)), 0, 0, []
+        return 0, 0, len(text or b"") - len((text or b"").translate(None, SYMBOLS)), 0, 0, 0, []
     windows = window_hashes(hash_words(words), 5)
     _, group, size = np.unique(windows, return_inverse=True, return_counts=True)
     repeated = np.flatnonzero(size[group] > 1)
-    seen, repeats, held = set(), 0, {}
+    seen, repeats, held, content = set(), 0, {}, []
     for line in text.split(b"\n"):
         if n := len(line.split()):
             repeats += line in seen
             seen.add(line)
             key = line_hash(line)
             held[key] = held.get(key, 0) + n
-    least = sorted(held)[:2]
-    lines = [{"line": k, "words": n, "context": next((x for x in least if x != k), 0)} for k, n in held.items()]
+            content.append(key)
     return (len(words), len(text.translate(None, NOT_CHARACTERS)), len(text) - len(text.translate(None, SYMBOLS)), repeats,
-            int(covered(repeated, 5, len(words)).sum()) if len(repeated) else 0, lines)
+            int(covered(repeated, 5, len(words)).sum()) if len(repeated) else 0,
+            xxhash.xxh3_64_intdigest(np.array(content, np.int64).tobytes()) - (1 << 63), [{"line": k, "words": n} for k, n in held.items()])
 
 
 def quality(documents: DataFrame, max_documents: int = MAX_DOCUMENTS, min_words_left: float = MIN_WORDS_LEFT) -> DataFrame:
     """One row per document: doc_id, its statistics, ``boilerplate`` (hashes of its lines above the limit) and ``kept``.
 
     A null text has no words and fails. Documents without a source share one
-    host. Repeated rows count as documents of their own, but as copies they
-    don't make their lines boilerplate.
+    host.
     """
     facts = stored(documents.select("doc_id", F.xxhash64("source").alias("host"), text_column(statistics, STATISTICS, "text").alias("s"))
                    .select(F.monotonically_increasing_id().alias("row"), "doc_id", "host", "s.*"), "quality")
-    lines = facts.select("row", "host", F.inline("lines"))
-    frequent = (lines.groupBy("host", "line").agg(F.count("*").alias("documents"), F.count_distinct("context").alias("contexts"))
-                .filter((F.col("documents") > max_documents) & (F.col("contexts") >= MIN_CONTEXT_SHARE * F.col("documents"))))
+    lines = facts.select("row", "host", "content", F.inline("lines"))
+    frequent = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents")).filter(F.col("documents") > max_documents)
     found = (lines.join(frequent, ["host", "line"], "left_semi").groupBy("row")
              .agg(F.sum("words").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate")))
     left = F.col("n_words") - F.coalesce("boilerplate_words", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (facts.drop("host", "lines").join(found, "row", "left").drop("row")
+    return (facts.drop("host", "content", "lines").join(found, "row", "left").drop("row")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= MIN_WORDS) & (left >= min_words_left * F.col("n_words"))))
 

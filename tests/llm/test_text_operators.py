@@ -88,6 +88,15 @@ def test_lines_that_a_host_repeats_are_removed_but_copies_are_not(spark):
     assert cleaned.columns == many.columns and not any(notice in r["text"] or r["n_chars"] != len(r["text"]) for r in cleaned.collect())
 
 
+def test_pages_that_share_many_lines_lose_them_all(spark):
+    chance = random.Random(6)
+    shared = [words(chance, 6) for _ in range(20)]
+    own = [[words(chance, 40) for _ in range(3)] for _ in range(30)]
+    rows = by_id(quality(documents(spark, ["\n".join([*shared, *lines]) for lines in own] + ["\n".join([*shared, "little else"])]), max_documents=10))
+    assert all(len(rows[i]["boilerplate"]) == 20 for i in range(31))
+    assert all(rows[i]["kept"] for i in range(30)) and not rows[30]["kept"]
+
+
 def test_fingerprints_and_their_components(spark):
     texts = odd_texts()
     texts += [texts[20] + " extra", None]
