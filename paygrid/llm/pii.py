@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ Span = tuple[str, int, int]
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-LOCAL = re.compile(r"[A-Za-z0-9._%+-]*+$")
+LOCAL = string.ascii_letters + string.digits + "._%+-"
 NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -53,7 +54,7 @@ def find_by_rule(text: str, checksum: bool = True) -> list[Span]:
     """Leftmost matches that don't overlap within a kind; those that fail their check are dropped, without another try."""
     found, at = [], 0
     while (sign := text.find("@", at)) >= 0:  # from sign to sign, so that long runs of letters are read once
-        start = at + LOCAL.search(text[at:sign][-(1 << 16) :]).start() + max(0, sign - at - (1 << 16))
+        start = at + len(text[at:sign].rstrip(LOCAL))
         domain = DOMAIN.match(text, sign + 1) if start < sign else None
         if domain:
             found.append(("email", start, domain.end()))

@@ -54,6 +54,8 @@ def test_rules_find_what_the_patterns_say():
                 expected += [(kind, *m.span())] * right[kind]
         assert sorted(find_by_rule(text)) == sorted(expected)
     assert find_by_rule("a" * 300_000 + "@") == []
+    assert find_by_rule("follow us\n@example.com") == []
+    assert find_by_rule("to " + "a" * 70_000 + "@example.com") == [("email", 3, 70_015)]
 
 
 def test_tagger_gradients():
