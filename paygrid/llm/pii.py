@@ -29,6 +29,8 @@ NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TRIGGER = re.compile(r"[0-9@]")
+WORD = re.compile(r"[^\s()<>\[\]{}]*+")
+NEXT_WORD = re.compile(r"[\s()<>\[\]{}]*+[^\s()<>\[\]{}]*+")
 
 WINDOW, OVERLAP, MARGIN = 64, 32, 16
 TRAINING_DOCUMENTS = 1000
@@ -144,17 +146,29 @@ def find_by_model(text: str, model: Tagger) -> list[Span]:
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
-    """Parts of a text around its digits and at signs; near ones are joined."""
+    """Parts of a text around its words with digits or at signs; near ones are joined.
+
+    A part holds at least one more word on either side, past any space or
+    bracket, and ends with a whole word.
+    """
     parts: list[tuple[int, int]] = []
-    for m in TRIGGER.finditer(text):
-        low, high = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
-        if parts and low <= parts[-1][1]:
-            parts[-1] = (parts[-1][0], high)
-        else:
-            parts.append((low, high))
+    backwards, at = text[::-1], 0
+    while m := TRIGGER.search(text, at):
+        at, high = _reach(text, m.end())
+        low = len(text) - _reach(backwards, len(text) - m.start())[1]
+        while parts and low <= parts[-1][1]:
+            before = parts.pop()
+            low, high = min(low, before[0]), max(high, before[1])
+        parts.append((low, high))
     return parts
 
 
+def _reach(text: str, at: int) -> tuple[int, int]:
+    """Where the word at ``at`` ends, and where the words near its end do."""
+    end = WORD.match(text, at).end()
+    return end, max(NEXT_WORD.match(text, end).end(), WORD.match(text, min(end + MARGIN, len(text))).end())
+
+
 def find(text: str, model: Tagger | None) -> tuple[list[Span], list[Span]]:
     """What the rules find, and with it what only the tagger finds; both by kind and place."""
     order = lambda s: (KINDS.index(s[0]), s[1])

@@ -17,7 +17,7 @@ from paygrid.llm.chat_format import canonical_turns, format_turns, formatted_tex
 from paygrid.llm.components import components
 from paygrid.llm.language_id import identify_language, learn_languages
 from paygrid.llm.line_dedup import _small, duplicate_lines, lines_of, near
-from paygrid.llm.pii import find, find_by_rule, learn, luhn, personal_data, train, training_windows
+from paygrid.llm.pii import _stretches, find, find_by_rule, learn, luhn, personal_data, train, training_windows
 from paygrid.llm.pii_model import Tagger, encode
 from paygrid.llm.source_mixing import mix, rake, sample_mixture
 from tests.llm.tables import COLUMNS, documents, odd_texts, words
@@ -89,6 +89,16 @@ def test_tagger_finds_what_rules_miss_in_new_texts(spark):
     assert learn(documents(spark, [None, "nothing here"])) is None
 
 
+def test_tagger_reads_whole_words_around_signs():
+    # Addresses are made up for the test.
+    for address in ("christopher.montgomery (@) mathematics-department.example.org", "christopher.montgomery[ @ ]mathematics-department.example.org", "a @ b.example.com"):
+        text = f"{'word ' * 20}{address}{' word' * 20}"
+        (low, high), = _stretches(text)
+        assert address in text[low:high] and high - low < len(address) + 60
+    assert _stretches("no sign") == [] and _stretches("1") == [(0, 1)]
+    assert _stretches("a" * 10**6 + " 1" * 1000 + "b" * 10**6) == [(0, 2_002_000)]
+
+
 def test_raking_meets_every_margin_and_sampling_follows(spark):
     tokens = np.array([100.0, 10, 5, 400])
     margins, targets = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.array([0.3, 0.7]), np.array([0.5, 0.5])]
