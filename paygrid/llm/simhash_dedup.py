@@ -56,21 +56,37 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """One row per document: doc_id, fingerprint and component_id, the smallest doc_id it is linked to, directly or not.
 
     Null and empty texts have fingerprint 0 and are linked like any other.
-    Documents without an id take part in no link of their own, but get the
-    component of their fingerprint.
+    Documents without an id are linked too; a component of only such documents
+    has no component_id.
     """
-    marked = stored(documents.select("doc_id", text_column(lambda t: (fingerprint(t, shingle_words),), "fingerprint long", "text").alias("f"))
-                    .select(F.col("doc_id").cast("long"), "f.fingerprint"), "fingerprints")
-    members = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "members")
-    found = components(near_fingerprints(members.filter("id is not null"), max_bits))
-    classes = members.join(found, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    marked, classes = _classes(documents, shingle_words, max_bits)
+    return marked.join(classes.drop("first").join(_first_rows(classes), "component"), "fingerprint").select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
+def _classes(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> tuple[DataFrame, DataFrame]:
+    """The documents' fingerprints; and for each fingerprint its component and its first row, by doc_id and then by a hash of the text."""
+    marked = stored(documents.select("doc_id", F.xxhash64("text").alias("content"), text_column(lambda t: (fingerprint(t, shingle_words),), "fingerprint long", "text").alias("f"))
+                    .select(F.col("doc_id").cast("long"), "content", "f.fingerprint"), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+    members = stored(marked.groupBy("fingerprint").agg(F.min(row).alias("first")), "members")
+    found = components(near_fingerprints(members.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits))
+    return marked, (members.join(found, F.col("fingerprint") == F.col("id"), "left")
+                    .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+
+
+def _first_rows(classes: DataFrame) -> DataFrame:
+    return classes.groupBy("component").agg(F.min("first").alias("first"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The document with the smallest id of each component; rows that repeat its id are dropped too."""
-    first = near_duplicates(documents).filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each component: the one with the smallest id, or any if none has an id.
+
+    Rows that share an id, or have none, are told apart by their texts.
+    """
+    first = _first_rows(_classes(documents)[1]).select("first.doc_id", "first.content")
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    return (rows.join(first, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("content")), "left_semi")
+            .dropDuplicates(["id", "hash"]).select("document.*"))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,6 +116,14 @@ def test_fingerprints_and_their_components(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(smallest)
 
 
+def test_unique_texts_stay_whatever_their_ids(spark):
+    chance = random.Random(7)
+    a, b, c, d, e = (words(chance, 60, 10**6) for _ in range(5))
+    rows = [(1, a), (2, b), (2, a), (2, c), (None, d), (None, e), (None, d), (None, a), (3, e), (2, c)]
+    docs = spark.createDataFrame([(i, t, None, None, None, None, None) for i, t in rows], COLUMNS)
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in drop_near_duplicates(docs).collect())) == sorted([(1, a), (2, b), (2, c), (0, d), (3, e)])
+
+
 def test_words_in_windows_of_earlier_documents_are_removed(spark):
     texts = odd_texts(2)
     docs = documents(spark, texts).union(spark.createDataFrame([(None, texts[4], None, None, None, None, None)], COLUMNS))
