@@ -62,29 +62,34 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     All documents are judged as they came in. Texts shorter than the window,
     null ones among them, keep all their words. Documents without an id come
-    after all others. Rows that share an id count as one document, so exact
-    repeats of a row remove nothing from each other.
+    after all others. Rows with the same id, or none, are ordered by a hash of
+    their texts; exact repeats of a row remove nothing from each other.
     """
-    texts = documents.select(known_id(), "text")
-    parsed = flat_rows(texts, lambda t: blocks(t, window), "anchor long, content long, at int, n int")
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), known_id(), "text")
+    place, first = F.struct("id", "row"), F.col("first")
+    parsed = flat_rows(texts, lambda i, t: _with_id(i, blocks(t, window)), "id long, anchor long, content long, at int, n int")
     same_anchor = Window.partitionBy("anchor").orderBy("content").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     factors = (parsed.withColumn("contested", F.first("content").over(same_anchor) != F.last("content").over(same_anchor))
-               .withColumn("first", F.min("id").over(Window.partitionBy("anchor", "content")))
-               .filter(F.col("contested") | (F.col("first") < F.col("id"))))
-    listed = stored(factors.groupBy("id").agg(_parts(F.col("first") < F.col("id")).alias("copied"), _parts(F.col("first") == F.col("id")).alias("open")), "factors")
+               .withColumn("first", F.min(place).over(Window.partitionBy("anchor", "content")))
+               .filter(F.col("contested") | (first < place)))
+    listed = stored(factors.groupBy("row", "id").agg(_parts(first < place).alias("copied"), _parts(first == place).alias("open")), "factors")
 
-    ends = stored(flat_rows(texts.join(listed.filter(F.size("open") > 0), "id").select("id", "text", "open"),
-                            lambda t, parts: single_windows(t, parts, window), "hash long, at int"), "factor-ends")
-    firsts = stored(ends.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("hash", "first"), "first-windows")
-    found = (ends.join(firsts, "hash").filter("first < id")
-             .groupBy("id").agg(F.collect_list(F.struct("at", F.lit(1).alias("n"))).alias("single")))
+    ends = stored(flat_rows(texts.join(listed.filter(F.size("open") > 0), ["row", "id"]).select("row", "id", "text", "open"),
+                            lambda i, t, parts: _with_id(i, single_windows(t, parts, window)), "id long, hash long, at int"), "factor-ends")
+    firsts = stored(ends.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last").select("hash", "first"), "first-windows")
+    found = (ends.join(firsts, "hash").filter(first < place)
+             .groupBy("row", "id").agg(F.collect_list(F.struct("at", F.lit(1).alias("n"))).alias("single")))
 
     parts = F.concat(F.coalesce("copied", F.array()), F.coalesce("single", F.array()))
-    return (texts.join(listed.select("id", "copied"), "id", "left").join(found, "id", "left")
+    return (texts.join(listed.select("row", "id", "copied"), ["row", "id"], "left").join(found, ["row", "id"], "left")
             .select(given_id(),
                     text_column(lambda t, p: without_parts(t, p, window), "n_words long, n_removed long, text string", "text", parts).alias("left")))
 
 
+def _with_id(number: int, made: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    return np.full(len(made[0]), number), *made
+
+
 def _parts(condition: Column) -> Column:
     return F.collect_list(F.when(condition, F.struct("at", "n")))
 

@@ -124,6 +124,17 @@ def test_unique_texts_stay_whatever_their_ids(spark):
     assert sorted(((r["doc_id"] or 0, r["text"]) for r in drop_near_duplicates(docs).collect())) == sorted([(1, a), (2, b), (2, c), (0, d), (3, e)])
 
 
+def test_repeats_are_found_between_rows_that_share_an_id_or_have_none(spark):
+    chance = random.Random(8)
+    passage, *own = (words(chance, 20, 10**6) for _ in range(8))
+    texts = [(None, f"{own[0]} {passage}"), (None, f"{passage} {own[1]} {own[2]}"), (5, f"{own[3]} {own[4]}"), (5, f"{own[5]} {own[3]}"), (5, f"{own[3]} {own[4]}")]
+    docs = spark.createDataFrame([(i, t, None, None, None, None, None) for i, t in texts], COLUMNS)
+    left = [(r["doc_id"], r["left"]["text"]) for r in remove_repeats(docs).collect()]
+    unnamed, named = [" ".join(t for i, t in left if i == k) for k in (None, 5)]
+    assert [unnamed.count(x) for x in (passage, *own[:3])] == [1, 1, 1, 1]
+    assert [named.count(x) for x in own[4:6]] == [2, 1] and named.count(own[3]) in (1, 2)
+
+
 def test_words_in_windows_of_earlier_documents_are_removed(spark):
     texts = odd_texts(2)
     docs = documents(spark, texts).union(spark.createDataFrame([(None, texts[4], None, None, None, None, None)], COLUMNS))
