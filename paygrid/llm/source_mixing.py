@@ -7,63 +7,97 @@ and each document is sampled with the probability that its cell then has.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrid.llm.text import hash_words, split_words, text_column
+from paygrid.llm.text import hash_words, split_words, stored, text_column
 
 TOPICS = 8
-TOPIC_SAMPLE = 2000
 FEATURES = 256
 MARGINS = ("source", "lang", "topic")
 LARGEST = 1000
 POWER = 0.5
 KEEP = 0.5
+UNIT = 1 << 24  # profiles are summed as whole multiples of 1 / UNIT, so that sums don't depend on the order of rows
 
 
-def word_profile(text: bytes | None) -> tuple[int, list[float]]:
-    """Number of words, and how a text's words spread over hashed features, scaled to length 1."""
+def word_counts(text: bytes | None) -> tuple[int, bytes]:
+    """Number of words, and how many of them fall on each hashed feature."""
     words = split_words(text)
-    if not words:
-        return 0, [0.0] * FEATURES
-    counts = np.sqrt(np.bincount((hash_words(words) % np.uint64(FEATURES)).astype(np.int64), minlength=FEATURES))
-    return len(words), (counts / np.linalg.norm(counts)).tolist()
+    return len(words), np.bincount((hash_words(words) % np.uint64(FEATURES)).astype(np.int64), minlength=FEATURES).astype("<u4").tobytes()
 
 
-class TopicModel:
-    """Clusters of word profiles. A language's mean profile is taken off first, else topics would only repeat languages."""
+def _profiles(counts: list[bytes]) -> np.ndarray:
+    """How the words of texts spread over the features, scaled to length 1."""
+    return _scaled(np.sqrt(np.frombuffer(b"".join(counts), "<u4").reshape(-1, FEATURES)))
 
-    def __init__(self, languages: list[str], profiles: np.ndarray, topics: int = TOPICS, passes: int = 20):
-        names = np.array(languages)
-        self.means = {x: profiles[names == x].mean(axis=0) for x in set(languages)}
-        rest = _scaled(profiles - np.stack([self.means[x] for x in languages])) if languages else profiles
-        self.centres = rest[np.linspace(0, len(rest) - 1, topics).astype(int)] if len(rest) else np.zeros((1, FEATURES))
-        for _ in range(passes if len(rest) else 0):
-            nearest = self._nearest(rest)
-            self.centres = np.stack([rest[nearest == k].mean(axis=0) if (nearest == k).any() else c for k, c in enumerate(self.centres)])
 
-    def _nearest(self, rest: np.ndarray) -> np.ndarray:
-        return np.argmin((self.centres**2).sum(axis=1) - 2 * rest @ self.centres.T, axis=1)
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+
+class TopicModel:
+    """Clusters of word profiles. A language's mean profile is taken off first, else topics would only repeat languages."""
 
-    def topic(self, language: str, profile: list[float]) -> int:
-        return int(self._nearest(_scaled(np.array([profile]) - self.means.get(language, 0)))[0])
+    def __init__(self, means: dict[str, np.ndarray], centres: np.ndarray):
+        self.means, self.centres = means, centres
 
+    def rest(self, languages: list[str], counts: list[bytes]) -> np.ndarray:
+        return _scaled(_profiles(counts) - np.stack([self.means.get(x, np.zeros(FEATURES)) for x in languages]))
 
-def _scaled(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    def nearest(self, rest: np.ndarray) -> np.ndarray:
+        return np.argmin((self.centres**2).sum(axis=1) - 2 * rest @ self.centres.T, axis=1)
 
+    def topic(self, language: bytes | None, counts: bytes) -> str:
+        return str(self.nearest(self.rest([(language or b"").decode()], [counts]))[0])
+
+
+def _means(texts: DataFrame, split: Callable[[list[str], list[bytes]], tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
+    """Mean by name of the names and rows that ``split`` makes of the languages and counts of all texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows:
+                names, rows = split(*(c.to_pylist() for c in batch.columns))
+                whole = np.rint(np.column_stack((np.ones(len(rows)), rows)) * UNIT).astype(np.int64)
+                for name in np.unique(names).tolist():
+                    sums[name] = sums.get(name, 0) + whole[names == name].sum(axis=0)
+        for name, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(total)), pa.array(np.arange(len(total))), pa.array(total)], names=["name", "at", "total"])
+
+    found: dict[str, np.ndarray] = {}
+    for r in texts.select("lang", "counts").mapInArrow(run, "name string, at long, total long").groupBy("name", "at").agg(F.sum("total").alias("total")).collect():
+        found.setdefault(r["name"], np.zeros(FEATURES + 1))[r["at"]] = r["total"]
+    return {k: v[1:] / v[0] for k, v in found.items()}
+
+
+def learn_topics(documents: DataFrame, topics: int = TOPICS, passes: int = 20) -> TopicModel:
+    """Topics of all documents with words; the first centres are documents chosen by a hash."""
+    texts = stored(documents.select(F.coalesce("lang", F.lit("")).alias("lang"), text_column(word_counts, "n long, counts binary", "text").alias("w"))
+                   .filter("w.n > 0").select("lang", "w.counts"), "word-counts")
+    model = TopicModel(_means(texts, lambda languages, counts: (np.array(languages), _profiles(counts))), np.zeros((1, FEATURES)))
+    key = F.xxhash64("lang", "counts")
+    chosen = [r["key"] for r in texts.groupBy(F.pmod(key, F.lit(topics)).alias("part")).agg(F.min(key).alias("key")).collect()]
+    first = sorted(map(tuple, texts.filter(key.isin(chosen)).select("lang", "counts").distinct().collect())) if chosen else []
+    if not first:
+        return model
+    model.centres = model.rest([x for x, _ in first], [bytes(c) for _, c in first])
+
+    def nearest(languages: list[str], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        rest = model.rest(languages, counts)
+        return model.nearest(rest).astype(str), rest
 
-def learn_topics(documents: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> TopicModel:
-    """Topics from about ``sample`` documents, chosen by a hash of their ids."""
-    share = min(1.0, sample / max(1, documents.count()))
-    chosen = documents.filter(F.pmod(F.xxhash64("doc_id", F.lit("topics")), F.lit(1 << 30)) < math.ceil(share * (1 << 30)))
-    rows = (chosen.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text_column(word_profile, "n long, profile array<double>", "text").alias("p"))
-            .filter("p.n > 0").select("lang", "p.profile", "doc_id").collect())
-    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"], r["lang"], r["profile"]))
-    return TopicModel([r["lang"] for r in rows], np.array([r["profile"] for r in rows]).reshape(-1, FEATURES), topics)
+    for _ in range(passes):
+        found = _means(texts, nearest)
+        centres = np.stack([found.get(str(k), c) for k, c in enumerate(model.centres)])
+        if np.array_equal(centres, model.centres):
+            break
+        model.centres = centres
+    return model
 
 
 def rake(tokens: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray], passes: int = 200, close: float = 1e-9) -> np.ndarray:
@@ -117,8 +151,8 @@ def mix(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None
     model = topics or learn_topics(documents)
 
     def place(text: bytes | None, lang: bytes | None) -> tuple[int, str]:
-        n, profile = word_profile(text)
-        return n, str(model.topic((lang or b"").decode(), profile)) if n else ""
+        n, counts = word_counts(text)
+        return n, model.topic(lang, counts) if n else ""
 
     placed = documents.select(F.struct("*").alias("document"), text_column(place, "n_tokens long, topic string", "text", "lang").alias("m")).select(
         "document", F.coalesce("document.source", F.lit("")).alias("source"), F.coalesce("document.lang", F.lit("")).alias("lang"), "m.topic", "m.n_tokens")

@@ -19,7 +19,7 @@ from paygrid.llm.language_id import identify_language, learn_languages
 from paygrid.llm.line_dedup import _small, duplicate_lines, lines_of, near
 from paygrid.llm.pii import _stretches, find, find_by_rule, learn, luhn, personal_data, train, training_windows
 from paygrid.llm.pii_model import Tagger, encode
-from paygrid.llm.source_mixing import mix, rake, sample_mixture
+from paygrid.llm.source_mixing import learn_topics, mix, rake, sample_mixture
 from tests.llm.tables import COLUMNS, documents, odd_texts, words
 
 SYLLABLES = {"en": "th er on an re he in ed nd ha", "fr": "eau oi qu tre ée ment aux ou le pa", "de": "sch ein ung ver ü cht en ie pf ß"}
@@ -115,6 +115,12 @@ def test_raking_meets_every_margin_and_sampling_follows(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_topics_know_every_language_however_rare(spark):
+    chance = random.Random(9)
+    rows = [(i, words(chance, 10), f"rare{i}" if i < 10 else "en", "s", 0, 0, "") for i in range(4000)]
+    assert set(learn_topics(spark.createDataFrame(rows, COLUMNS), passes=2).means) == {"en", *(f"rare{i}" for i in range(10))}
+
+
 def test_encoding_by_word_equals_encoding_whole_texts():
     encoder, chance = token_store.WordEncoder(Tokenizer.from_file(token_store.default_tokenizer())), random.Random(4)
     odd = [*map(chr, range(9, 14)), *map(chr, range(0x20, 0x250)), *"\u0300\u0308\u0327\u1100\u1161\u200b\u2028\u3000\u4e2d\u1e9e\U0001f600"]
