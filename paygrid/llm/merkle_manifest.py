@@ -25,13 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paygrid.llm.text import stored
+from paygrid.llm.text import stored, text_column
 
 FANOUT = 8
 BLOCK_LEVELS = 4
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 NODE = "tree string, at long, digest string, size long"
 PROOF = "steps array<struct<before:string,after:string>>, roots array<string>"
 
@@ -158,7 +156,7 @@ def with_proofs(rows: DataFrame, leaf: str, group: str, order: str) -> DataFrame
     """
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))  # sorts a null before every text
     nodes = rows.select(F.struct("*").alias("row"), name.alias("tree"), F.col(leaf).alias("digest"), F.col(order).alias("key"))
-    trees = layers_of(placed(nodes, "key", "digest"))
+    trees = layers_of(placed(stored(nodes, "leaves"), "key", "digest"))  # stored, as sorting by range reads its input twice
     subroots = trees[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
     top = layers_of(placed(subroots, "name"))
     nothing = F.array().cast("array<struct<before:string,after:string>>")
@@ -181,7 +179,9 @@ def tamper_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's digests and proof, and whether the proof still holds after every third text lost its capitals."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     values = lambda text: [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text]
-    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, row_digest(values(F.translate("text", UPPER, LOWER))))
+    picked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    small = text_column(lambda text: (text and text.lower(),), "text string", F.when(picked, F.col("text")))["text"]  # bytes.lower changes A-Z only
+    changed = F.when(picked, row_digest(values(small)))
     leaves = documents.select("doc_id", "lang", row_digest(values(F.col("text"))).alias("leaf"), changed.alias("changed"))
     proven = with_proofs(leaves, "leaf", "lang", "doc_id").withColumn("folded_root", folded(F.coalesce("row.changed", "row.leaf"), F.col("steps")))
     return proven.select("row.doc_id", "row.leaf", "subroot", "root", proof_digest(F.col("steps")).alias("proof_sha256"), "folded_root",
