@@ -43,7 +43,8 @@ def terms_of(text: bytes | None) -> list[bytes]:
 
 def row_of(schema: pa.Schema, *columns) -> pa.RecordBatch:
     """A batch of one row of arrays."""
-    return pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+    values = (c if isinstance(c, pa.Array) else pa.array(c, f.type.value_type) for c, f in zip(columns, schema, strict=True))
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(v)], v.cast(f.type.value_type)).cast(f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
 
 
 def counted_blocks(documents: DataFrame) -> DataFrame:
