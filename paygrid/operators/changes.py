@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrid.functions import ts_lit
-from paygrid.operators.feed import Applied, first_of, requests_of
+from paygrid.operators.feed import Applied, asked_rows, first_of, requests_of
 from paygrid.operators.grouping import group_min
 from paygrid.operators.ids import assign_ids, next_id
 from paygrid.operators.joins import has_key, lookup_join
@@ -48,9 +48,10 @@ def _overwrite(table: DataFrame, key: str, updates: DataFrame, mapping: dict[str
 def reassign_employees(tables) -> Applied:
     r = requests_of(tables["hr_requests"], "REASSIGN_EMPLOYEE")
     emp = tables["employees"]
-    r = has_key(r, emp, [("employee_id", "employee_id"), ("company_id", "fk_company_id")], "_match")
-    r = has_key(r, tables["departments"], [("department_id", "department_id")], "_dept")
-    r = has_key(r, tables["job_titles"], [("job_title_id", "job_title_id")], "_title")
+    asked = lambda table, column: asked_rows(tables, table, column, column, "REASSIGN_EMPLOYEE")
+    r = has_key(r, asked("employees", "employee_id"), [("employee_id", "employee_id"), ("company_id", "fk_company_id")], "_match")
+    r = has_key(r, asked("departments", "department_id"), [("department_id", "department_id")], "_dept")
+    r = has_key(r, asked("job_titles", "job_title_id"), [("job_title_id", "job_title_id")], "_title")
     r = r.withColumn("outcome", first_of([
         ("-20001", ~F.col("_match")),
         ("NULL_VALUE", F.col("department_id").isNull() | F.col("job_title_id").isNull()),
@@ -66,7 +67,7 @@ def reassign_employees(tables) -> Applied:
 def revise_contracts(tables) -> Applied:
     r = requests_of(tables["hr_requests"], "REVISE_CONTRACT")
     c = tables["employee_contracts"]
-    active = c.where(F.col("is_active") == F.lit(1))
+    active = asked_rows(tables, "employee_contracts", "fk_employee_id", "employee_id", "REVISE_CONTRACT").where(F.col("is_active") == F.lit(1))
     n = active.groupBy(F.col("fk_employee_id").alias("_ce"), F.col("fk_company_id").alias("_cc")).agg(
         F.count(F.lit(1)).alias("_n"))
     r = r.join(n, (r["employee_id"] == n["_ce"]) & (r["company_id"] == n["_cc"]), "left")
@@ -94,7 +95,7 @@ def revise_contracts(tables) -> Applied:
 def correct_attendance(tables) -> Applied:
     r = requests_of(tables["hr_requests"], "CORRECT_ATTENDANCE")
     a = tables["attendance_records"]
-    r = has_key(r, a, [("attendance_id", "attendance_id"), ("employee_id", "fk_employee_id"),
+    r = has_key(r, asked_rows(tables, "attendance_records", "attendance_id", "attendance_id", "CORRECT_ATTENDANCE"), [("attendance_id", "attendance_id"), ("employee_id", "fk_employee_id"),
                        ("company_id", "fk_company_id")], "_match")
     r = r.withColumn("outcome", first_of([("-20003", ~F.col("_match"))]))
     out = _split(r, ["request_seq", "attendance_id", "worked_days", "overtime_hours"])
@@ -108,8 +109,8 @@ def upsert_attendance(tables) -> Applied:
     """Update the employee's row for the month, or insert one; the tenant is not part of the match."""
     r = requests_of(tables["hr_requests"], "UPSERT_ATTENDANCE")
     a = tables["attendance_records"]
-    r = has_key(r, tables["employees"], [("employee_id", "employee_id")], "_emp")
-    stored = a.groupBy(F.col("fk_employee_id").alias("_ae"), F.col("record_month").alias("_am"),
+    r = has_key(r, asked_rows(tables, "employees", "employee_id", "employee_id", "UPSERT_ATTENDANCE"), [("employee_id", "employee_id")], "_emp")
+    stored = asked_rows(tables, "attendance_records", "fk_employee_id", "employee_id", "UPSERT_ATTENDANCE").groupBy(F.col("fk_employee_id").alias("_ae"), F.col("record_month").alias("_am"),
                        F.col("record_year").alias("_ay")).agg(F.count(F.lit(1)).alias("_matched"))
     r = r.join(stored, (r["employee_id"] == stored["_ae"]) & (r["period_month"] == stored["_am"])
                & (r["period_year"] == stored["_ay"]), "left")
@@ -196,7 +197,7 @@ def amend_payrolls(tables) -> Applied:
     """Replace each non-NULL figure of the named payroll row; others stay as stored."""
     r = requests_of(tables["hr_requests"], "AMEND_PAYROLL")
     p = tables["payroll_summary"]
-    stored = p.select(F.col("payroll_id").alias("_pid"), F.col("fk_company_id").alias("stored_company_id"),
+    stored = asked_rows(tables, "payroll_summary", "payroll_id", "payroll_id", "AMEND_PAYROLL").select(F.col("payroll_id").alias("_pid"), F.col("fk_company_id").alias("stored_company_id"),
                       *[F.col(c).alias(f"_s_{c}") for c in FIGURES]).dropDuplicates(["_pid"])
     r = r.join(stored, r["payroll_id"] == stored["_pid"], "left")
     r = r.withColumn("outcome", first_of([("NOT_FOUND", F.col("_pid").isNull())]))
@@ -229,7 +230,7 @@ def _count_by(df: DataFrame, cols: dict[str, str], name: str) -> DataFrame:
 def delete_allowances(tables) -> Applied:
     r = requests_of(tables["hr_requests"], "DELETE_ALLOWANCE")
     a = tables["employee_allowances"]
-    n = _count_by(a, {"emp_allowance_id": "_ai", "fk_company_id": "_ac"}, "_n")
+    n = _count_by(asked_rows(tables, "employee_allowances", "emp_allowance_id", "allowance_id", "DELETE_ALLOWANCE"), {"emp_allowance_id": "_ai", "fk_company_id": "_ac"}, "_n")
     r = r.join(n, (r["allowance_id"] == n["_ai"]) & (r["company_id"] == n["_ac"]), "left")
     r = r.withColumn("_match", F.col("_n").isNotNull())
     r = _first_match(r, "allowance_id", "_take")
@@ -246,9 +247,10 @@ def delete_allowances(tables) -> Applied:
 def delete_payrolls(tables) -> Applied:
     r = requests_of(tables["hr_requests"], "DELETE_PAYROLL")
     p, logs = tables["payroll_summary"], tables["payroll_logs"]
-    r = has_key(r, p, [("payroll_id", "payroll_id"), ("company_id", "fk_company_id")], "_match")
+    r = has_key(r, asked_rows(tables, "payroll_summary", "payroll_id", "payroll_id", "DELETE_PAYROLL"),
+                [("payroll_id", "payroll_id"), ("company_id", "fk_company_id")], "_match")
     r = _first_match(r, "payroll_id", "_take")
-    nl = _count_by(logs, {"fk_payroll_id": "_lp", "fk_company_id": "_lc"}, "_nl")
+    nl = _count_by(asked_rows(tables, "payroll_logs", "fk_payroll_id", "payroll_id", "DELETE_PAYROLL"), {"fk_payroll_id": "_lp", "fk_company_id": "_lc"}, "_nl")
     r = r.join(nl, (r["payroll_id"] == nl["_lp"]) & (r["company_id"] == nl["_lc"]), "left")
     r = r.withColumn("outcome", first_of([("-20006", ~F.col("_take"))]))
     r = r.withColumn("removed_logs", F.when(F.col("_take"), F.coalesce("_nl", F.lit(0))).otherwise(F.lit(0)).cast("long"))
@@ -273,19 +275,13 @@ def delete_employees(tables) -> Applied:
     """Delete employees with their contracts, attendance, ledger, payroll and that payroll's logs."""
     r = requests_of(tables["hr_requests"], "DELETE_EMPLOYEE")
     emp = tables["employees"]
-    r = has_key(r, emp, [("employee_id", "employee_id"), ("company_id", "fk_company_id")], "_match")
-    # Only rows of requested employees matter: each table is cut down to them before any aggregate,
-    # so the shuffles carry matched rows, not one partial count per stored employee.
-    asked = requests_of(tables["hr_requests"], "DELETE_EMPLOYEE").select(
-        F.col("employee_id").alias("_ae")).where(F.col("_ae").isNotNull()).distinct()
-
-    def of_asked(df: DataFrame, col: str) -> DataFrame:
-        return lookup_join(df, asked, [(col, "_ae")], "left_semi")
-
-    tenants = of_asked(emp, "employee_id").select(F.col("employee_id").alias("_te"), F.col("fk_company_id").alias("_tc"))
+    # Only rows of requested employees matter: each table is cut down to them before any shuffle.
+    of_asked = lambda table, column: asked_rows(tables, table, column, "employee_id", "DELETE_EMPLOYEE")
+    r = has_key(r, of_asked("employees", "employee_id"), [("employee_id", "employee_id"), ("company_id", "fk_company_id")], "_match")
+    tenants = of_asked("employees", "employee_id").select(F.col("employee_id").alias("_te"), F.col("fk_company_id").alias("_tc"))
     foreign = []
     for child in CHILDREN:
-        c = of_asked(tables[child], "fk_employee_id").select(
+        c = of_asked(child, "fk_employee_id").select(
             F.col("fk_employee_id").alias("_ce"), F.col("fk_company_id").alias("_cc")).distinct()
         foreign.append(c)
     kids = reduce(lambda x, y: x.unionByName(y), foreign).distinct()
@@ -303,11 +299,11 @@ def delete_employees(tables) -> Applied:
         F.col("employee_id").alias("_ve"), F.col("company_id").alias("_vc"))
     counts = r
     for child in CHILDREN:
-        n = _count_by(of_asked(tables[child], "fk_employee_id"),
+        n = _count_by(of_asked(child, "fk_employee_id"),
                       {"fk_employee_id": f"_{child}_e", "fk_company_id": f"_{child}_c"}, f"_{child}_n")
         counts = counts.join(n, (counts["employee_id"] == n[f"_{child}_e"]) & (counts["company_id"] == n[f"_{child}_c"]),
                              "left")
-    removed_pay = tables["payroll_summary"].join(
+    removed_pay = of_asked("payroll_summary", "fk_employee_id").join(
         victims, (F.col("fk_employee_id") == F.col("_ve")) & (F.col("fk_company_id") == F.col("_vc")), "inner"
     ).select("payroll_id", "fk_company_id", F.col("_ve").alias("_pe")).dropDuplicates(["payroll_id"])
     logs = tables["payroll_logs"]

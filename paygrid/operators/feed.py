@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paygrid.operators.grouping import group_min
-from paygrid.operators.joins import has_key
+from paygrid.operators.joins import cut_to_keys, has_key
 from paygrid.sources.schemas import OP_EXTRA_REQUIRED, OP_TARGET_ID, OPS
 
 
@@ -41,6 +41,12 @@ def requests_of(hr_requests: DataFrame, op: str) -> DataFrame:
     return distinct_requests(hr_requests.where(F.col("op") == F.lit(op)))
 
 
+def asked_rows(tables, table: str, column: str, argument: str, op: str | None = None) -> DataFrame:
+    """Stored rows that requests (of one operation, if given) may name: ``column`` holds a value that they give as ``argument``."""
+    requests = tables["hr_requests"] if op is None else tables["hr_requests"].where(F.col("op") == F.lit(op))
+    return cut_to_keys(tables[table], column, requests, argument)
+
+
 def earlier_use(df: DataFrame, keys, flag: str) -> DataFrame:
     """Flag requests whose keys were already used by a request with a lower request_seq (NULLs equal)."""
     out = group_min(df, list(keys), "request_seq", "_first_seq")

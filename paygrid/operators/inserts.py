@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paygrid.functions import blank_as_null, is_blank
-from paygrid.operators.feed import Applied, earlier_use, first_of, requests_of
-from paygrid.operators.joins import has_key
+from paygrid.operators.feed import Applied, asked_rows, earlier_use, first_of, requests_of
+from paygrid.operators.joins import cut_to_keys, has_key
 from paygrid.operators.payroll import rules_of
 from paygrid.sources.schemas import PASSWORD_PLACEHOLDER, RULE_TARGETS
 
@@ -26,15 +26,15 @@ def _keyed(tables, op: str, new_id: str, stored: str | None, stored_key: str | N
     r = requests_of(tables["hr_requests"], op)
     r = earlier_use(r, [new_id], "_used_before")
     if stored is not None:
-        r = has_key(r, tables[stored], [(new_id, stored_key)], "_stored")
+        r = has_key(r, asked_rows(tables, stored, stored_key, new_id, op), [(new_id, stored_key)], "_stored")
     else:
         r = r.withColumn("_stored", F.lit(False))
     return r.withColumn("_dup_key", F.col("_stored") | F.col("_used_before"))
 
 
 def _known(r: DataFrame, tables, col: str, table: str, key: str, flag: str, kind: str | None = None) -> DataFrame:
-    parent = tables[table] if kind is None else rules_of(tables[table], kind)
-    return has_key(r, parent, [(col, key)], flag)
+    parent = asked_rows(tables, table, key, col)
+    return has_key(r, parent if kind is None else rules_of(parent, kind), [(col, key)], flag)
 
 
 def _split(r: DataFrame, result_cols, row_cols: dict | None = None, target: str | None = None) -> Applied:
@@ -113,7 +113,10 @@ def add_employees(tables) -> Applied:
     r = _known(r, tables, "department_id", "departments", "department_id", "_dept")
     r = _known(r, tables, "job_title_id", "job_titles", "job_title_id", "_title")
     r = r.withColumn("_nid", blank_as_null("national_id"))
-    stored = tables["employees"].select(F.col("fk_company_id").alias("_sc"), blank_as_null("national_id").alias("_sn"))
+    person = F.concat_ws("|", "company_id", blank_as_null("national_id")).alias("_person")
+    employees = tables["employees"].withColumn("_person", F.concat_ws("|", "fk_company_id", blank_as_null("national_id")))
+    stored = cut_to_keys(employees, "_person", tables["hr_requests"].where(F.col("op") == "ADD_EMPLOYEE").select(person), "_person")
+    stored = stored.select(F.col("fk_company_id").alias("_sc"), blank_as_null("national_id").alias("_sn"))
     r = has_key(r, stored, [("company_id", "_sc"), ("_nid", "_sn")], "_nid_stored", null_safe=True)
     r = earlier_use(r, ["company_id", "_nid"], "_nid_before")
     r = r.withColumn("outcome", first_of([
@@ -195,7 +198,7 @@ def add_payrolls(tables) -> Applied:
     r = _keyed(tables, "ADD_PAYROLL", "payroll_id", "payroll_summary", "payroll_id")
     r = _known(r, tables, "company_id", "companies", "company_id", "_tenant")
     r = _known(r, tables, "employee_id", "employees", "employee_id", "_emp")
-    stored = tables["payroll_summary"].select(
+    stored = asked_rows(tables, "payroll_summary", "fk_employee_id", "employee_id", "ADD_PAYROLL").select(
         F.col("fk_employee_id").alias("_pe"), F.col("period_month").alias("_pm"), F.col("period_year").alias("_py"))
     r = has_key(r, stored, [("employee_id", "_pe"), ("period_month", "_pm"), ("period_year", "_py")], "_period_stored")
     r = earlier_use(r, ["employee_id", "period_month", "period_year"], "_period_before")

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 PAIR_GROUPS = 64
 
+#: Keys are told apart by this many hash buckets when a stored table is cut to them, so what is broadcast never exceeds so many numbers.
+KEY_BUCKETS = 1 << 20
+
 
 def lookup_join(
     fact: DataFrame,
@@ -77,3 +80,15 @@ def pair_all(df: DataFrame, shared: DataFrame, name: str) -> DataFrame:
     group = F.pmod(F.xxhash64(name), F.lit(PAIR_GROUPS)).cast("int").alias("_group")
     copies = df.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(PAIR_GROUPS - 1))))
     return copies.join(shared.select("*", group), "_group").drop("_group")
+
+
+def cut_to_keys(stored: DataFrame, column: str, requests: DataFrame, key: str) -> DataFrame:
+    """The rows of ``stored`` whose ``column`` may equal a ``key`` of ``requests``; all that do are among them.
+
+    For a large table that few requests concern: it is cut while it is read,
+    before any shuffle, by the hash buckets of the requested keys. A few rows
+    with other keys can stay, so an exact join has to follow. NULLs are cut.
+    """
+    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(KEY_BUCKETS)).cast("int")
+    buckets = requests.where(F.col(key).isNotNull()).select(bucket(key).alias("_bucket")).distinct()
+    return stored.where(F.col(column).isNotNull()).join(F.broadcast(buckets), bucket(column) == F.col("_bucket"), "left_semi")

@@ -22,9 +22,10 @@ from paygrid.operators import reports as rep
 from paygrid.operators.dedupe import dedupe_tables, apply_reparent, without, REPARENT_PARENTS, removals
 from paygrid.operators.feed import Applied
 from paygrid.operators.ids import assign_ids, next_id
+from paygrid.operators.replay import apply_requests, judge_requests
 from paygrid.plans.sinks import write_table, write_tables
 from paygrid.session import checkpointed
-from paygrid.sources.schemas import SCHEMAS
+from paygrid.sources.schemas import SCHEMAS, STORED_TABLES
 
 
 def _derived_rows(tables, applied: Applied, name: str) -> dict[str, DataFrame]:
@@ -192,76 +193,44 @@ def payroll_rerun_period(tables, period: pay.PayPeriod, now: dt.datetime, out_di
 
 # ---------------------------------------------------------------- month end and the whole feed
 
-MONTH_OPS = ("upsert_attendance", "correct_attendance", "post_allowances", "post_deductions", "delete_allowances")
-
-# Operation groups in dependency order: parents before children, changes before deletes.
-FEED_ORDER = ("add_companies", "add_departments", "add_job_titles", "add_users", "add_employees", "add_contracts",
-              "reassign_employees", "revise_contracts", "add_payrolls", "amend_payrolls", "upsert_attendance",
-              "correct_attendance", "post_allowances", "post_deductions", "delete_allowances", "delete_payrolls",
-              "delete_employees")
-
-OPERATIONS = {
-    "add_companies": ins.add_companies, "add_departments": ins.add_departments,
-    "add_job_titles": ins.add_job_titles, "add_users": ins.add_users, "add_employees": ins.add_employees,
-    "add_contracts": ins.add_contracts, "add_payrolls": ins.add_payrolls, "post_allowances": ins.post_allowances,
-    "post_deductions": ins.post_deductions, "reassign_employees": ch.reassign_employees,
-    "revise_contracts": ch.revise_contracts, "correct_attendance": ch.correct_attendance,
-    "upsert_attendance": ch.upsert_attendance, "amend_payrolls": ch.amend_payrolls,
-    "delete_employees": ch.delete_employees, "delete_allowances": ch.delete_allowances,
-    "delete_payrolls": ch.delete_payrolls,
-}
-
-
-def apply_in_order(tables, names, checkpoint: bool = True):
-    """Apply operation groups one after another; each sees the tables the previous ones left.
-
-    Returns the final tables and every request's outcome.
-    """
-    outcomes = []
-    current = tables
-    for name in names:
-        applied = OPERATIONS[name](current)
-        outcomes.append(applied.checked.select("request_seq", "op", "outcome"))
-        changed = new_versions(current, applied, name)
-        if checkpoint:
-            changed = {k: checkpointed(v) for k, v in changed.items()}
-        current = current.with_tables(**changed)
-    return current, reduce(lambda a, b: a.unionByName(b), outcomes)
-
-
-def apply_hr_requests(tables, out_dir: str | None = None, checkpoint: bool = True):
-    """The whole feed applied to all tables; returns each request's outcome."""
-    final, outcomes = apply_in_order(tables, FEED_ORDER, checkpoint)
-    if out_dir is not None:
-        names = [n for n in SCHEMAS if n != "hr_requests"] + ["users"]
-        write_tables({n: final[n] for n in names if n in final}, out_dir)
+def apply_hr_requests(tables, out_dir: str | None = None) -> DataFrame:
+    """The whole feed applied to all tables in request order; returns each request's outcome."""
+    if out_dir is None:
+        return judge_requests(tables).select("request_seq", "op", "outcome")
+    judged, left = apply_requests(tables)
+    outcomes = judged.select("request_seq", "op", "outcome")
+    write_tables({n: left.get(n, tables[n]) for n in STORED_TABLES} | {"users": left["users"]}, out_dir)
+    write_table(outcomes.where(~F.col("outcome").isin("ACCEPTED", "SKIPPED")), f"{out_dir}/rejects", "hr_requests")
     return outcomes
 
 
 def requests_for_month(tables, period: pay.PayPeriod) -> DataFrame:
     """Attendance and ledger requests that concern the month, whenever they were received.
 
-    A request names its month, its entry date, or a stored row, which then has the month.
+    A request names its month, its entry date, or a row that is stored or posted by the feed, which then has the month.
     """
     requests = tables["hr_requests"]
     in_month = lambda year, month: (F.col(year) == period.year) & (F.col(month) == period.month)
     records = tables["attendance_records"].where(in_month("record_year", "record_month")).select("attendance_id")
     entries = tables["employee_allowances"].where(period.contains("payment_date")).select(F.col("emp_allowance_id").alias("allowance_id"))
+    posted = requests.where((F.col("op") == "POST_ALLOWANCE") & period.contains("entry_date")).select("allowance_id")
     return reduce(DataFrame.unionByName, [
         requests.where((F.col("op") == "UPSERT_ATTENDANCE") & in_month("period_year", "period_month")),
         requests.where(F.col("op").isin("POST_ALLOWANCE", "POST_DEDUCTION") & period.contains("entry_date")),
         requests.where(F.col("op") == "CORRECT_ATTENDANCE").join(records, "attendance_id", "left_semi"),
-        requests.where(F.col("op") == "DELETE_ALLOWANCE").join(entries, "allowance_id", "left_semi"),
+        requests.where(F.col("op") == "DELETE_ALLOWANCE").join(entries.unionByName(posted), "allowance_id", "left_semi"),
     ])
 
 
 def month_end_close(tables, period: pay.PayPeriod, now: dt.datetime, out_dir: str | None = None) -> DataFrame:
     """Apply the month's attendance and ledger requests, run and store payroll, audit and report it."""
     month_tables = tables.with_tables(hr_requests=requests_for_month(tables, period))
-    after, outcomes = apply_in_order(month_tables, MONTH_OPS)
+    outcomes, changed = apply_requests(month_tables)
+    after = month_tables.with_tables(**{n: checkpointed(changed[n]) for n in ("attendance_records", "employee_allowances", "employee_deductions")})
     stored = store_payroll_run(after, period, now, out_dir)
     if out_dir is not None:
         write_tables({n: after[n] for n in ("attendance_records", "employee_allowances", "employee_deductions")}, out_dir)
-        write_table(outcomes.where(~F.col("outcome").isin("ACCEPTED", "SKIPPED")), f"{out_dir}/rejects", "month_requests")
+        rejects = outcomes.select("request_seq", "op", "outcome").where(~F.col("outcome").isin("ACCEPTED", "SKIPPED"))
+        write_table(rejects, f"{out_dir}/rejects", "month_requests")
     new_rows = stored["new_payroll"]
     return rep.monthly_payroll_report(new_rows, after["employees"], period)

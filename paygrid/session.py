@@ -50,3 +50,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise df in the shared checkpoint folder and continue from there."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """df written as Parquet to the shared folder and read back, so that Spark knows its size and never repeats its work."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,8 +7,11 @@ fails the job instead of being cast silently.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paygrid.sources.schemas import SCHEMAS, TABLES
 
@@ -28,8 +31,23 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
     fails with CANNOT_MERGE_SCHEMAS on columns of different types. A part file that only lacks a column
     isn't noticed while others have it; its rows get NULL there.
     """
+    _compare(name, spark.read.option("mergeSchema", "true").parquet(path).schema)
+
+
+def check_files(spark: SparkSession, path: str, name: str, at_once: int = 16) -> None:
+    """Fail when any part file by itself lacks a column or has one of another type, also one that Spark could widen.
+
+    Columns that the folders are partitioned by are taken from the folder names.
+    """
+    read = lambda file: spark.read.option("basePath", path).parquet(file).schema if file.rstrip("/") != path else spark.read.parquet(file).schema
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    with ThreadPoolExecutor(at_once) as pool:
+        for schema in pool.map(read, files if len(files) > 1 else [path]):
+            _compare(name, schema)
+
+
+def _compare(name: str, found: StructType) -> None:
     declared = SCHEMAS[name]
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
     want = sorted((f.name, f.dataType.simpleString()) for f in declared.fields)
     got = sorted((f.name, f.dataType.simpleString()) for f in found.fields)
     if want != got:
@@ -66,7 +84,12 @@ class Tables(dict):
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of each payroll table, read with its declared schema."""
+    """Row count of each payroll table, read with its declared schema after every part file was checked on its own.
+
+    Run it once for each new version of the tables; other jobs only compare the merged schema of all files.
+    """
+    for name in TABLES:
+        check_files(spark, table_path(tables_dir, name), name)
     counts = [
         read_table(spark, tables_dir, name).select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))

@@ -46,3 +46,43 @@ def test_amendments_never_sort_a_whole_payroll_id_in_one_window(spark, sf001):
     for spec in specs:
         if spec.startswith("payroll_id#"):
             assert "_chunk#" in spec, spec
+
+
+FEED_JOBS = ["add_companies", "add_departments", "add_job_titles", "add_users", "add_employees", "add_contracts", "add_payrolls", "post_allowances", "post_deductions",
+             "reassign_employees", "revise_contracts", "correct_attendance", "upsert_attendance", "amend_payrolls", "delete_employees", "delete_allowances", "delete_payrolls"]
+
+
+def _shuffled(plan: str):
+    """For every shuffle by key: the plan lines between it and the shuffles or broadcasts below it."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    for i, (depth, line) in enumerate(lines):
+        if "Exchange hashpartitioning" not in line:
+            continue
+        part, skip = [], None
+        for below, inner in lines[i + 1 :]:
+            if below <= depth:
+                break
+            if skip is not None and below > skip:
+                continue
+            skip = below if "Exchange" in inner else None
+            part.append(inner)
+        yield "\n".join(part)
+
+
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_requests_never_shuffle_a_whole_stored_table(spark, sf001, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large to be broadcast
+    try:
+        plan = _plan_text(getattr(jobs, name)(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for part in _shuffled(plan):
+        if "FileScan parquet" in part and "hr_requests.parquet" not in part:
+            assert "BroadcastHashJoin" in part and "LeftSemi" in part, part
+
+
+def _plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

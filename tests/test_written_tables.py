@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from paygrid.functions import to_second, ts_lit
+from paygrid.operators.payroll import PayPeriod
 from paygrid.plans import jobs
+from paygrid.plans.apply import month_end_close
 from paygrid.sources.schemas import STORED_TABLES
-from paygrid.sources.tables import SchemaMismatch, read_table
+from paygrid.sources.tables import SchemaMismatch, check_files, read_table
+from tests.builders import d, tables, ts
 
 
 def read(spark, folder, name):
@@ -146,3 +149,37 @@ def test_a_table_is_checked_again_after_it_was_rewritten(spark, odd_dir, tmp_pat
     companies.withColumn("company_id", F.col("company_id").cast("string")).write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "companies")
+
+
+@pytest.mark.parametrize("change", [lambda d: d.drop("address"), lambda d: d.withColumn("address", F.lit(1))])
+def test_loading_fails_when_one_part_file_differs(spark, odd_dir, tmp_path, change):
+    for name in [*STORED_TABLES, "hr_requests"]:
+        rows = read(spark, odd_dir, name)
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert jobs.load_tables(spark, str(tmp_path)).count() == 12
+    change(read(spark, odd_dir, "companies")).write.mode("append").parquet(str(tmp_path / "companies.parquet"))
+    with pytest.raises(SchemaMismatch):
+        jobs.load_tables(spark, str(tmp_path))
+
+
+def test_loading_fails_on_a_narrower_decimal(spark, odd_dir, tmp_path):
+    rows = read(spark, odd_dir, "job_titles")
+    rows.write.parquet(str(tmp_path / "job_titles.parquet"))
+    rows.withColumn("min_base_salary", F.lit(1).cast("decimal(9,2)")).write.mode("append").parquet(str(tmp_path / "job_titles.parquet"))
+    with pytest.raises(SchemaMismatch):
+        check_files(spark, str(tmp_path / "job_titles.parquet"), "job_titles")
+
+
+def test_allowances_posted_and_deleted_in_the_month_are_not_paid(spark, tmp_path):
+    request = {"received_at": ts("2025-12-05"), "company_id": 1, "employee_id": 1, "allowance_id": 7}
+    month = tables(
+        spark, companies=[{"company_id": 1, "company_name": "One"}], job_titles=[{"job_title_id": 1, "fk_company_id": 1, "title_name": "Clerk", "min_base_salary": d("1000")}],
+        employees=[{"employee_id": 1, "fk_company_id": 1, "fk_job_title_id": 1, "first_name": "Ada", "last_name": "Öz"}],
+        employee_contracts=[{"contract_id": 1, "fk_employee_id": 1, "fk_company_id": 1, "salary_multiplier": d("1"), "is_active": 1}],
+        pay_rules=[{"rule_id": 1, "rule_kind": "TAX_SLAB", "min_income": d("0"), "tax_rate": d("0")},
+                   {"rule_id": 2, "rule_kind": "ALLOWANCE_TYPE", "fk_company_id": 1, "rule_name": "Bonus", "is_taxable": 1}],
+        hr_requests=[{**request, "request_seq": 1, "op": "POST_ALLOWANCE", "type_id": 2, "amount": d("50"), "entry_date": ts("2025-12-04")},
+                     {**request, "request_seq": 2, "op": "DELETE_ALLOWANCE"},
+                     {**request, "request_seq": 3, "op": "POST_ALLOWANCE", "allowance_id": 8, "type_id": 2, "amount": d("5"), "entry_date": ts("2025-12-04")}])
+    report = month_end_close(month, PayPeriod(12, 2025), ts("2026-01-02"))
+    assert [r["gross_salary"] for r in report.collect()] == [d("1005.00")]
