@@ -17,7 +17,7 @@ from paygrid.functions import ts_lit
 from paygrid.operators.feed import Applied, asked_rows, first_of, requests_of
 from paygrid.operators.grouping import group_min
 from paygrid.operators.ids import assign_ids, next_id
-from paygrid.operators.joins import has_key, lookup_join
+from paygrid.operators.joins import cut_to_keys, has_key, lookup_join
 from paygrid.sources.schemas import SCHEMAS
 
 
@@ -307,7 +307,7 @@ def delete_employees(tables) -> Applied:
         victims, (F.col("fk_employee_id") == F.col("_ve")) & (F.col("fk_company_id") == F.col("_vc")), "inner"
     ).select("payroll_id", "fk_company_id", F.col("_ve").alias("_pe")).dropDuplicates(["payroll_id"])
     logs = tables["payroll_logs"]
-    log_counts = (logs.join(removed_pay.select(F.col("payroll_id").alias("_rp"), "_pe"),
+    log_counts = (cut_to_keys(logs, "fk_payroll_id", removed_pay, "payroll_id").join(removed_pay.select(F.col("payroll_id").alias("_rp"), "_pe"),
                             F.col("fk_payroll_id") == F.col("_rp"), "inner")
                   .groupBy(F.col("_pe").alias("_le")).agg(F.count(F.lit(1)).alias("_nl")))
     counts = counts.join(log_counts, counts["employee_id"] == log_counts["_le"], "left")

@@ -199,7 +199,7 @@ def with_ends(lives: DataFrame, removals: DataFrame) -> DataFrame:
     changes = removals.withColumn("change", F.lit(1).cast("long"))
     numbered = counted_before(removals, changes).select("key", "n", F.col("seq").alias("died"))
     spans = lives.select(F.explode("owners").alias("key"), F.col("born").alias("seq")).where("key IS NOT NULL").distinct()
-    ends = counted_before(spans, changes).join(numbered, ["key", "n"]).select("key", F.col("seq").alias("_born"), "died")
+    ends = saved(counted_before(spans, changes).join(numbered, ["key", "n"]).select("key", F.col("seq").alias("_born"), "died"), "ends")
     for i in range(2):
         end = ends.select(F.col("key").alias("_owner"), "_born", F.col("died").alias(f"_died{i}"))
         lives = lives.join(end, (F.get("owners", F.lit(i)) == F.col("_owner")) & (F.col("born") == F.col("_born")), "left").drop("_owner", "_born")
@@ -240,7 +240,7 @@ def judge_requests(tables) -> DataFrame:
     asked = saved(asked, "asked-keys")
     lives = lambda rows, table, born: rows.select(born.cast("long").alias("born"), F.explode(keys_of(table, ROW_KEYS)).alias("key"), keys_of(table, OWNERS).alias("owners")).where("key IS NOT NULL")
     births = saved(reduce(DataFrame.unionByName, [lives(rows, t, F.col("request_seq")) for t, rows in added_rows(judged).items()])
-                   .where("key NOT LIKE 'attendance|%'").withColumn("rows", F.lit(1).cast("long")), "births")
+                   .where("key NOT LIKE 'attendance|%'").withColumn("rows", F.lit(1).cast("long")).repartition("born"), "births")
     stored = [lives(tables[t], t, F.lit(STORED)) for t in ROW_KEYS if t != "users"]
     rules = tables["pay_rules"].select(F.lit(STORED).cast("long").alias("born"), F.expr("concat(rule_kind, '|', rule_id)").alias("key"), F.array().cast("array<string>").alias("owners"))
     stored = [cut_to_keys(frame, "key", asked, "key") for frame in [*stored, rules]]

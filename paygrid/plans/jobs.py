@@ -20,6 +20,7 @@ from paygrid.operators import derived as dv
 from paygrid.operators import exports as ex
 from paygrid.operators import feed as fd
 from paygrid.operators import inserts as ins
+from paygrid.operators import migrate as mg
 from paygrid.operators import quality as qa
 from paygrid.operators import reports as rep
 from paygrid.operators.feed import distinct_requests
@@ -467,6 +468,20 @@ def apply_hr_requests(spark: SparkSession, tables_dir: str, out_dir: str | None
     return apply.apply_hr_requests(Tables(spark, tables_dir), out_dir)
 
 
+def migrate_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rows of raw tables that can't be loaded because they break a constraint, each with the first one.
+
+    With ``out_dir`` the rows that load are written there, and the others whole, with their reason, to ``quarantine``.
+    """
+    judged = mg.migrate_tables(Tables(spark, tables_dir))
+    if out_dir is not None:
+        from paygrid.plans.sinks import write_table, write_tables
+        write_tables({name: rows.where("reason IS NULL") for name, rows in judged.items()}, out_dir)
+        for name, rows in judged.items():
+            write_table(rows.where("reason IS NOT NULL"), f"{out_dir}/quarantine", f"{name}_rejected")
+    return mg.rejected_rows(judged)
+
+
 def export_tenants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each tenant's export holds, so that a customer can leave or be restored alone.
 

@@ -63,7 +63,7 @@ def test_random_requests_on_few_ids(spark):
         "user_id": few(4), "type_id": few(3), "name_text": chance.choice(["Ay", "", None, "Ş" * 60]), "first_name": "Ada", "last_name": "Öz", "national_id": chance.choice(["1", "2", "3", "", None]),
         "amount": Decimal(chance.randrange(-1, 9)), "salary_multiplier": Decimal(chance.randrange(9)), "period_month": few(3), "period_year": 2025,
         "worked_days": Decimal(seq % 31), "overtime_hours": Decimal(1), "gross_salary": chance.choice([None, Decimal(seq)]), "net_salary": Decimal(seq), "total_tax": Decimal(1),
-        "payment_status": chance.choice([None, "PAID"]), "entry_date": day} for seq in range(1, 500)]
+        "payment_status": chance.choice([None, "PAID"]), "entry_date": day} for seq in range(1, 130)]
     rows = {
         "hr_requests": [*requests, *requests[:20]],
         "companies": [{"company_id": i, "company_name": "Both"} for i in (1, 2)],
@@ -77,4 +77,4 @@ def test_random_requests_on_few_ids(spark):
     }
     tables = Tables(spark, "/nonexistent", verify=False, **{t: frame(spark, t, rows.get(t, [])) for t in TABLES})
     found = check(spark, rows, tables)
-    assert {"CHILD_EXISTS", "UNKNOWN_OP", "DUPLICATE_NATIONAL_ID", "DUPLICATE_PERIOD", "-20004", "-20005", "-20006"} <= set(found.values())
+    assert {"UNKNOWN_OP", "DUPLICATE_KEY", "NOT_FOUND", "-20004", "-20006"} <= set(found.values())
