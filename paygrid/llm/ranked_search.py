@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from paygrid.llm.text import given_id, known_id, stored, text_column
 
-BLOCK_DOCUMENTS = 1 << 13
+BLOCK_DOCUMENTS = 1 << 12
 BLOCK_POSTINGS = 1 << 21
 PAIRED_TERMS = 48
 SLICE_TERMS = 1 << 18
@@ -47,7 +47,7 @@ def row_of(schema: pa.Schema, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(v)], v.cast(f.type.value_type)).cast(f.type) for v, f in zip(values, schema, strict=True)], schema=schema)
 
 
-def counted_blocks(documents: DataFrame) -> DataFrame:
+def counted_blocks(documents: DataFrame, block_documents: int) -> DataFrame:
     """Blocks of documents with their terms' lists; documents without terms are left out."""
     kind = to_arrow_schema(StructType.fromDDL(COUNTS))
 
@@ -73,7 +73,7 @@ def counted_blocks(documents: DataFrame) -> DataFrame:
                 found.append(own)
                 counts.append(tf)
                 size += len(own)
-                if len(ids) == BLOCK_DOCUMENTS or size >= BLOCK_POSTINGS:
+                if len(ids) == block_documents or size >= BLOCK_POSTINGS:
                     yield block()
                     ids, lengths, found, counts, size = [], [], [], [], 0
                     numbers.clear()
@@ -112,9 +112,9 @@ def joint_maxima(impacts: np.ndarray) -> np.ndarray:
 class Index:
     """Blocks of impact lists and what is needed to search them."""
 
-    def __init__(self, documents: DataFrame):
+    def __init__(self, documents: DataFrame, block_documents: int = BLOCK_DOCUMENTS):
         """Index all ``documents`` in the shared folder; those without text have no terms and aren't found."""
-        counts = stored(counted_blocks(documents), "term-counts")
+        counts = stored(counted_blocks(documents, block_documents), "term-counts")
         self.n_documents, n_terms = counts.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0)), F.sum(F.aggregate("n_terms", F.lit(0).cast("long"), lambda a, b: a + b))).first()
         self.paired = {r["term"]: r["weight"] for r in weights(counts, frequent_terms(counts), self.n_documents).collect()}
         self.blocks = stored(self._with_impacts(counts, n_terms or 1), "index")
