@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from paygrid.llm.text import hash_words, split_words, stored, text_column
 TOPICS = 8
 FEATURES = 256
 MARGINS = ("source", "lang", "topic")
-LARGEST = 1000
+CELLS_AT_ONCE = 1 << 20
 POWER = 0.5
 KEEP = 0.5
 UNIT = 1 << 24  # profiles are summed as whole multiples of 1 / UNIT, so that sums don't depend on the order of rows
@@ -137,15 +139,62 @@ def flattened(tokens: dict[str, int], power: float = POWER) -> dict[str, float]:
     return {k: v / sum(scaled.values()) for k, v in scaled.items()}
 
 
+def fit_at_once(cells: DataFrame, targets: dict[str, dict[str, float]], keep: float) -> DataFrame:
+    """``cells`` (the margins and ``tokens``) with the ``probability`` of their documents, fitted in memory."""
+    table = cells.orderBy(*MARGINS).toArrow()
+    tokens, places, goals = table["tokens"].to_numpy().astype(float), [], []
+    for margin in MARGINS:
+        values, at = np.unique(np.array(table[margin].to_pylist(), object).astype(str), return_inverse=True)
+        sums = dict(zip(values.tolist(), np.bincount(at, tokens, len(values)).tolist(), strict=True))
+        wanted = targets.get(margin) or flattened(sums)
+        goal = np.array([wanted.get(v, 0.0) if n else 0.0 for v, n in sums.items()])
+        places.append(at)
+        goals.append(goal / max(goal.sum(), 1e-300))
+    chance = probabilities(tokens, rake(tokens, places, goals), keep)
+    return cells.sparkSession.createDataFrame(table.append_column("probability", pa.array(chance, pa.float64())))
+
+
+def fit_by_joins(cells: DataFrame, targets: dict[str, dict[str, float]], keep: float, passes: int = 200, close: float = 1e-9) -> DataFrame:
+    """The same as ``fit_at_once`` for any number of cells: these stay a table, and each pass joins the margins' sums to it."""
+    spark, total = cells.sparkSession, cells.agg(F.sum("tokens")).first()[0] or 1
+    goals = {}
+    for margin in MARGINS:
+        sums = cells.groupBy(margin).agg(F.sum("tokens").alias("n")).where("n > 0")
+        wanted = F.pow("n", F.lit(POWER))
+        if given := targets.get(margin):
+            sums, wanted = sums.join(spark.createDataFrame(list(given.items()), f"{margin} string, given double"), margin), F.col("given")
+        shares = stored(sums.select(margin, wanted.alias("goal")), "shares")
+        whole = shares.agg(F.sum("goal")).first()[0] or 1.0
+        goals[margin] = shares.withColumn("goal", F.col("goal") / whole)
+    fitted = cells.withColumn("weight", F.col("tokens") / F.lit(float(total)))
+    for _ in range(passes):
+        fitted = fitted.withColumn("gap", F.lit(0.0))
+        for margin in MARGINS:
+            now = fitted.groupBy(margin).agg(F.sum("weight").alias("now")).join(goals[margin], margin, "left").fillna(0.0, ["goal"])
+            scaled = F.when(F.col("now") > 0, F.col("weight") * F.col("goal") / F.col("now")).otherwise(0.0)
+            fitted = fitted.join(now, margin).withColumns({"weight": scaled, "gap": F.greatest("gap", F.abs(F.col("now") - F.col("goal")))}).drop("now", "goal")
+        fitted = stored(fitted, "fitted")
+        if (fitted.agg(F.max("gap")).first()[0] or 0.0) < close:
+            break
+    fitted = fitted.withColumn("wanted", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0))
+    low, high = 0.0, 1 / (fitted.where("wanted > 0").agg(F.min("wanted")).first()[0] or 1.0)
+    for _ in range(16):  # as in probabilities(), with 15 middles at once
+        middles = np.linspace(low, high, 17)[1:-1].tolist()
+        kept = fitted.agg(*[F.sum(F.least(F.lit(1.0), F.lit(m) * F.col("wanted")) * F.col("tokens")) for m in middles]).first()
+        short = sum((n or 0.0) < keep * total for n in kept)
+        low, high = ([low, *middles][short], [*middles, high][short])
+    return fitted.select(*MARGINS, "tokens", F.least(F.lit(1.0), F.lit(high) * F.col("wanted")).alias("probability"))
+
+
 def mix(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = KEEP,
-        topics: TopicModel | None = None, largest: int = LARGEST) -> DataFrame:
+        topics: TopicModel | None = None, at_once: int = CELLS_AT_ONCE) -> DataFrame:
     """``documents`` as column ``document``, with ``mixed``: source, lang, topic, n_tokens, probability and sampled.
 
     ``targets`` gives shares by margin (source, lang, topic) and value; a
-    margin without targets gets the flattened shares of what is there. Values
-    beyond the ``largest`` of a margin, which a null counts among under the
-    empty name, form one group, so the table of cells stays small. Tokens are
-    words. Whether a document is sampled depends on its id alone, so repeated
+    margin without targets gets the flattened shares of what is there. A null
+    counts under the empty name. Up to ``at_once`` combinations of values are
+    fitted in memory, more as a table, with the same result. Tokens are words.
+    Whether a document is sampled depends on its id and text alone, so repeated
     rows stay or go together; one without words is never sampled.
     """
     model = topics or learn_topics(documents)
@@ -156,30 +205,11 @@ def mix(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None
 
     placed = documents.select(F.struct("*").alias("document"), text_column(place, "n_tokens long, topic string", "text", "lang").alias("m")).select(
         "document", F.coalesce("document.source", F.lit("")).alias("source"), F.coalesce("document.lang", F.lit("")).alias("lang"), "m.topic", "m.n_tokens")
-    found = placed.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).persist()
-    kept = {}
-    for margin in MARGINS:
-        top = found.groupBy(margin).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), margin).limit(largest).collect()
-        kept[margin] = {r[margin]: r["tokens"] for r in top}
-    grouped = lambda margin: F.when(F.col(margin).isin(*kept[margin]), F.col(margin)).otherwise("(other)") if kept[margin] else F.col(margin)
-    cells = found.groupBy(*[grouped(m).alias(m) for m in MARGINS]).agg(F.sum("tokens").alias("tokens")).orderBy(*MARGINS).collect()
-    found.unpersist()
-
-    tokens = np.array([c["tokens"] for c in cells], float)
-    at, goals = [], []
-    for margin in MARGINS:
-        values = sorted({c[margin] for c in cells})
-        sums = {v: sum(c["tokens"] for c in cells if c[margin] == v) for v in values}
-        wanted = (targets or {}).get(margin) or flattened(sums)
-        goal = np.array([wanted.get(v, 0.0) if sums[v] else 0.0 for v in values])
-        at.append(np.array([values.index(c[margin]) for c in cells], int))
-        goals.append(goal / max(goal.sum(), 1e-300))
-    chance = probabilities(tokens, rake(tokens, at, goals), keep)
-    spark = documents.sparkSession
-    table = spark.createDataFrame([(*(c[m] for m in MARGINS), float(p)) for c, p in zip(cells, chance, strict=True)],
-                                  "cell_source string, cell_lang string, cell_topic string, probability double")
-    joined = placed.join(F.broadcast(table), [grouped(m) == F.col(f"cell_{m}") for m in MARGINS])  # at most `largest` values a margin
-    drawn = (F.xxhash64("document.doc_id", F.lit("mix")) / F.lit(2.0**64)) + 0.5
+    cells = stored(placed.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells")
+    fit = fit_at_once if cells.limit(at_once + 1).count() <= at_once else fit_by_joins
+    chances = stored(fit(cells, targets or {}, keep).select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS], "probability"), "chances")
+    joined = placed.join(chances, reduce(lambda a, b: a & b, [F.col(m) == F.col(f"cell_{m}") for m in MARGINS]))
+    drawn = (F.xxhash64("document.doc_id", "document.text", F.lit("mix")) / F.lit(2.0**64)) + 0.5
     return joined.select("document", F.struct(*MARGINS, "n_tokens", "probability", (drawn < F.col("probability")).alias("sampled")).alias("mixed"))
 
 
