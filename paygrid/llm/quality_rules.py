@@ -54,20 +54,20 @@ def statistics(text: bytes | None) -> tuple:
 
 
 def quality(documents: DataFrame, max_documents: int = MAX_DOCUMENTS, min_words_left: float = MIN_WORDS_LEFT) -> DataFrame:
-    """One row per document: doc_id, its statistics, ``boilerplate`` (hashes of its lines above the limit) and ``kept``.
+    """One row per document: doc_id, hashes of its text and host, its statistics, ``boilerplate`` (hashes of its lines above the limit) and ``kept``.
 
     A null text has no words and fails. Documents without a source share one
     host.
     """
-    facts = stored(documents.select("doc_id", F.xxhash64("source").alias("host"), text_column(statistics, STATISTICS, "text").alias("s"))
-                   .select(F.monotonically_increasing_id().alias("row"), "doc_id", "host", "s.*"), "quality")
+    facts = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64("source").alias("host"), text_column(statistics, STATISTICS, "text").alias("s"))
+                   .select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash", "host", "s.*"), "quality")
     lines = facts.select("row", "host", "content", F.inline("lines"))
     frequent = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents")).filter(F.col("documents") > max_documents)
     found = (lines.join(frequent, ["host", "line"], "left_semi").groupBy("row")
              .agg(F.sum("words").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate")))
     left = F.col("n_words") - F.coalesce("boilerplate_words", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (facts.drop("host", "content", "lines").join(found, "row", "left").drop("row")
+    return (facts.drop("content", "lines").join(found, "row", "left").drop("row")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= MIN_WORDS) & (left >= min_words_left * F.col("n_words"))))
 
@@ -75,13 +75,15 @@ def quality(documents: DataFrame, max_documents: int = MAX_DOCUMENTS, min_words_
 def apply_quality_rules(documents: DataFrame) -> DataFrame:
     """The documents that pass, without their boilerplate lines; ``n_chars`` follows the text.
 
-    Rows that share a doc_id share a verdict: they stay if one of them passes.
+    Every row is judged by its own text and source, also where rows share a
+    doc_id or have none; copies of a row share its verdict.
     """
-    verdict = (quality(documents).groupBy(F.col("doc_id").alias("judged_id"))
-               .agg(F.bool_or("kept").alias("kept"), F.flatten(F.collect_list("boilerplate")).alias("boilerplate"))
-               .filter("kept").select(F.struct("judged_id", "boilerplate").alias("verdict")))
+    own = ("doc_id", "text_hash", "host")
+    verdict = (quality(documents).filter("kept").groupBy(*own).agg(F.any_value("boilerplate").alias("boilerplate"))
+               .select(F.struct(*own, "boilerplate").alias("verdict")))
     kept = documents.select(F.struct("*").alias("document")).join(
-        verdict, F.col("document.doc_id").eqNullSafe(F.col("verdict.judged_id")))
+        verdict, F.col("document.doc_id").eqNullSafe(F.col("verdict.doc_id")) & (F.xxhash64("document.text") == F.col("verdict.text_hash"))
+        & (F.xxhash64("document.source") == F.col("verdict.host")))
     cleaned = kept.select("document", text_column(without_lines, "text string", F.col("document.text"), F.col("verdict.boilerplate")).alias("cleaned"))
     changed = {"text": F.col("cleaned.text"), "n_chars": F.length("cleaned.text").cast("long")}
     return cleaned.select(*[changed[c].alias(c) if c in changed else F.col("document")[c].alias(c) for c in documents.columns])
