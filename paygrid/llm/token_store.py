@@ -34,7 +34,7 @@ END_ID = 2
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 CACHED_WORDS = 600_000
-COMBINING = b"\xcc"  # first byte of the marks that can join an ASCII letter
+COMBINING = (b"\xcc", b"\xcd")  # first bytes of the marks that can join an ASCII letter
 CHUNKS = "shard int, chunk int, shard_start long, n_ids long, doc_ids array<bigint>, lengths array<int>, planes array<array<binary>>"
 
 
@@ -62,7 +62,7 @@ class WordEncoder:
         return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def _by_word(self, text: bytes) -> bytes:
-        words = (text if COMBINING in text else text.lower()).split()  # T and a mark may stay apart where t and the mark don't
+        words = (text if any(mark in text for mark in COMBINING) else text.lower()).split()  # T and a mark may stay apart where t and the mark don't
         if new := set(words).difference(self.known):
             if len(self.known) > CACHED_WORDS:
                 self.known, new = {}, set(words)
