@@ -44,9 +44,9 @@ def row_digest(values: Sequence[Column]) -> Column:
     return digest(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]))
 
 
-def height(size: int) -> int:
-    """Levels above ``size`` nodes until one is left, or those of a block if that is fewer."""
-    return next((h for h in range(BLOCK_LEVELS) if FANOUT**h >= size), BLOCK_LEVELS)
+def height(size: int, levels: int) -> int:
+    """Levels above ``size`` nodes until one is left, or the ``levels`` of a block if those are fewer."""
+    return next((h for h in range(levels) if FANOUT**h >= size), levels)
 
 
 def sweep_up(leaves: Sequence[str], top: int) -> dict[tuple[int, int], str]:
@@ -99,52 +99,51 @@ def placed(nodes: DataFrame, *order: str) -> DataFrame:
     return rows.join(before, ["tree", "part"]).withColumn("at", F.col("before") + F.col("place")).drop("part", "place", "before")
 
 
-def block() -> Column:
-    return F.floor(F.col("at") / FANOUT**BLOCK_LEVELS).alias("block")
+def block(levels: int) -> Column:
+    return F.floor(F.col("at") / FANOUT**levels).alias("block")
 
 
-def layers_of(leaves: DataFrame) -> list[DataFrame]:
+def layers_of(leaves: DataFrame, levels: int) -> list[DataFrame]:
     """``leaves``, then the roots of their blocks, and so on; the last layer holds one root for each tree."""
     schema = to_arrow_schema(StructType.fromDDL(NODE))
 
     def root(nodes: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("at")
         tree, at, size = (nodes[c][0].as_py() for c in ("tree", "at", "size"))
-        top = height(size)
-        block_size = FANOUT**BLOCK_LEVELS
+        top, block_size = height(size, levels), FANOUT**levels
         return pa.Table.from_pylist([{"tree": tree, "at": at // block_size, "digest": sweep_up(nodes["digest"].to_pylist(), top)[top, 0],
                                       "size": -(-size // block_size)}], schema)
 
     layers = [leaves]
     while True:
-        layers.append(stored(layers[-1].select("tree", "at", "digest", "size").groupBy("tree", block()).applyInArrow(root, NODE), "layer"))
+        layers.append(stored(layers[-1].select("tree", "at", "digest", "size").groupBy("tree", block(levels)).applyInArrow(root, NODE), "layer"))
         if (layers[-1].agg(F.max("size")).first()[0] or 1) == 1:
             return layers
 
 
-def handed_down(nodes: DataFrame, above: DataFrame) -> DataFrame:
+def handed_down(nodes: DataFrame, above: DataFrame, levels: int) -> DataFrame:
     """``nodes`` with their proofs, each block given those of its root by ``above``."""
     schema = StructType([*nodes.schema, *StructType.fromDDL(PROOF)])
     kinds = to_arrow_schema(schema)
 
     def prove(nodes: pa.Table, message: pa.Table) -> pa.Table:
-        nodes, top = nodes.sort_by("at"), height(nodes["size"][0].as_py())
+        nodes, top = nodes.sort_by("at"), height(nodes["size"][0].as_py(), levels)
         steps = sweep_down(sweep_up(nodes["digest"].to_pylist(), top), top, message["steps"][0].as_py())
         made = (pa.array(steps, kinds.field("steps").type), pa.array(message["roots"].to_pylist() * len(steps), kinds.field("roots").type))
         return pa.Table.from_arrays([*nodes.columns, *made], schema=kinds)
 
     messages = above.select("tree", "at", "steps", "roots").groupBy("tree", "at")
-    return nodes.groupBy("tree", block()).cogroup(messages).applyInArrow(prove, schema)
+    return nodes.groupBy("tree", block(levels)).cogroup(messages).applyInArrow(prove, schema)
 
 
-def proofs_of(layers: list[DataFrame], above: DataFrame) -> DataFrame:
+def proofs_of(layers: list[DataFrame], above: DataFrame, levels: int) -> DataFrame:
     """The leaves with their proofs; ``above`` holds what follows above each tree's root."""
     for nodes in layers[-2::-1]:
-        above = handed_down(nodes, above)
+        above = handed_down(nodes, above, levels)
     return above
 
 
-def with_proofs(rows: DataFrame, leaf: str, group: str, order: str) -> DataFrame:
+def with_proofs(rows: DataFrame, leaf: str, group: str, order: str, levels: int = BLOCK_LEVELS) -> DataFrame:
     """``rows`` as column ``row`` (a struct of all columns), with ``subroot``, ``root`` and the proof ``steps``.
 
     ``leaf`` names the column of row digests, ``group`` the column that divides
@@ -152,17 +151,17 @@ def with_proofs(rows: DataFrame, leaf: str, group: str, order: str) -> DataFrame
     by their bytes) and ``order`` the column that orders a tree's leaves (null
     first). Rows equal in ``order`` follow by digest, so the result doesn't
     depend on how the table is stored. A tree of one row is that row's digest.
-    No rows give no rows.
+    No rows give no rows. A task holds the nodes of ``levels`` levels at once.
     """
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))  # sorts a null before every text
     nodes = rows.select(F.struct("*").alias("row"), name.alias("tree"), F.col(leaf).alias("digest"), F.col(order).alias("key"))
-    trees = layers_of(placed(stored(nodes, "leaves"), "key", "digest"))  # stored, as sorting by range reads its input twice
+    trees = layers_of(placed(stored(nodes, "leaves"), "key", "digest"), levels)  # stored, as sorting by range reads its input twice
     subroots = trees[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
-    top = layers_of(placed(subroots, "name"))
+    top = layers_of(placed(subroots, "name"), levels)
     nothing = F.array().cast("array<struct<before:string,after:string>>")
-    proven = proofs_of(top, top[-1].select("tree", "at", nothing.alias("steps"), F.array("digest").alias("roots")))
+    proven = proofs_of(top, top[-1].select("tree", "at", nothing.alias("steps"), F.array("digest").alias("roots")), levels)
     above = proven.select(F.col("name").alias("tree"), F.lit(0).cast("long").alias("at"), "steps", F.concat(F.array("digest"), "roots").alias("roots"))
-    return proofs_of(trees, stored(above, "subroots")).select("row", F.col("roots")[0].alias("subroot"), F.col("roots")[1].alias("root"), "steps")
+    return proofs_of(trees, stored(above, "subroots"), levels).select("row", F.col("roots")[0].alias("subroot"), F.col("roots")[1].alias("root"), "steps")
 
 
 def folded(leaf: Column, steps: Column) -> Column:

@@ -19,7 +19,7 @@ from paygrid.llm.language_id import identify_language, learn_languages
 from paygrid.llm.line_dedup import _small, duplicate_lines, lines_of, near
 from paygrid.llm.pii import _stretches, find, find_by_rule, learn, luhn, personal_data, train, training_windows
 from paygrid.llm.pii_model import Tagger, encode
-from paygrid.llm.source_mixing import learn_topics, mix, rake, sample_mixture
+from paygrid.llm.source_mixing import FEATURES, TopicModel, fit_at_once, fit_by_joins, learn_topics, mix, rake, sample_mixture
 from tests.llm.tables import COLUMNS, documents, odd_texts, words
 
 SYLLABLES = {"en": "th er on an re he in ed nd ha", "fr": "eau oi qu tre ée ment aux ou le pa", "de": "sch ein ung ver ü cht en ie pf ß"}
@@ -115,6 +115,23 @@ def test_raking_meets_every_margin_and_sampling_follows(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_every_source_has_its_own_target(spark):
+    chance = random.Random(6)
+    rows = [(None, words(chance, 12), "en", f"s{i % 1200}", 0, 0, "") for i in range(2400)]
+    targets = {"source": {f"s{i}": 1.0 + (i == 1199) * 40 for i in range(1200)}}
+    found = mix(spark.createDataFrame(rows, COLUMNS), targets, 0.3, TopicModel({}, np.eye(FEATURES)[:1])).select("mixed.*").collect()
+    assert min(r["probability"] for r in found) > 0 and all(r["probability"] == 1 for r in found if r["source"] == "s1199")
+    assert 0 < sum(r["sampled"] for r in found) < 2400  # rows without an id are drawn one by one
+
+
+def test_cells_are_fitted_alike_in_memory_and_by_joins(spark):
+    cells = spark.createDataFrame([(s, x, t, 10 + 7 * i) for i, (s, x, t) in enumerate((s, x, t) for s in "abc" for x in "de" for t in "01")],
+                                  "source string, lang string, topic string, tokens long")
+    targets = {"source": {"a": 3.0, "b": 1.0}}
+    found = [{tuple(r[:3]): r["probability"] for r in fit(cells, targets, 0.3).collect()} for fit in (fit_at_once, fit_by_joins)]
+    assert found[0] == pytest.approx(found[1], rel=1e-6) and sum(p > 0 for p in found[0].values()) == 8
+
+
 def test_topics_know_every_language_however_rare(spark):
     chance = random.Random(9)
     rows = [(i, words(chance, 10), f"rare{i}" if i < 10 else "en", "s", 0, 0, "") for i in range(4000)]
@@ -123,7 +140,7 @@ def test_topics_know_every_language_however_rare(spark):
 
 def test_encoding_by_word_equals_encoding_whole_texts():
     encoder, chance = token_store.WordEncoder(Tokenizer.from_file(token_store.default_tokenizer())), random.Random(4)
-    odd = [*map(chr, range(9, 14)), *map(chr, range(0x20, 0x250)), *"\u0300\u0308\u0327\u1100\u1161\u200b\u2028\u3000\u4e2d\u1e9e\U0001f600"]
+    odd = [*map(chr, range(9, 14)), *map(chr, range(0x20, 0x250)), *"\u0300\u0308\u0327\u0344\u0345\u1100\u1161\u200b\u2028\u3000\u4e2d\u1e9e\U0001f600"]
     texts = [f"a{c}b {c}m, T{c}." for c in odd] + ["".join(chance.choices(odd, k=chance.randrange(1, 12))) for _ in range(20_000)] + ["T\u0308ab"]
     assert encoder.by_word
     assert [t for t in texts if encoder._by_word(t.encode()) != encoder._whole(t.encode())] == []

@@ -149,3 +149,9 @@ def test_words_in_windows_of_earlier_documents_are_removed(spark):
     assert {k: hashlib.sha256(repr(v).encode()).digest() for k, v in found.items()} == {k: hashlib.sha256(repr(v).encode()).digest() for k, v in expected.items()}
     assert found[None][1] > 0 or len(texts[4].split()) < 13
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_documents_without_ids_are_judged_one_by_one(spark):
+    good = " ".join(f"word{i}" for i in range(30))
+    rows = [(None, t, "en", "site", 0, 0, "") for t in (good, "too short", " ".join(["buy now"] * 40), good, None)]
+    assert [r["text"] for r in apply_quality_rules(spark.createDataFrame(rows, COLUMNS)).collect()] == [good, good]
