@@ -203,7 +203,8 @@ def mix(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None
         n, counts = word_counts(text)
         return n, model.topic(lang, counts) if n else ""
 
-    placed = documents.select(F.struct("*").alias("document"), text_column(place, "n_tokens long, topic string", "text", "lang").alias("m")).select(
+    placed = documents.select(F.struct("*").alias("document"), text_column(place, "n_tokens long, topic string", "text", "lang").alias("m"))
+    placed = stored(placed, "placed").select(
         "document", F.coalesce("document.source", F.lit("")).alias("source"), F.coalesce("document.lang", F.lit("")).alias("lang"), "m.topic", "m.n_tokens")
     cells = stored(placed.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells")
     fit = fit_at_once if cells.limit(at_once + 1).count() <= at_once else fit_by_joins
