@@ -177,6 +177,32 @@ FROM payroll_summary p JOIN employees e ON e.employee_id = p.fk_employee_id
 WHERE p.period_month = 11 AND p.period_year = 2025
 """
 
+PAYROLL_HISTORY_SQL = """
+WITH ids AS (
+  SELECT payroll_id FROM payroll_summary UNION SELECT fk_payroll_id FROM payroll_logs
+), last AS (
+  SELECT fk_payroll_id, fk_company_id, action_type FROM payroll_logs
+  QUALIFY row_number() OVER (PARTITION BY fk_payroll_id ORDER BY log_id DESC) = 1
+), changed AS (
+  SELECT fk_payroll_id, count(*) AS n
+  FROM (SELECT DISTINCT fk_payroll_id, fk_user_id, action_timestamp FROM payroll_logs WHERE action_type = 'UPDATE - BORDRO RAKAMLARI DEGISTIRILDI')
+  GROUP BY fk_payroll_id
+), created AS (
+  SELECT fk_payroll_id, min(action_timestamp) AS t FROM payroll_logs WHERE action_type = 'INSERT - YENI BORDRO HESAPLANDI' GROUP BY fk_payroll_id
+), cancelled AS (
+  SELECT fk_payroll_id, max(action_timestamp) AS t FROM payroll_logs WHERE action_type = 'DELETE - BORDRO IPTAL EDILDI' GROUP BY fk_payroll_id
+), stored AS (
+  SELECT payroll_id, min(fk_company_id) AS company_id FROM payroll_summary GROUP BY payroll_id
+)
+SELECT i.payroll_id, CASE WHEN s.payroll_id IS NOT NULL THEN s.company_id ELSE l.fk_company_id END AS company_id, s.payroll_id IS NOT NULL AS stored,
+       c.t AS created_at, coalesce(u.n, 0) AS changes, d.t AS cancelled_at,
+       CASE WHEN s.payroll_id IS NOT NULL AND c.fk_payroll_id IS NULL THEN 'NO_INSERT'
+            WHEN s.payroll_id IS NOT NULL AND l.action_type LIKE 'DELETE - BORDRO IPTAL EDILDI' THEN 'STILL_STORED'
+            WHEN s.payroll_id IS NULL AND l.action_type NOT LIKE 'DELETE - BORDRO IPTAL EDILDI' THEN 'VANISHED' END AS finding
+FROM ids i LEFT JOIN stored s USING (payroll_id) LEFT JOIN last l ON l.fk_payroll_id = i.payroll_id LEFT JOIN changed u ON u.fk_payroll_id = i.payroll_id
+  LEFT JOIN created c ON c.fk_payroll_id = i.payroll_id LEFT JOIN cancelled d ON d.fk_payroll_id = i.payroll_id
+"""
+
 PAYROLL_REGISTER_SQL = """
 SELECT p.payroll_id, p.fk_employee_id AS employee_id,
        coalesce(e.first_name, '') || ' ' || coalesce(e.last_name, '') AS full_name,
@@ -925,6 +951,7 @@ def reference_sql() -> dict[str, str]:
         "employee_report": EMPLOYEE_REPORT_SQL,
         "employee_report_with_inactive": EMPLOYEE_REPORT_WITH_INACTIVE_SQL,
         "monthly_payroll_report": MONTHLY_PAYROLL_REPORT_SQL,
+        "payroll_history": PAYROLL_HISTORY_SQL,
         "payroll_register": PAYROLL_REGISTER_SQL,
         "audit_trail": AUDIT_TRAIL_SQL,
         "pay_component_breakdown": PAY_COMPONENT_BREAKDOWN_SQL,

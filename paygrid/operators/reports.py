@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paygrid.functions import full_name, to_second
 from paygrid.operators.joins import lookup_join
 from paygrid.operators.payroll import PayPeriod, ZERO, allowance_month, deduction_totals
+from paygrid.sources.schemas import ACTION_DELETE, ACTION_INSERT, ACTION_UPDATE
 
 
 def _staff_with_units(employees: DataFrame, departments: DataFrame, job_titles: DataFrame) -> DataFrame:
@@ -164,3 +165,25 @@ def payroll_period_totals(payroll_summary) -> DataFrame:
              .when(F.col("_gid") == 3, F.lit("COMPANY")).otherwise(F.lit("ALL")))
     return g.select(level.alias("level"), F.col("fk_company_id").alias("company_id"), "period_year",
                     "period_month", "payroll_rows", "gross_total", "tax_total", "net_total")
+
+
+def payroll_history(payroll_summary: DataFrame, payroll_logs: DataFrame) -> DataFrame:
+    """The life of every payroll row that is stored or was logged, and where the audit log and the stored rows disagree.
+
+    ``finding`` is NO_INSERT for a stored row that no log says was stored,
+    STILL_STORED for one whose last log cancels it, and VANISHED for a missing
+    one that wasn't cancelled last. Double writes of a change count once.
+    """
+    action = F.col("action_type")
+    at = lambda a: F.when(action == a, F.col("action_timestamp"))
+    lives = payroll_logs.where(F.col("fk_payroll_id").isNotNull()).groupBy(F.col("fk_payroll_id").alias("payroll_id")).agg(
+        F.min(at(ACTION_INSERT)).alias("created_at"), F.max(at(ACTION_DELETE)).alias("cancelled_at"),
+        F.count_distinct(F.when(action == ACTION_UPDATE, F.struct("fk_user_id", "action_timestamp"))).alias("changes"),
+        F.bool_or(action == ACTION_INSERT).alias("inserted"), F.max_by(F.struct("fk_company_id", "action_type"), "log_id").alias("last"))
+    stored = payroll_summary.select("payroll_id", F.col("fk_company_id").alias("tenant"), F.lit(True).alias("stored")).dropDuplicates(["payroll_id"])
+    both = stored.join(lives, "payroll_id", "full").fillna({"stored": False, "inserted": False, "changes": 0})
+    cancelled = F.coalesce(F.col("last.action_type") == ACTION_DELETE, F.lit(False))
+    finding = (F.when(F.col("stored") & ~F.col("inserted"), "NO_INSERT").when(F.col("stored") & cancelled, "STILL_STORED")
+               .when(~F.col("stored") & ~cancelled, "VANISHED"))
+    return both.select("payroll_id", F.when(F.col("stored"), F.col("tenant")).otherwise(F.col("last.fk_company_id")).alias("company_id"), "stored",
+                       "created_at", "changes", "cancelled_at", finding.alias("finding"))

@@ -153,6 +153,12 @@ def year_end_statements(spark: SparkSession, tables_dir: str, year: int = CLOSE_
     return rep.year_end_statements(t["employees"], t["payroll_summary"], year)
 
 
+def payroll_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When every payroll row was stored, changed and cancelled, and where audit log and stored rows disagree."""
+    t = Tables(spark, tables_dir)
+    return rep.payroll_history(t["payroll_summary"], t["payroll_logs"])
+
+
 def payroll_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored payroll rows with name and period label, by payroll id."""
     t = Tables(spark, tables_dir)
