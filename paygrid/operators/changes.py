@@ -13,12 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paygrid.functions import ts_lit
 from paygrid.operators.feed import Applied, asked_rows, first_of, requests_of
-from paygrid.operators.grouping import group_min
 from paygrid.operators.ids import assign_ids, next_id
 from paygrid.operators.joins import cut_to_keys, has_key, lookup_join
-from paygrid.sources.schemas import SCHEMAS
 
 
 def _split(r: DataFrame, cols) -> Applied:

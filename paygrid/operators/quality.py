@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrid.functions import blank_as_null, is_blank, money_lit, ts_lit
-from paygrid.operators.grouping import group_min
 from paygrid.operators.joins import lookup_join, pair_all
 from paygrid.operators.payroll import rules_of
 from paygrid.sources.schemas import (
