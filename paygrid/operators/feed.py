@@ -53,6 +53,14 @@ def earlier_use(df: DataFrame, keys, flag: str) -> DataFrame:
     return out.withColumn(flag, F.col("request_seq") > F.col("_first_seq")).drop("_first_seq")
 
 
+def earliest_claims(requests: DataFrame, keys: list[list[str]]) -> DataFrame:
+    """The requests that are the first to use each of ``keys``, every one a list of columns (NULLs equal)."""
+    later = [f"_later_{i}" for i in range(len(keys))]
+    for key, flag in zip(keys, later):
+        requests = earlier_use(requests, key, flag)
+    return requests.where(~F.greatest(F.lit(False), *later)).drop(*later)
+
+
 def first_of(conditions: list[tuple[str, Column]], accepted: str = "ACCEPTED") -> Column:
     """The label of the first condition that holds, else ``accepted``."""
     expr = None

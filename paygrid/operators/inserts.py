@@ -17,6 +17,10 @@ from paygrid.operators.joins import cut_to_keys, has_key
 from paygrid.operators.payroll import rules_of
 from paygrid.sources.schemas import PASSWORD_PLACEHOLDER, RULE_TARGETS
 
+# What at most one employee or payroll row can have; the earliest request to use it wins.
+HIRE_KEYS = [["employee_id"], ["company_id", "_nid"]]
+PAYROLL_KEYS = [["payroll_id"], ["employee_id", "period_month", "period_year"]]
+
 
 def _too_long(col: str, n: int):
     return F.octet_length(F.col(col)) > F.lit(n)
@@ -118,7 +122,7 @@ def add_employees(tables) -> Applied:
     stored = cut_to_keys(employees, "_person", tables["hr_requests"].where(F.col("op") == "ADD_EMPLOYEE").select(person), "_person")
     stored = stored.select(F.col("fk_company_id").alias("_sc"), blank_as_null("national_id").alias("_sn"))
     r = has_key(r, stored, [("company_id", "_sc"), ("_nid", "_sn")], "_nid_stored", null_safe=True)
-    r = earlier_use(r, ["company_id", "_nid"], "_nid_before")
+    r = earlier_use(r, HIRE_KEYS[1], "_nid_before")
     r = r.withColumn("outcome", first_of([
         ("MISSING_KEY", F.col("employee_id").isNull()),
         ("DUPLICATE_KEY", F.col("_dup_key")),
@@ -201,7 +205,7 @@ def add_payrolls(tables) -> Applied:
     stored = asked_rows(tables, "payroll_summary", "fk_employee_id", "employee_id", "ADD_PAYROLL").select(
         F.col("fk_employee_id").alias("_pe"), F.col("period_month").alias("_pm"), F.col("period_year").alias("_py"))
     r = has_key(r, stored, [("employee_id", "_pe"), ("period_month", "_pm"), ("period_year", "_py")], "_period_stored")
-    r = earlier_use(r, ["employee_id", "period_month", "period_year"], "_period_before")
+    r = earlier_use(r, PAYROLL_KEYS[1], "_period_before")
     nulls = F.lit(False)
     for c in ("employee_id", "company_id", "period_month", "period_year", "gross_salary", "net_salary", "total_tax"):
         nulls = nulls | F.col(c).isNull()

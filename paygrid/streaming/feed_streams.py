@@ -1,16 +1,19 @@
 """The change feed read as a stream, with checkpoints so restarts lose and repeat nothing.
 
-The feed is read from the table's folder as a file stream. Repeated deliveries
-of a request are dropped by request_seq across micro-batches (streaming
-deduplication keeps the seen keys in the state store; there is no watermark,
-so late requests are never dropped). Each micro-batch is written under its
-batch id, so a replayed batch overwrites its own output instead of adding to
-it.
-
-Validation is per request, so it runs on each micro-batch alone. Attendance
-opening and audit logs depend on earlier requests and give ids that rise with
-request_seq; a late request can change both, so those jobs recompute their
-result over all requests seen so far and write it as the batch's snapshot.
+The feed is read from the table's folder as a file stream, without a watermark,
+so late requests are never dropped. Each micro-batch is written under its batch
+id, so a replayed batch overwrites its own output instead of adding to it.
+
+Validation judges each request by itself. Its stream drops repeated deliveries
+by request_seq across micro-batches; the state store keeps the numbers seen.
+
+Attendance opening and audit logs also depend on other requests: of those that
+claim one key (an employee id, say) only the earliest can be accepted, and it
+may arrive last. More requests can thus undo an acceptance, but never a
+rejection. So a micro-batch checks just its own requests against the stored
+tables and keeps them with their claims, and whoever reads the result lets the
+earliest request of each key win. A batch costs what its requests touch,
+however long the feed has run, and no state has to be kept for late requests.
 """
 
 from __future__ import annotations
@@ -20,7 +23,6 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paygrid.operators import changes as ch
 from paygrid.operators import derived as dv
@@ -33,16 +35,16 @@ from paygrid.sources.tables import Tables, read_table, table_path
 
 def feed_stream(spark: SparkSession, tables_dir: str, ops: tuple[str, ...] | None = None,
                 files_per_batch: int = 1) -> DataFrame:
-    """hr_requests as a stream of rows in file order, repeated deliveries dropped.
+    """hr_requests as a stream of rows in file order, as delivered.
 
-    The glob lets the table be one Parquet file or a folder of part files.
+    The table may be one Parquet file or a folder of part files; a stream takes
+    the former only as a pattern, so the path's last letter is written as one.
     """
+    path = table_path(tables_dir, "hr_requests")
     src = (spark.readStream.schema(SCHEMAS["hr_requests"])
            .option("maxFilesPerTrigger", files_per_batch)
-           .parquet(table_path(tables_dir, "hr_requests") + "*"))
-    if ops is not None:
-        src = src.where(F.col("op").isin(*ops))
-    return src.dropDuplicates(["request_seq"])
+           .parquet(f"{path[:-1]}[{path[-1]}]"))
+    return src if ops is None else src.where(F.col("op").isin(*ops))
 
 
 def _run(stream: DataFrame, work_dir: str, handle) -> None:
@@ -69,7 +71,7 @@ def ingest_hr_requests_stream(spark: SparkSession, tables_dir: str, work_dir: st
         checked.where(~F.col("valid")).write.mode("overwrite").parquet(_batch_dir(work, "quarantine", batch_id))
         checked.unpersist()
 
-    _run(feed_stream(spark, tables_dir), work, handle)
+    _run(feed_stream(spark, tables_dir).dropDuplicates(["request_seq"]), work, handle)
     out = [spark.read.parquet(os.path.join(work, part)) for part in ("valid", "quarantine")
            if _has_output(spark, os.path.join(work, part))]
     if not out:
@@ -86,50 +88,58 @@ def _has_output(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _snapshot_job(spark: SparkSession, tables_dir: str, work: str, ops: tuple[str, ...], derive) -> DataFrame:
-    """Keep every distinct request seen, and after each batch recompute ``derive`` over all of them."""
-    seen_root = os.path.join(work, "seen")
+def _checked_requests(spark: SparkSession, tables_dir: str, work: str, ops: tuple[str, ...], check) -> DataFrame:
+    """All distinct requests of the given operations, each as ``check`` judged it among those of its own micro-batch."""
+    checked = os.path.join(work, "checked")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(work, "seen", batch_id))
-        seen = _upto(spark, seen_root, batch_id)
-        tables = Tables(spark, tables_dir, hr_requests=seen)
-        derive(tables).write.mode("overwrite").parquet(_batch_dir(work, "snapshot", batch_id))
+        # Read back in the caller's session: a stream's own session plans without adaptive execution.
+        batch.write.mode("overwrite").parquet(_batch_dir(work, "requests", batch_id))
+        requests = spark.read.schema(SCHEMAS["hr_requests"]).parquet(_batch_dir(work, "requests", batch_id))
+        check(Tables(spark, tables_dir, hr_requests=requests)).write.mode("overwrite").parquet(_batch_dir(work, "checked", batch_id))
 
     _run(feed_stream(spark, tables_dir, ops), work, handle)
-    snap_root = os.path.join(work, "snapshot")
-    if not _has_output(spark, snap_root):
-        tables = Tables(spark, tables_dir, hr_requests=read_table(spark, tables_dir, "hr_requests").limit(0))
-        return derive(tables)
-    snaps = spark.read.parquet(snap_root)
-    last = snaps.select(F.max("batch_id")).scalar()
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
-
-
-def _upto(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """Requests written by batches up to and including batch_id (a replay ignores later leftovers)."""
-    schema = T.StructType([*SCHEMAS["hr_requests"].fields, T.StructField("batch_id", T.LongType())])
-    return (spark.read.schema(schema).parquet(root)
-            .where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id"))
+    if not _has_output(spark, checked):
+        return check(Tables(spark, tables_dir, hr_requests=read_table(spark, tables_dir, "hr_requests").limit(0)))
+    return fd.distinct_requests(spark.read.parquet(checked).drop("batch_id"))
 
 
 def open_attendance_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Empty attendance rows for accepted hires, kept current as the feed streams in."""
+    """Empty attendance rows for accepted hires, kept current as the feed streams in.
+
+    Ids are given when the result is read, in request order.
+    """
     work = work_dir or run_dir(spark, "open_attendance_stream")
+    accepted = (F.col("outcome") == "ACCEPTED").alias("accepted")
 
-    def derive(tables):
-        return dv.open_attendance(ins.add_employees(tables).accepted(), tables["attendance_records"])
+    def check(tables):
+        return ins.add_employees(tables).checked.select("request_seq", "received_at", *_columns(ins.HIRE_KEYS), accepted)
 
-    return _snapshot_job(spark, tables_dir, work, ("ADD_EMPLOYEE",), derive)
+    hires = fd.earliest_claims(_checked_requests(spark, tables_dir, work, ("ADD_EMPLOYEE",), check), ins.HIRE_KEYS)
+    return dv.open_attendance(hires.where("accepted"), read_table(spark, tables_dir, "attendance_records"))
 
 
 def audit_payroll_changes_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Audit log rows for accepted payroll inserts, updates and deletes, kept current as the feed streams in."""
+    """Audit log rows for accepted payroll inserts, updates and deletes, kept current as the feed streams in.
+
+    Ids are given when the result is read, in request order.
+    """
     work = work_dir or run_dir(spark, "audit_payroll_changes_stream")
+    common = ("request_seq", "op", "received_at", "acting_user_id", "payroll_id")
+    accepted = (F.col("outcome") == "ACCEPTED").alias("accepted")
+
+    def check(tables):
+        inserts = ins.add_payrolls(tables).checked.select(*common, "company_id", "employee_id", "period_month", "period_year", accepted)
+        changes = [op(tables).checked.select(*common, "stored_company_id", accepted) for op in (ch.amend_payrolls, ch.delete_payrolls)]
+        return inserts.unionByName(changes[0].unionByName(changes[1]), allowMissingColumns=True)
+
+    ops = ("ADD_PAYROLL", "AMEND_PAYROLL", "DELETE_PAYROLL")
+    rows = _checked_requests(spark, tables_dir, work, ops, check)
+    inserts, updates, deletes = (rows.where(F.col("op") == op) for op in ops)
+    events = dv.payroll_events(fd.earliest_claims(inserts, ins.PAYROLL_KEYS).where("accepted"), updates.where("accepted"),
+                               fd.earliest_claims(deletes.where("accepted"), [["payroll_id"]]))
+    return dv.audit_rows(events, read_table(spark, tables_dir, "payroll_logs"))
 
-    def derive(tables):
-        events = dv.payroll_events(ins.add_payrolls(tables).accepted(), ch.amend_payrolls(tables).accepted(),
-                                   ch.delete_payrolls(tables).accepted())
-        return dv.audit_rows(events, tables["payroll_logs"])
 
-    return _snapshot_job(spark, tables_dir, work, ("ADD_PAYROLL", "AMEND_PAYROLL", "DELETE_PAYROLL"), derive)
+def _columns(keys: list[list[str]]) -> list[str]:
+    return list(dict.fromkeys(c for key in keys for c in key))

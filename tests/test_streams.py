@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from datetime import datetime
+from decimal import Decimal
 
 import pyspark.sql.functions as F
 
 from paygrid.plans import jobs
 from paygrid.streaming import feed_streams
 from paygrid.sources.schemas import TABLES
+from tests.builders import frame
 
 
 def _rows(df):
@@ -61,3 +64,46 @@ def test_attendance_and_audit_streams_equal_batch_after_restart(spark, sf0001):
         _release(root, files)
         got = derive(spark, root, work)
         assert _rows(got) == _rows(batch(spark, root))
+
+
+def test_late_requests_take_keys_back_from_later_ones(spark):
+    """Made-up requests that arrive last-first, each in its own file, with one delivered twice."""
+    at = datetime(2024, 3, 5)
+    hire = dict(op="ADD_EMPLOYEE", company_id=1, department_id=1, job_title_id=1, first_name="A", last_name="B", received_at=at)
+    pay = dict(op="ADD_PAYROLL", company_id=1, employee_id=1, period_month=1, period_year=2024, gross_salary=Decimal(9),
+               net_salary=Decimal(8), total_tax=Decimal(1), received_at=at)
+    feed = [
+        dict(hire, request_seq=9, employee_id=50, national_id="n1"),
+        dict(pay, request_seq=19, payroll_id=70),
+        dict(op="DELETE_PAYROLL", request_seq=29, payroll_id=5, company_id=1, received_at=at),
+        dict(hire, request_seq=8, employee_id=51, national_id="n1"),
+        dict(pay, request_seq=18, payroll_id=71),
+        dict(op="DELETE_PAYROLL", request_seq=28, payroll_id=5, company_id=1, received_at=at),
+        dict(hire, request_seq=7, employee_id=51, national_id="n2", last_name=None),
+        dict(hire, request_seq=9, employee_id=50, national_id="n1"),
+        dict(hire, request_seq=6, employee_id=52, national_id=None),
+        dict(op="AMEND_PAYROLL", request_seq=30, payroll_id=5, received_at=at),
+        dict(op="DELETE_PAYROLL", request_seq=27, payroll_id=5, company_id=2, received_at=at),
+    ]
+    stored = {
+        "companies": [dict(company_id=1), dict(company_id=2)],
+        "departments": [dict(department_id=1, fk_company_id=1)],
+        "job_titles": [dict(job_title_id=1, fk_company_id=1)],
+        "employees": [dict(employee_id=1, fk_company_id=1, national_id="n0")],
+        "payroll_summary": [dict(payroll_id=5, fk_company_id=1, fk_employee_id=1, period_month=12, period_year=2023)],
+    }
+    root = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    for name in TABLES:
+        if name != "hr_requests":
+            frame(spark, name, stored.get(name, [])).write.parquet(os.path.join(root, f"{name}.parquet"))
+    neighbour = os.path.join(root, "hr_requests.parquet_old")
+    frame(spark, "hr_requests", [dict(hire, request_seq=1, employee_id=99)]).write.parquet(neighbour)
+    work = [tempfile.mkdtemp(prefix="run-work-", dir="/tmp") for _ in range(2)]
+    for part in (feed[:3], feed[3:6], feed[6:]):
+        frame(spark, "hr_requests", part).coalesce(1).write.mode("append").parquet(os.path.join(root, "hr_requests.parquet"))
+        hires = feed_streams.open_attendance_stream(spark, root, work[0])
+        logs = feed_streams.audit_payroll_changes_stream(spark, root, work[1])
+    assert [(r.request_seq, r.attendance_id) for r in hires.orderBy("request_seq").collect()] == [(6, 10000)]
+    assert [r.request_seq for r in logs.orderBy("log_id").collect()] == [18, 28, 30]
+    assert _rows(hires) == _rows(jobs.open_attendance(spark, root))
+    assert _rows(logs) == _rows(jobs.audit_payroll_changes(spark, root))
