@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paygrid.functions import is_blank, to_second
 from paygrid.operators.grouping import duplicates
+from paygrid.operators.joins import cut_to_keys
 from paygrid.operators.payroll import rules_of
 from paygrid.session import checkpointed
 from paygrid.sources.schemas import REFERENCES, primary_key
@@ -100,44 +101,49 @@ def _reference_rule(col: str, parent: str) -> str | None:
     return None
 
 
-def all_removals(tables) -> dict[str, DataFrame]:
-    return {rule: removals(tables, rule) for rule in RULES}
+def stored_removals(tables, rules=tuple(RULES)) -> DataFrame:
+    """(rule, removed_id, kept_id) of the given rules, computed in one job and kept in the shared checkpoint folder.
 
+    The references to removed rows and the cleaned tables all use the removals;
+    reading them back from one small table avoids scanning each table again for
+    every use.
+    """
+    return checkpointed(reduce(lambda a, b: a.unionByName(b), [
+        removals(tables, rule).select(F.lit(rule).alias("rule"), "removed_id", "kept_id") for rule in rules]))
 
-def materialised_removals(tables) -> dict[str, DataFrame]:
-    """All rules' removals computed in one job and kept in the shared checkpoint folder.
 
-    The blocker check and the cleaned tables both use every rule's removals;
-    reading them back from one small materialised table avoids scanning each
-    table again for every use.
-    """
-    tagged = reduce(lambda a, b: a.unionByName(b), [
-        rows.select(F.lit(rule).alias("rule"), "removed_id", "kept_id") for rule, rows in all_removals(tables).items()])
-    stored = checkpointed(tagged)
-    return {rule: stored.where(F.col("rule") == F.lit(rule)).select("removed_id", "kept_id") for rule in RULES}
+def by_rule(removed: DataFrame) -> dict[str, DataFrame]:
+    """The removals of each rule by itself."""
+    return {rule: removed.where(F.col("rule") == F.lit(rule)).select("removed_id", "kept_id") for rule in RULES}
 
 
-def blockers(tables, removed: dict[str, DataFrame]) -> DataFrame:
-    """Stored rows, not removed themselves, that reference a removed parent."""
-    out = []
-    own_rule = {RULES[r][0]: r for r in RULES if RULES[r][1] is None}
+def references_to(tables, removed: DataFrame) -> DataFrame:
+    """Every reference of a stored row to a removed parent, with the surviving parent's id as ``kept_id``.
+
+    Each child table is scanned once: its rows are spread into one row per
+    reference, cut to the removed parents' hash buckets while they are read, and
+    joined to the removals of all rules together.
+    """
+    columns: dict[str, list] = {}
     for child, col, parent, _kind in REFERENCES:
         rule = _reference_rule(col, parent)
-        if rule is None:
-            continue
-        cid = primary_key(child)
-        c = tables[child].select(F.col(cid).alias("child_id"), F.col(col).alias("parent_id"))
-        if child in own_rule:
-            c = c.join(removed[own_rule[child]].select(F.col("removed_id").alias("_self")),
-                       F.col("child_id") == F.col("_self"), "left_anti")
-        elif child == "pay_rules":
-            gone = reduce(lambda a, b: a.unionByName(b), [
-                removed[r].select(F.col("removed_id").alias("_self")) for r in RULES if RULES[r][0] == "pay_rules"])
-            c = c.join(gone, F.col("child_id") == F.col("_self"), "left_anti")
-        hit = c.join(removed[rule].select(F.col("removed_id").alias("_p")), F.col("parent_id") == F.col("_p"), "left_semi")
-        out.append(hit.select(F.lit(parent).alias("parent_table"), "parent_id", F.lit(child).alias("child_table"),
-                              "child_id").distinct())
-    return reduce(lambda a, b: a.unionByName(b), out)
+        if rule is not None:
+            columns.setdefault(child, []).append(F.struct(
+                F.lit(parent).alias("parent_table"), F.lit(col).alias("child_column"), F.lit(rule).alias("rule"), F.col(col).alias("removed_id")))
+    spread = reduce(lambda a, b: a.unionByName(b), [
+        tables[child].select(F.lit(child).alias("child_table"), F.col(primary_key(child)).alias("child_id"), F.inline(F.array(*refs)))
+        for child, refs in columns.items()])
+    parent = F.struct("rule", "removed_id")
+    spread = cut_to_keys(spread.withColumn("_parent", parent), "_parent", removed.withColumn("_parent", parent), "_parent")
+    return spread.drop("_parent").join(removed, ["rule", "removed_id"])
+
+
+def blockers(tables, removed: DataFrame) -> DataFrame:
+    """Stored rows, not removed themselves, that reference a removed parent."""
+    table_of = F.create_map(*[F.lit(x) for rule, (table, _kind, _key) in RULES.items() for x in (rule, table)])
+    gone = removed.select(table_of[F.col("rule")].alias("child_table"), F.col("removed_id").alias("child_id"))
+    return (references_to(tables, removed).join(gone, ["child_table", "child_id"], "left_anti")
+            .select("parent_table", F.col("removed_id").alias("parent_id"), "child_table", "child_id").distinct())
 
 
 def dedupe_tables(tables, removed: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -160,19 +166,8 @@ REPARENT_PARENTS = ("dedupe_companies", "dedupe_departments", "dedupe_job_titles
 
 def reparent_changes(tables) -> DataFrame:
     """Child references to removed duplicate parents, with the surviving parent's id."""
-    removed = {rule: removals(tables, rule) for rule in REPARENT_PARENTS}
-    out = []
-    for child, col, parent, _kind in REFERENCES:
-        rule = _reference_rule(col, parent)
-        if rule is None:
-            continue
-        cid = primary_key(child)
-        c = tables[child].select(F.col(cid).alias("child_id"), F.col(col).alias("old_value"))
-        m = removed[rule].select(F.col("removed_id").alias("_r"), F.col("kept_id").alias("new_value"))
-        hit = c.join(m, F.col("old_value") == F.col("_r"), "inner")
-        out.append(hit.select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), "child_id",
-                              "old_value", "new_value").distinct())
-    return reduce(lambda a, b: a.unionByName(b), out)
+    return references_to(tables, stored_removals(tables, REPARENT_PARENTS)).select(
+        "child_table", "child_column", "child_id", F.col("removed_id").alias("old_value"), F.col("kept_id").alias("new_value")).distinct()
 
 
 def apply_reparent(tables, changes: DataFrame) -> dict[str, DataFrame]:

@@ -313,11 +313,11 @@ def dedupe_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                now: dt.datetime = RUN_AT) -> DataFrame:
     """Blocking child rows of all duplicate removals; with none, writes every table cleaned."""
     t = _dedupe_tables(spark, tables_dir)
-    removed = dd.materialised_removals(t)
+    removed = dd.stored_removals(t)
     blockers = dd.blockers(t, removed)
     if out_dir is not None:
         from paygrid.plans.apply import commit_dedupe
-        commit_dedupe(t, removed, blockers, out_dir, now)
+        commit_dedupe(t, dd.by_rule(removed), blockers, out_dir, now)
     return blockers
 
 

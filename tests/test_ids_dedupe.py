@@ -55,7 +55,7 @@ def test_dedupe_is_idempotent_and_companies_exempt_missing_tax_numbers(spark):
         {"company_id": 5, "company_name": "E", "tax_number": ""}, {"company_id": 6, "company_name": "F",
                                                                      "tax_number": ""}])
     assert [tuple(r) for r in dd.removals(t, "dedupe_companies").collect()] == [(2, 1)]
-    removed = dd.all_removals(t | {"users": spark.createDataFrame([], "user_id long, company_id long, username string")})
+    removed = dd.by_rule(dd.stored_removals(t | {"users": spark.createDataFrame([], "user_id long, company_id long, username string")}))
     t2 = t.with_tables(companies=dd.without(t["companies"], "company_id", removed["dedupe_companies"]))
     assert dd.removals(t2, "dedupe_companies").count() == 0
 
@@ -69,13 +69,35 @@ def test_blockers_stop_dedupe_of_used_parent(spark):
                employees=[{"employee_id": 100, "fk_company_id": 1, "fk_department_id": 11, "fk_job_title_id": 1,
                            "first_name": "A", "last_name": "B", "hire_date": ts("2025-01-01 00:00:00")}])
     t["users"] = spark.createDataFrame([], "user_id long, company_id long, username string")
-    removed = dd.all_removals(t)
+    removed = dd.stored_removals(t)
     got = [tuple(r) for r in dd.blockers(t, removed).collect()]
     assert got == [("departments", 11, "employees", 100)]
     changes = [tuple(r) for r in dd.reparent_changes(t).collect()]
     assert changes == [("employees", "fk_department_id", 100, 11, 10)]
 
 
+def test_references_of_one_row_to_several_removed_parents(spark):
+    hired = dict(fk_company_id=1, fk_job_title_id=21, first_name="A", last_name="B", hire_date=ts("2025-01-01 00:00:00"))
+    t = tables(spark,
+               companies=[{"company_id": 1, "tax_number": "t"}, {"company_id": 2, "tax_number": "t"}],
+               departments=[{"department_id": 10, "fk_company_id": 1, "department_name": "Sales"},
+                            {"department_id": 11, "fk_company_id": 1, "department_name": "Sales"}],
+               job_titles=[{"job_title_id": 20, "fk_company_id": 1, "title_name": "Clerk"},
+                           {"job_title_id": 21, "fk_company_id": 1, "title_name": "Clerk"},
+                           {"job_title_id": 11, "fk_company_id": 2, "title_name": "Clerk"}],
+               employees=[dict(hired, employee_id=100, fk_department_id=11, national_id="n"),
+                          dict(hired, employee_id=101, fk_department_id=11, national_id="n"),
+                          dict(hired, employee_id=102, fk_department_id=None, national_id="m")] * 2)
+    t["users"] = spark.createDataFrame([], "user_id long, company_id long, username string")
+    got = sorted(tuple(r) for r in dd.blockers(t, dd.stored_removals(t)).collect())
+    assert got == [("companies", 2, "job_titles", 11), ("departments", 11, "employees", 100),
+                   ("job_titles", 21, "employees", 100), ("job_titles", 21, "employees", 102)]
+    changes = {tuple(r) for r in dd.reparent_changes(t).collect()}
+    assert changes == {("job_titles", "fk_company_id", 11, 2, 1)} | {
+        ("employees", "fk_job_title_id", e, 21, 20) for e in (100, 101, 102)} | {
+        ("employees", "fk_department_id", e, 11, 10) for e in (100, 101)}
+
+
 def test_logs_by_second_truncates(spark):
     t = tables(spark, payroll_logs=[
         {"log_id": 1, "fk_payroll_id": 7, "fk_company_id": 1, "action_type": "X",

@@ -8,6 +8,7 @@ import io
 import pytest
 
 from paygrid.plans import jobs
+from paygrid.sources.schemas import REFERENCES, TABLES
 
 JOBS = ["payroll_run", "payroll_run_rejects", "tax_bracket", "employee_report", "pay_component_breakdown",
         "check_foreign_keys", "check_unique_keys", "reconcile_payroll", "dedupe_allowances", "delete_employees",
@@ -86,3 +87,10 @@ def _plan_text(df) -> str:
     with contextlib.redirect_stdout(out):
         df.explain()
     return out.getvalue()
+
+
+def test_dedupe_all_scans_each_child_table_once(spark, sf0001):
+    plan = _plan(jobs.dedupe_all(spark, sf0001)).split("\n\n")
+    scans = [part for part in plan if "Scan parquet" in part and "Location:" in part]
+    read = [name for part in scans for name in TABLES if f"/{name}.parquet" in part]
+    assert sorted(read) == sorted({child for child, *_ in REFERENCES})
