@@ -7,10 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
-from paygrid.llm.decontamination import contaminated, contamination, decontaminate, n_hit
+from paygrid.llm.decontamination import BenchmarkIndex, contaminated, contamination, decontaminate, n_hit
 from paygrid.llm.quality_rules import apply_quality_rules, quality
 from paygrid.llm.simhash_dedup import drop_near_duplicates, near_duplicates
 from paygrid.llm.substring_dedup import remove_repeats
@@ -44,6 +45,14 @@ def test_benchmark_windows_are_found_word_by_word(spark, slice_bytes):
         assert (found[i]["n_words"], found[i]["n_hit"], found[i]["items"]) == (len(own), len(hit), sorted(names))
 
 
+def test_benchmark_windows_with_equal_hashes_are_told_apart(monkeypatch):
+    monkeypatch.setattr("paygrid.llm.decontamination.window_hashes", lambda ids, n: ids[: max(0, len(ids) - n + 1)] % np.uint64(2))
+    index = BenchmarkIndex([("a", b"x y z"), ("b", b""), ("c", b"p q r x y"), ("d", b"Y, z q"), ("e", b"z")], window=2)
+    hit, found = index.find(b"y z n x y q p q".split())
+    assert hit.tolist() == [True, True, False, True, True, False, True, True]
+    assert found == {"a", "c", "d", "e"}
+
+
 def test_decontamination_keeps_clean_documents_and_their_columns(spark):
     texts = odd_texts()
     docs = documents(spark, texts)
