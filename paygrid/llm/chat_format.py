@@ -1,7 +1,8 @@
 """Chat formatting: records in any known layout become one training text with a loss mask.
 
 The nested field paths of each record are hashed, and the hash selects the
-mapping from that layout to canonical turns (role and text). Everything is
+mapping from that layout to canonical turns (role and text). Only paths that
+some layout reads count, so records may carry any other fields. Everything is
 built from Spark's own functions.
 
 The template writes a turn as ``<s>[INST]role``, a line break, the text and
@@ -22,10 +23,13 @@ OPEN, CLOSE, END = "<s>[INST]", "[/INST]", "</s>"
 PLAIN = r"(<|\[)(\\*)(/?s>|/?INST\])"
 ESCAPED = r"(<|\[)\\(\\*)(/?s>|/?INST\])"
 
+#: Texts of any length that a column can hold are read.
+JSON = {"maxStringLen": str(2**31 - 1)}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """``paths``: the field paths records of this layout have. ``turns``: a parsed record's array of (role, text)."""
+    """``paths``: the fields that carry its turns, written ``list[].field`` for a list of objects. ``turns``: a parsed record's array of (role, text)."""
 
     name: str
     paths: tuple[str, ...]
@@ -39,42 +43,69 @@ def _turn(role: str | Column, text: Column) -> Column:
 def _listed(path: str, role: str, text: str, names: dict[str, str] | None = None) -> Callable[[Column], Column]:
     """Turns from a list of objects; ``names`` translates role names."""
     def turns(record: Column) -> Column:
-        items = F.variant_get(record, f"$.{path}", f"array<struct<{role}:string,{text}:string>>")
         named = lambda r: F.coalesce(*[F.when(r == old, new) for old, new in (names or {}).items()], r)
-        return F.transform(items, lambda x: _turn(named(x[role]), x[text]))
+        return F.transform(record[path], lambda x: _turn(named(x[role]), x[text]))
     return turns
 
 
 def _fields(**roles: str) -> Callable[[Column], Column]:
     """Turns from single fields, in order: role=field, or role=field+field to join two by an empty line."""
     def turns(record: Column) -> Column:
-        return F.array(*[_turn(role, F.concat_ws("\n\n", *[F.variant_get(record, f"$.{f}", "string") for f in fields.split("+")])) for role, fields in roles.items()])
+        return F.array(*[_turn(role, F.concat_ws("\n\n", *[record[f] for f in fields.split("+")])) for role, fields in roles.items()])
     return turns
 
 
 LAYOUTS = (
-    Layout("messages", ("OBJECT<messages: ARRAY<OBJECT<content, role>>>",), _listed("messages", "role", "content")),
-    Layout("conversations", ("OBJECT<conversations: ARRAY<OBJECT<from, value>>>",),
+    Layout("messages", ("messages[].content", "messages[].role"), _listed("messages", "role", "content")),
+    Layout("conversations", ("conversations[].from", "conversations[].value"),
            _listed("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
-    Layout("prompt", ("OBJECT<completion, prompt>",), _fields(user="prompt", assistant="completion")),
-    Layout("instruction", ("OBJECT<instruction, output>",), _fields(user="instruction", assistant="output")),
-    Layout("instruction with input", ("OBJECT<input, instruction, output>",), _fields(user="instruction+input", assistant="output")),
+    Layout("prompt", ("completion", "prompt"), _fields(user="prompt", assistant="completion")),
+    Layout("instruction", ("instruction", "output"), _fields(user="instruction", assistant="output")),
+    Layout("instruction with input", ("input", "instruction", "output"), _fields(user="instruction+input", assistant="output")),
 )
 
 
-def field_paths(record: Column) -> Column:
-    """The names and nesting of a parsed record's fields, without the types of their values."""
-    return F.regexp_replace(F.schema_of_variant(record), r": [A-Z_]+(\([0-9, ]+\))?(?=[,>])", "")
+def _lists(layouts: tuple[Layout, ...]) -> dict[str, list[str]]:
+    """The lists that layouts read, each with the fields of its objects."""
+    lists: dict[str, list[str]] = {}
+    for name, _, field in sorted({p.partition("[].") for x in layouts for p in x.paths if "[]." in p}):
+        lists.setdefault(name, []).append(field)
+    return lists
+
+
+def field_paths(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """Which of the paths that layouts read a JSON record has, in order; null if it is no JSON object.
+
+    An empty list counts as having the fields of the first layout that reads it.
+    """
+    known = sorted({p for x in layouts for p in x.paths})
+    lists = _lists(layouts)
+    items = F.from_json(record, ", ".join(f"`{name}` array<string>" for name in lists), JSON) if lists else None
+    none = F.array().cast("array<string>")
+
+    def inner(name: str) -> Column:
+        first = next(own for x in layouts if (own := [p for p in x.paths if p.startswith(f"{name}[].")]))
+        fields = F.flatten(F.transform(items[name], lambda item: F.coalesce(F.json_object_keys(item), none)))
+        return F.coalesce(F.when(F.size(items[name]) == 0, F.array(*map(F.lit, first))).otherwise(
+            F.transform(fields, lambda field: F.concat(F.lit(f"{name}[]."), field))), none)
+
+    return F.array_intersect(F.array(*map(F.lit, known)), F.concat(F.json_object_keys(record), *map(inner, lists)))
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``records`` with ``fingerprint``, ``layout`` and ``turns`` in place of the JSON text ``record``.
 
-    Turns are null where the text is no JSON or no layout has its fingerprint;
-    the fingerprint then tells which mapping is missing.
+    Turns are null where the text is no JSON object, where no layout has its
+    fingerprint (which then tells the mapping that is missing), and where a list
+    of turns holds anything but objects. An empty list gives no turns.
     """
-    parsed = records.withColumn(record, F.try_parse_json(record)).withColumn("fingerprint", F.xxhash64(field_paths(F.col(record))))
-    known = [(F.col("fingerprint").isin(*[F.xxhash64(F.lit(p)) for p in x.paths]), x) for x in layouts]
+    plain = sorted({p for x in layouts for p in x.paths if "[]." not in p})
+    schema = ", ".join([f"`{name}` string" for name in plain] + [
+        f"`{name}` array<struct<{','.join(f'`{field}`:string' for field in fields)}>>" for name, fields in _lists(layouts).items()])
+    digest = lambda paths: F.xxhash64(F.array_join(paths, ","))
+    parsed = (records.withColumn("fingerprint", digest(field_paths(F.col(record), layouts)))
+              .withColumn(record, F.from_json(record, schema, JSON)))
+    known = [(F.col("fingerprint") == digest(F.array(*map(F.lit, sorted(x.paths)))), x) for x in layouts]
     return (parsed.withColumn("layout", F.coalesce(*[F.when(fits, x.name) for fits, x in known]))
             .withColumn("turns", F.coalesce(*[F.when(fits, x.turns(F.col(record))) for fits, x in known])).drop(record))
 

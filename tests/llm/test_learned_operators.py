@@ -166,6 +166,12 @@ def test_chats_of_every_layout_survive_formatting(spark):
                ({"prompt": "p", "completion": tricky}, [("user", "p"), ("assistant", tricky)]),
                ({"instruction": "do", "input": "x", "output": "y"}, [("user", "do\n\nx"), ("assistant", "y")]),
                ({"messages": [{"role": "odd\nrole", "content": "t"}]}, [("odd\nrole", "t")]),
+               ({"id": 7, "messages": [{"content": "a", "role": "user", "name": "n"}, {"content": "b", "role": "assistant"}], "meta": {"prompt": "m"}}, [("user", "a"), ("assistant", "b")]),
+               ({"messages": [], "id": "e"}, []),
+               ({"conversations": []}, []),
+               ({"prompt": None, "completion": "c", "score": 0.5}, [("user", ""), ("assistant", "c")]),
+               ({"messages": "not a list"}, None),
+               ({"messages": [{"content": "a"}]}, None),
                ({"unknown": 1}, None)]
     table = spark.createDataFrame([(i, json.dumps(r)) for i, (r, _) in enumerate(records)] + [(99, "no json"), (100, None)], "id long, record string")
     written = format_turns(canonical_turns(table)).withColumn("formatted", formatted_text())
@@ -176,6 +182,14 @@ def test_chats_of_every_layout_survive_formatting(spark):
     assert rows[99]["turns"] is None and rows[100]["turns"] is None
 
 
+def test_very_long_chats_are_read_whole(spark):
+    # Made-up turns beyond the length at which parsers often stop.
+    text = F.repeat(F.lit("ab"), 11_000_000)
+    record = F.to_json(F.struct(F.array(F.struct(text.alias("content"), F.lit("user").alias("role")), F.struct(F.lit("c").alias("content"), F.lit("assistant").alias("role"))).alias("messages")))
+    row = canonical_turns(spark.range(1).select(record.alias("record"))).select("layout", F.transform("turns", lambda t: F.length(t["text"])).alias("sizes")).first()
+    assert (row["layout"], row["sizes"]) == ("messages", [22_000_000, 1])
+
+
 def test_edit_distance_within_the_band():
     chance = random.Random(5)
     for _ in range(5000):
