@@ -89,6 +89,18 @@ def cut_to_keys(stored: DataFrame, column: str, requests: DataFrame, key: str) -
     before any shuffle, by the hash buckets of the requested keys. A few rows
     with other keys can stay, so an exact join has to follow. NULLs are cut.
     """
-    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(KEY_BUCKETS)).cast("int")
-    buckets = requests.where(F.col(key).isNotNull()).select(bucket(key).alias("_bucket")).distinct()
-    return stored.where(F.col(column).isNotNull()).join(F.broadcast(buckets), bucket(column) == F.col("_bucket"), "left_semi")
+    return stored.where(F.col(column).isNotNull()).join(_buckets(requests, key), _bucket(column) == F.col("_bucket"), "left_semi")
+
+
+def left_by_keys(stored: DataFrame, column: str, requests: DataFrame, key: str) -> DataFrame:
+    """The rows of ``stored`` that ``cut_to_keys`` cuts off, NULLs included."""
+    bucket = F.when(F.col(column).isNotNull(), _bucket(column))
+    return stored.join(_buckets(requests, key), bucket == F.col("_bucket"), "left_anti")
+
+
+def _bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _buckets(requests: DataFrame, key: str) -> DataFrame:
+    return F.broadcast(requests.where(F.col(key).isNotNull()).select(_bucket(key).alias("_bucket")).distinct())

@@ -111,25 +111,33 @@ def contract_salary(employees: DataFrame, job_titles: DataFrame, contracts: Data
 
 # ---------------------------------------------------------------- ledger of the month
 
-def allowance_month(allowances: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
-    """The month's allowance rows, one per id, with the type's taxable flag and name."""
-    rows = allowances.where(period.contains("payment_date")).select(
-        "emp_allowance_id", "fk_employee_id", "fk_allowance_type_id", "amount")
+def typed_allowances(allowances: DataFrame, pay_rules: DataFrame, *by: str) -> DataFrame:
+    """Allowance rows, one per id and values of ``by``, with the type's taxable flag and name."""
+    rows = allowances.select("emp_allowance_id", "fk_employee_id", "fk_allowance_type_id", "amount", *by)
     types = rules_of(pay_rules, "ALLOWANCE_TYPE").select(
         F.col("rule_id").alias("_tid"), F.col("is_taxable").alias("_taxable"), F.col("rule_name").alias("_tname"))
     typed = lookup_join(rows, types, [("fk_allowance_type_id", "_tid")], "left")
-    return (typed.groupBy("fk_employee_id", "emp_allowance_id")
+    return (typed.groupBy("fk_employee_id", "emp_allowance_id", *by)
             .agg(F.max("amount").alias("amount"),
                  F.max(F.coalesce(F.col("_taxable") == F.lit(1), F.lit(False))).alias("taxable"),
                  F.max("_tname").alias("type_name")))
 
 
+def allowance_month(allowances: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
+    """The month's allowance rows, one per id, with the type's taxable flag and name."""
+    return typed_allowances(allowances.where(period.contains("payment_date")), pay_rules)
+
+
+def allowance_sums() -> list[Column]:
+    """Taxable and exempt sums of typed allowance rows."""
+    return [F.sum(F.when(F.col("taxable"), F.col("amount"))).cast(SUMS).alias("taxable_allowances"),
+            F.sum(F.when(~F.col("taxable"), F.col("amount"))).cast(SUMS).alias("exempt_allowances")]
+
+
 def allowance_totals(allowances: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
     """Taxable and exempt allowance sums per employee for the month."""
     rows = allowance_month(allowances, pay_rules, period)
-    return rows.groupBy(F.col("fk_employee_id").alias("_aeid")).agg(
-        F.sum(F.when(F.col("taxable"), F.col("amount"))).cast(SUMS).alias("taxable_allowances"),
-        F.sum(F.when(~F.col("taxable"), F.col("amount"))).cast(SUMS).alias("exempt_allowances"))
+    return rows.groupBy(F.col("fk_employee_id").alias("_aeid")).agg(*allowance_sums())
 
 
 def deduction_totals(deductions: DataFrame, period: PayPeriod) -> DataFrame:
@@ -184,25 +192,27 @@ def shared_rate(pay_rules: DataFrame, period: PayPeriod):
     return rates.select(F.coalesce(F.sum("rate"), F.lit(0)).cast(RATE_SUM)).scalar()
 
 
-def with_rules(g: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
-    """Add slab_id, tax_rate and statutory_rate to rows holding employee_id, company_id and gross.
+def with_bracket(g: DataFrame, pay_rules: DataFrame, *key: str) -> DataFrame:
+    """Add slab_id and tax_rate to rows holding company_id and gross, told apart by ``key``.
 
     The bracket is the tenant's own first, then the global one; among those the
     lowest rule id whose bounds (inclusive, open end 99,999,999,999) hold the
-    unrounded gross. Each employee asks once for its tenant's brackets and once
-    for the global ones. Rates of all versions, tenant and global, add up.
+    unrounded gross. Each row asks once for its tenant's brackets and once for
+    the global ones.
     """
     asked = g.withColumn("_range_of", _income_range(F.col("gross"))).withColumn("_asks", F.explode(F.array("company_id", F.lit(None).cast("long"))))
     b = brackets_by_range(pay_rules)
     met = asked.join(b, asked["_asks"].eqNullSafe(b["_owner"]) & (F.col("_range_of") == F.col("_range"))
                      & F.col("gross").between(F.col("_low"), F.col("_high")), "left")
-    best = met.groupBy("employee_id").agg(F.first(F.struct(*g.columns)).alias("_row"), F.min("_bracket").alias("_best"))
-    out = lookup_join(best.select("_row.*", "_best"), tenant_rates(pay_rules, period), [("company_id", "_tc")])
-    return out.withColumns({
-        "slab_id": F.col("_best.id"),
-        "tax_rate": F.col("_best.rate"),
-        "statutory_rate": (F.coalesce(F.col("_own_rate"), F.lit(0)) + shared_rate(pay_rules, period)).cast(RATE_SUM),
-    }).drop("_best", "_own_rate", "_tc")
+    best = met.groupBy(*key).agg(F.first(F.struct(*g.columns)).alias("_row"), F.min("_bracket").alias("_best"))
+    return best.select("_row.*", F.col("_best.id").alias("slab_id"), F.col("_best.rate").alias("tax_rate"))
+
+
+def with_rules(g: DataFrame, pay_rules: DataFrame, period: PayPeriod) -> DataFrame:
+    """Add slab_id, tax_rate and statutory_rate to employees with company_id and gross; rates of all versions, tenant and global, add up."""
+    out = lookup_join(with_bracket(g, pay_rules, "employee_id"), tenant_rates(pay_rules, period), [("company_id", "_tc")])
+    rate = (F.coalesce(F.col("_own_rate"), F.lit(0)) + shared_rate(pay_rules, period)).cast(RATE_SUM)
+    return out.withColumn("statutory_rate", rate).drop("_own_rate", "_tc")
 
 
 # ---------------------------------------------------------------- the whole calculation
@@ -226,8 +236,11 @@ def payroll_calculation(tables, period: PayPeriod, paid: DataFrame | None = None
     already = stored.where((F.col("period_month") == F.lit(period.month)) & (F.col("period_year") == F.lit(period.year)))
     g = has_key(g, already, [("employee_id", "fk_employee_id")], "already_paid")
 
-    g = with_rules(g, tables["pay_rules"], period)
+    return with_net_pay(with_rules(g, tables["pay_rules"], period))
+
 
+def with_net_pay(g: DataFrame) -> DataFrame:
+    """Add taxes, net pay and the reject reason to rows that have gross, deductions and the rates."""
     income_tax = F.col("gross") * F.col("tax_rate") * PERCENT()
     cut = F.col("gross") * F.col("statutory_rate")
     g = g.withColumns({"income_tax": income_tax, "statutory_cut": cut})

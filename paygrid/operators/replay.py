@@ -215,7 +215,7 @@ def _outcome() -> Column:
     return _by_op(judge, "'UNKNOWN_OP'")
 
 
-def _accepted(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def accepted_changes(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Requests that add rows, and the keys that accepted deletes remove."""
     accepted = judged.where("outcome = 'ACCEPTED'")
     adds = accepted.where("op != 'UPSERT_ATTENDANCE' OR TARGET = 0")
@@ -246,7 +246,7 @@ def judge_requests(tables) -> DataFrame:
     stored = [cut_to_keys(frame, "key", asked, "key") for frame in [*stored, rules]]
     stored = saved(reduce(DataFrame.unionByName, stored).groupBy("born", "key", "owners").agg(F.count("*").alias("rows")), "stored-rows")
     while True:
-        adds, removals = _accepted(judged)
+        adds, removals = accepted_changes(judged)
         alive = with_ends(stored.unionByName(births.join(adds.select(F.col("request_seq").alias("born")), "born", "left_semi")), removals)
         moments = F.explode(F.array(F.struct(F.col("born").alias("seq"), F.col("rows").alias("change")), F.struct(F.col("died").alias("seq"), (-F.col("rows")).alias("change"))))
         changes = alive.select("key", moments.alias("m")).select("key", "m.*").where("seq IS NOT NULL").groupBy("key", "seq").agg(F.sum("change").alias("change"))
@@ -277,7 +277,7 @@ def _changed(rows: DataFrame, requests: DataFrame, on: dict[str, str], columns:
 def apply_requests(tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Every request with its outcome, and all tables as the last request leaves them, ``users`` included."""
     judged = judge_requests(tables)
-    adds, removals = _accepted(judged)
+    adds, removals = accepted_changes(judged)
     removals = saved(removals, "removals")
     accepted = judged.where("outcome = 'ACCEPTED'")
     of = lambda op: accepted.where(F.col("op") == op)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygrid.operators import changes as ch
+from paygrid.operators import contract_history as hist
 from paygrid.operators import dedupe as dd
 from paygrid.operators import derived as dv
 from paygrid.operators import exports as ex
@@ -23,6 +24,7 @@ from paygrid.operators import inserts as ins
 from paygrid.operators import migrate as mg
 from paygrid.operators import quality as qa
 from paygrid.operators import reports as rep
+from paygrid.operators import retro as rt
 from paygrid.operators.feed import distinct_requests
 from paygrid.operators import payroll as pay
 from paygrid.sources.schemas import STORED_TABLES, primary_key
@@ -159,6 +161,16 @@ def payroll_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.payroll_history(t["payroll_summary"], t["payroll_logs"])
 
 
+def contract_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when the multiplier and fixed extra of each active contract held, as the change feed revised them."""
+    return hist.contract_history(Tables(spark, tables_dir))
+
+
+def retro_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What employees are still owed, or owe, for paid months whose ledger the change feed altered."""
+    return rt.retro_pay(Tables(spark, tables_dir))
+
+
 def payroll_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored payroll rows with name and period label, by payroll id."""
     t = Tables(spark, tables_dir)
