@@ -12,6 +12,7 @@ import math
 import random
 import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ WORD = re.compile(r"[^\s()<>\[\]{}]*+")
 NEXT_WORD = re.compile(r"[\s()<>\[\]{}]*+[^\s()<>\[\]{}]*+")
 
 WINDOW, OVERLAP, MARGIN = 64, 32, 16
+BATCH = 256
 TRAINING_DOCUMENTS = 1000
 TRAINING_WINDOWS = 4
 
@@ -116,24 +118,12 @@ def find_by_model(text: str, model: Tagger) -> list[Span]:
     """Finds of the tagger that pass their checks.
 
     Every kind holds a digit or an at sign, so only the surroundings of those
-    are read, in overlapping windows. Where windows overlap, their scores are
-    averaged, with more weight for the window that has the character nearer to
-    its middle; tags are then chosen for the whole stretch at once.
+    are read. Tags are chosen for a whole stretch at once.
     """
-    found, at = [], 0
+    found = []
     for low, high in _stretches(text):
-        codes = encode(text[low:high])
-        size = len(codes)
-        starts = np.arange(0, max(1, size - OVERLAP), WINDOW - OVERLAP)
-        padded = np.concatenate((codes, np.zeros(WINDOW, np.int64)))
-        weight = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(float)
-        total, weights = np.zeros((size + WINDOW, len(model.p["out_bias"]))), np.zeros(size + WINDOW)
-        for some in np.array_split(starts, math.ceil(len(starts) / 256)):
-            for start, scores in zip(some, model.scores(padded[some[:, None] + np.arange(WINDOW)]), strict=True):
-                total[start : start + WINDOW] += scores * weight[:, None]
-                weights[start : start + WINDOW] += weight
-        tags = model.best_tags(total[:size] / weights[:size, None])
-        at = 0
+        tags = model.best_tags(_scores(text[low:high], model))
+        at, size = 0, high - low
         while at < size:
             end = at + 1
             if tags[at]:
@@ -145,6 +135,30 @@ def find_by_model(text: str, model: Tagger) -> list[Span]:
     return [s for s in found if passes(s[0], text[s[1] : s[2]]) and (s[0] != "email" or DOMAIN.search(text, *s[1:]) and "@" in text[s[1] : s[2]])]
 
 
+def _scores(stretch: str, model: Tagger) -> Iterator[np.ndarray]:
+    """The tag scores of each character, from overlapping windows.
+
+    Where windows overlap, their scores are averaged, with more weight for the
+    window that has the character nearer to its middle. Only one batch of
+    windows is in memory, whatever the length of the stretch.
+    """
+    step, last = WINDOW - OVERLAP, max(1, len(stretch) - OVERLAP)
+    weight = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(float)[:, None]
+    open_total, open_weight = np.zeros((OVERLAP, len(model.p["out_bias"]))), np.zeros((OVERLAP, 1))
+    for first in range(0, last, BATCH * step):
+        starts = np.arange(0, min(last - first, BATCH * step), step)
+        size = starts[-1] + WINDOW
+        codes = encode(stretch[first : first + size])
+        codes = np.pad(codes, (0, size - len(codes)))
+        total, weights = (np.pad(x, ((0, size - OVERLAP), (0, 0))) for x in (open_total, open_weight))
+        for start, scores in zip(starts, model.scores(codes[starts[:, None] + np.arange(WINDOW)]), strict=True):
+            total[start : start + WINDOW] += scores * weight
+            weights[start : start + WINDOW] += weight
+        done = len(starts) * step if first + BATCH * step < last else len(stretch) - first
+        yield from total[:done] / weights[:done]
+        open_total, open_weight = total[done:], weights[done:]
+
+
 def _stretches(text: str) -> list[tuple[int, int]]:
     """Parts of a text around its words with digits or at signs; near ones are joined.
 
@@ -181,10 +195,10 @@ def find(text: str, model: Tagger | None) -> tuple[list[Span], list[Span]]:
 
 
 def learn(documents: DataFrame, sample: int = TRAINING_DOCUMENTS) -> Tagger | None:
-    """A tagger trained on about ``sample`` documents with digits or at signs, chosen by a hash of their ids, and a few windows of each."""
+    """A tagger trained on about ``sample`` documents with digits or at signs, chosen by a hash of their ids (of their texts where those are missing), and a few windows of each."""
     candidates = documents.select("doc_id", "text").filter(F.col("text").rlike("[0-9@]"))
     share = min(1.0, sample / max(1, candidates.count()))
-    chosen = candidates.filter(F.pmod(F.xxhash64("doc_id", F.lit("pii")), F.lit(1 << 30)) < math.ceil(share * (1 << 30)))
+    chosen = candidates.filter(F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit("pii")), F.lit(1 << 30)) < math.ceil(share * (1 << 30)))
     cut = text_column(lambda t: ([{"text": w, "tags": x} for w, x in training_windows(t.decode())],), "w array<struct<text:string,tags:array<int>>>", "text")
     rows = chosen.select(cut.alias("c")).select(F.inline("c.w")).collect()
     return train(sorted((r["text"], r["tags"]) for r in rows))

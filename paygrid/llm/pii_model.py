@@ -7,6 +7,8 @@ maximises the likelihood of labelled windows of equal length with Adam.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 SYMBOLS = 130  # padding, any character beyond ASCII, and the ASCII characters
@@ -115,14 +117,20 @@ class Tagger:
                 self.p[k] -= rate * (1 - n / (steps + 1)) * (first[k] / (1 - 0.9**n)) / (np.sqrt(second[k] / (1 - 0.99**n)) + 1e-8)
         return self
 
-    def best_tags(self, scores: np.ndarray) -> list[int]:
-        """The tags with the highest total score for one run of characters (time, tag)."""
-        total, came = scores[0], []
-        for s in scores[1:]:
+    def best_tags(self, scores: Iterable[np.ndarray]) -> bytes:
+        """The tags with the highest total score for one run of characters, whose scores may come one after another.
+
+        For each character only the best way into every tag is kept, one byte each.
+        """
+        total, came = None, bytearray()
+        for s in scores:
+            if total is None:
+                total = s
+                continue
             options = total[:, None] + self.p["step"]
-            came.append(options.argmax(axis=0))
+            came += options.argmax(axis=0).astype(np.uint8).tobytes()
             total = options.max(axis=0) + s
-        found = [int(total.argmax())]
-        for c in reversed(came):
-            found.append(int(c[found[-1]]))
-        return found[::-1]
+        found = bytearray([int(total.argmax())])
+        for at in range(len(came) - len(total), -1, -len(total)):
+            found.append(came[at + found[-1]])
+        return bytes(reversed(found))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import random
@@ -17,7 +18,7 @@ from paygrid.llm.chat_format import canonical_turns, format_turns, formatted_tex
 from paygrid.llm.components import components
 from paygrid.llm.language_id import identify_language, learn_languages
 from paygrid.llm.line_dedup import _small, duplicate_lines, lines_of, near
-from paygrid.llm.pii import _stretches, find, find_by_rule, learn, luhn, personal_data, train, training_windows
+from paygrid.llm.pii import BATCH, OVERLAP, WINDOW, _scores, _stretches, find, find_by_rule, learn, luhn, personal_data, train, training_windows
 from paygrid.llm.pii_model import Tagger, encode
 from paygrid.llm.source_mixing import FEATURES, TopicModel, fit_at_once, fit_by_joins, learn_topics, mix, rake, sample_mixture
 from tests.llm.tables import COLUMNS, documents, odd_texts, words
@@ -214,3 +215,26 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (201, 200)]
     found = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 120), 100), 200: 200, 201: 200}
+
+
+def test_chosen_tags_have_the_highest_total_score():
+    model, chance = Tagger(3, seed=2), np.random.default_rng(2)
+    for length in (1, 2, 6):
+        scores = chance.normal(size=(length, 3))
+        total = lambda tags: sum(s[t] for s, t in zip(scores, tags, strict=True)) + sum(model.p["step"][a, b] for a, b in zip(tags, tags[1:]))
+        assert tuple(model.best_tags(iter(scores))) == max(itertools.product(range(3), repeat=length), key=total)
+
+
+def test_scores_of_a_long_stretch_equal_those_of_all_windows_together():
+    """Also where one batch of windows ends and the next begins."""
+    model, step = Tagger(3), WINDOW - OVERLAP
+    for size in (1, WINDOW, BATCH * step, BATCH * step + OVERLAP, BATCH * step + OVERLAP + 1, 2 * BATCH * step + 50):
+        text = "".join(random.Random(size).choices("0123456789@.-+ a", k=size))
+        codes, total, weights = np.pad(encode(text), (0, WINDOW)), np.zeros((size + WINDOW, 3)), np.zeros(size + WINDOW)
+        for start in range(0, max(1, size - OVERLAP), step):
+            scores = model.scores(codes[None, start : start + WINDOW])[0]
+            for i in range(WINDOW):
+                total[start + i] += scores[i] * min(i + 1, WINDOW - i)
+                weights[start + i] += min(i + 1, WINDOW - i)
+        found = np.array(list(_scores(text, model)))
+        assert found.shape == (size, 3) and np.allclose(found, total[:size] / weights[:size, None], atol=1e-4)
