@@ -152,3 +152,9 @@ def test_entry_posted_and_deleted_again_changes_nothing(spark):
     found = {(r[0], r[2]): r[4:] for r in check_retro(source)}
     assert found == {(1, 11): (0, 0, 0, None), (2, 11): (d("10.00"), d("1.30"), d("-1.30"), None), (3, 11): (None, None, None, "NO_TAX_BRACKET"),
                      (4, 10): (d("1.00"), d("0.12"), d("0.88"), None)}
+
+
+def test_tables_with_nulls_and_repeated_rows(spark, odd_dir):
+    source = Tables(spark, odd_dir)
+    check_history(source)
+    check_retro(source)
