@@ -114,10 +114,10 @@ class Index:
 
     def __init__(self, documents: DataFrame, block_documents: int = BLOCK_DOCUMENTS):
         """Index all ``documents`` in the shared folder; those without text have no terms and aren't found."""
-        counts = stored(counted_blocks(documents, block_documents), "term-counts")
+        counts = stored(counted_blocks(documents, block_documents), "term-counts", large_rows=True)
         self.n_documents, n_terms = counts.agg(F.coalesce(F.sum(F.size("ids")), F.lit(0)), F.sum(F.aggregate("n_terms", F.lit(0).cast("long"), lambda a, b: a + b))).first()
         self.paired = {r["term"]: r["weight"] for r in weights(counts, frequent_terms(counts), self.n_documents).collect()}
-        self.blocks = stored(self._with_impacts(counts, n_terms or 1), "index")
+        self.blocks = stored(self._with_impacts(counts, n_terms or 1), "index", large_rows=True)
 
     def _with_impacts(self, counts: DataFrame, n_terms: int) -> DataFrame:
         kind, n_documents, paired = to_arrow_schema(StructType.fromDDL(INDEX)), self.n_documents, self.paired

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,12 @@ def test_ranking(spark, block, slice_terms):
     assert found == expected
 
 
+def test_a_task_reads_one_block_at_a_time(spark):
+    index = ranked_search.Index(documents(spark, [f"a b{i}" for i in range(12)]).coalesce(1), 2)
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in index.blocks.inputFiles()]
+    assert [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)] == [1] * 6
+
+
 def test_search_of_nothing(spark):
     asked = spark.createDataFrame([(1, "a")], "item long, term string")
     assert ranked_search.Index(documents(spark, [None, ""])).search(asked, "item", 5).count() == 0
