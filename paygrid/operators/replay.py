@@ -11,7 +11,8 @@ counts. So all outcomes are guessed and then judged again, all at once, until
 none changes. A request depends on earlier ones only. Whatever the first guess,
 each pass therefore settles at least the first request that is still wrong, and
 there is only one result that can stand. In practice a pass settles all requests
-whose causes are settled, and few passes are needed.
+whose causes are settled, and few passes are needed. After the first pass, only
+requests are judged again that count rows which the last changes concern.
 """
 
 from __future__ import annotations
@@ -198,7 +199,7 @@ def with_ends(lives: DataFrame, removals: DataFrame) -> DataFrame:
     """Lives (born, owners) with ``died``, the first request after ``born`` that removes one of the owners' rows."""
     changes = removals.withColumn("change", F.lit(1).cast("long"))
     numbered = counted_before(removals, changes).select("key", "n", F.col("seq").alias("died"))
-    spans = lives.select(F.explode("owners").alias("key"), F.col("born").alias("seq")).where("key IS NOT NULL").distinct()
+    spans = cut_to_keys(lives.select(F.explode("owners").alias("key"), F.col("born").alias("seq")), "key", removals, "key").distinct()
     ends = saved(counted_before(spans, changes).join(numbered, ["key", "n"]).select("key", F.col("seq").alias("_born"), "died"), "ends")
     for i in range(2):
         end = ends.select(F.col("key").alias("_owner"), "_born", F.col("died").alias(f"_died{i}"))
@@ -215,12 +216,26 @@ def _outcome() -> Column:
     return _by_op(judge, "'UNKNOWN_OP'")
 
 
+def _removal_keys(deletes: DataFrame) -> DataFrame:
+    return deletes.where(F.col("op").isin(*DELETES)).select(_by_op({op: key_text(*k) for op, k in DELETES.items()}, "NULL").alias("key"), F.col("request_seq").alias("seq"))
+
+
 def accepted_changes(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Requests that add rows, and the keys that accepted deletes remove."""
     accepted = judged.where("outcome = 'ACCEPTED'")
     adds = accepted.where("op != 'UPSERT_ATTENDANCE' OR TARGET = 0")
-    removals = accepted.where(F.col("op").isin(*DELETES)).select(_by_op({op: key_text(*k) for op, k in DELETES.items()}, "NULL").alias("key"), F.col("request_seq").alias("seq"))
-    return adds, removals
+    return adds, _removal_keys(accepted)
+
+
+def _asked_again(asked: DataFrame, changed: DataFrame, births: DataFrame, stored: DataFrame) -> DataFrame:
+    """All that those requests ask which count rows that the ``changed`` requests add or remove, and maybe a few others."""
+    concerned = [births.join(changed.select(F.col("request_seq").alias("born")), "born", "left_semi").select("key")]
+    removals = saved(_removal_keys(changed), "changed-removals")
+    for lives in (births, stored):
+        owned = lives.select("key", F.explode("owners").alias("_owner"))
+        concerned.append(cut_to_keys(owned, "_owner", removals, "key").select("key"))
+    again = cut_to_keys(asked, "key", reduce(DataFrame.unionByName, concerned), "key")
+    return saved(cut_to_keys(asked, "seq", again, "seq"), "asked-again")
 
 
 def judge_requests(tables) -> DataFrame:
@@ -245,18 +260,25 @@ def judge_requests(tables) -> DataFrame:
     rules = tables["pay_rules"].select(F.lit(STORED).cast("long").alias("born"), F.expr("concat(rule_kind, '|', rule_id)").alias("key"), F.array().cast("array<string>").alias("owners"))
     stored = [cut_to_keys(frame, "key", asked, "key") for frame in [*stored, rules]]
     stored = saved(reduce(DataFrame.unionByName, stored).groupBy("born", "key", "owners").agg(F.count("*").alias("rows")), "stored-rows")
+    again, held, made, judges = asked, stored, births, F.lit(True)
     while True:
         adds, removals = accepted_changes(judged)
-        alive = with_ends(stored.unionByName(births.join(adds.select(F.col("request_seq").alias("born")), "born", "left_semi")), removals)
+        removals = saved(removals, "removals")
+        alive = held.unionByName(made.join(adds.select(F.col("request_seq").alias("born")), "born", "left_semi"))
         moments = F.explode(F.array(F.struct(F.col("born").alias("seq"), F.col("rows").alias("change")), F.struct(F.col("died").alias("seq"), (-F.col("rows")).alias("change"))))
-        changes = alive.select("key", moments.alias("m")).select("key", "m.*").where("seq IS NOT NULL").groupBy("key", "seq").agg(F.sum("change").alias("change"))
-        counts = counted_before(asked, changes).groupBy(F.col("seq").alias("request_seq")).agg(*[F.coalesce(F.max(F.when(F.col("name") == c, F.col("n"))), F.lit(0)).alias(c) for c in COUNTS])
-        before = judged.withColumns({"_outcome": F.col("outcome"), "_found": F.col("TARGET") > 0}).drop("outcome", *COUNTS, "settled")
-        now = before.join(counts, "request_seq", "left").fillna(0, list(COUNTS)).withColumn("outcome", _outcome())
-        now = now.withColumn("settled", (F.col("outcome") == F.col("_outcome")) & ((F.col("TARGET") > 0) == F.col("_found")))
-        judged = saved(now.drop("_outcome", "_found"), "requests")
-        if judged.where("NOT settled").isEmpty():
+        changes = with_ends(alive, removals).select("key", moments.alias("m")).select("key", "m.*").where("seq IS NOT NULL").groupBy("key", "seq").agg(F.sum("change").alias("change"))
+        counts = counted_before(again, saved(changes, "changes")).groupBy(F.col("seq").alias("request_seq")).agg(
+            F.lit(True).alias("_judged"), *[F.coalesce(F.max(F.when(F.col("name") == c, F.col("n"))), F.lit(0)).alias(f"_{c}") for c in COUNTS])
+        now = judged.join(counts, "request_seq", "left").withColumns({"_outcome": F.col("outcome"), "_found": F.col("TARGET") > 0})
+        now = now.withColumns({c: F.when(judges, F.coalesce(f"_{c}", F.lit(0))).otherwise(F.col(c)) for c in COUNTS}).withColumn("outcome", _outcome())
+        found = (F.col("op") != "UPSERT_ATTENDANCE") | ((F.col("TARGET") > 0) == F.col("_found"))
+        now = now.withColumn("settled", (F.col("outcome") == F.col("_outcome")) & F.coalesce(found, F.lit(True)))
+        judged = saved(now.drop("_outcome", "_found", "_judged", *[f"_{c}" for c in COUNTS]), "requests")
+        changed = judged.where("NOT settled")
+        if changed.isEmpty():
             return judged.drop("settled")
+        again = _asked_again(asked, changed, births, stored)
+        held, made, judges = cut_to_keys(stored, "key", again, "key"), cut_to_keys(births, "key", again, "key"), F.col("_judged").isNotNull()
 
 
 def _changed(rows: DataFrame, requests: DataFrame, on: dict[str, str], columns: dict[str, str], only: str = "TRUE", keep_null: bool = True) -> DataFrame:

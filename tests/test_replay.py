@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+from paygrid.operators.joins import cut_to_keys, left_by_keys
 from paygrid.operators.replay import apply_requests
 from paygrid.sources.schemas import STORED_TABLES, TABLES
 from paygrid.sources.tables import Tables
@@ -78,3 +79,12 @@ def test_random_requests_on_few_ids(spark):
     tables = Tables(spark, "/nonexistent", verify=False, **{t: frame(spark, t, rows.get(t, [])) for t in TABLES})
     found = check(spark, rows, tables)
     assert {"UNKNOWN_OP", "DUPLICATE_KEY", "NOT_FOUND", "-20004", "-20006"} <= set(found.values())
+
+
+def test_many_requested_keys_still_cut_a_table(spark):
+    """Two million requested keys leave few rows with other keys, and none of the requested rows is lost."""
+    stored, asked = spark.range(-20_000, 20_000).toDF("key"), spark.range(2_000_000).toDF("asked")
+    left = cut_to_keys(stored, "key", asked, "asked")
+    assert left.where("key >= 0").count() == 20_000
+    assert left.count() < 22_000
+    assert left.count() + left_by_keys(stored, "key", asked, "asked").count() == 40_000
