@@ -32,9 +32,12 @@ from paygrid.session import run_dir
 from paygrid.sources.schemas import SCHEMAS
 from paygrid.sources.tables import Tables, read_table, table_path
 
+#: A micro-batch takes waiting files of about so many bytes in all. Each one has a fixed cost, so their number must not follow that of the files.
+BATCH_SIZE = 256 << 20
+
 
 def feed_stream(spark: SparkSession, tables_dir: str, ops: tuple[str, ...] | None = None,
-                files_per_batch: int = 1) -> DataFrame:
+                batch_size: int = BATCH_SIZE) -> DataFrame:
     """hr_requests as a stream of rows in file order, as delivered.
 
     The table may be one Parquet file or a folder of part files; a stream takes
@@ -42,7 +45,7 @@ def feed_stream(spark: SparkSession, tables_dir: str, ops: tuple[str, ...] | Non
     """
     path = table_path(tables_dir, "hr_requests")
     src = (spark.readStream.schema(SCHEMAS["hr_requests"])
-           .option("maxFilesPerTrigger", files_per_batch)
+           .option("maxBytesPerTrigger", batch_size)
            .parquet(f"{path[:-1]}[{path[-1]}]"))
     return src if ops is None else src.where(F.col("op").isin(*ops))
 

@@ -54,6 +54,15 @@ def test_ingest_stream_survives_restart(spark, sf0001):
     assert _rows(got) == _rows(jobs.ingest_hr_requests(spark, root))
 
 
+def test_small_files_share_a_batch(spark, sf0001):
+    root, files = _staged_copy(spark, sf0001, 6)
+    _release(root, files)
+    for derive, part in ((feed_streams.ingest_hr_requests_stream, "valid"),):
+        work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+        derive(spark, root, work)
+        assert os.listdir(os.path.join(work, part)) == ["batch_id=0"]
+
+
 def test_attendance_and_audit_streams_equal_batch_after_restart(spark, sf0001):
     root, files = _staged_copy(spark, sf0001, 3)
     for derive, batch in ((feed_streams.open_attendance_stream, jobs.open_attendance),
