@@ -57,7 +57,7 @@ def test_ingest_stream_survives_restart(spark, sf0001):
 def test_small_files_share_a_batch(spark, sf0001):
     root, files = _staged_copy(spark, sf0001, 6)
     _release(root, files)
-    for derive, part in ((feed_streams.ingest_hr_requests_stream, "valid"),):
+    for derive, part in ((feed_streams.ingest_hr_requests_stream, "valid"), (feed_streams.audit_payroll_changes_stream, "checked")):
         work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
         derive(spark, root, work)
         assert os.listdir(os.path.join(work, part)) == ["batch_id=0"]
