@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrid.functions import blank_as_null, is_blank, money_lit, ts_lit
-from paygrid.operators.joins import lookup_join, pair_all
+from paygrid.operators.joins import cut_to_keys, lookup_join, pair_all
 from paygrid.operators.payroll import rules_of
+from paygrid.session import saved
 from paygrid.sources.schemas import (
     MAX_BYTES, MAX_DIGITS, NOT_NULL, OPEN_BRACKET_CAP, REFERENCES, SCHEMAS, STORED_TABLES, UNIQUE_KEYS,
     primary_key,
@@ -43,19 +44,28 @@ def _parent_keys(tables, parent: str, kind: str | None) -> DataFrame:
     df = tables[parent]
     if kind is not None:
         df = rules_of(df, kind)
-    return df.select(F.col(primary_key(parent)).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    return df.select(F.col(primary_key(parent)).alias("_pk")).where(F.col("_pk").isNotNull())
 
 
 def check_foreign_keys(tables) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent row; tenants are not compared."""
+    """Child rows whose non-NULL reference has no parent row; tenants are not compared.
+
+    Only distinct references are compared with the parents, as one parent may
+    have a large part of all rows. The rows of those without parent are then
+    looked up in a second pass over the child tables.
+    """
+    references = [(child, col, parent, kind, f"{child}.{col}") for child, col, parent, kind in REFERENCES]
+    missing = saved(_union([
+        lookup_join(tables[child].select(F.col(col).alias("_missing")).where("_missing IS NOT NULL").distinct(),
+                    _parent_keys(tables, parent, kind), [("_missing", "_pk")], "left_anti").withColumn("_reference", F.lit(name))
+        for child, col, parent, kind, name in references]), "missing-parents")
     out = []
-    for child, col, parent, kind in REFERENCES:
-        cid = primary_key(child)
-        c = tables[child].select(F.col(cid).alias("child_id"), F.col(col).alias("missing_value")).where(
-            F.col("missing_value").isNotNull())
-        orphans = lookup_join(c, _parent_keys(tables, parent, kind), [("missing_value", "_pk")], "left_anti")
-        out.append(orphans.distinct().select(
-            F.lit(child).alias("child_table"), F.lit(col).alias("child_column"), "child_id", "missing_value"))
+    for child, col, _, _, name in references:
+        rows = tables[child].select(F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
+                                    F.col(primary_key(child)).alias("child_id"), F.col(col).alias("missing_value"))
+        own = missing.where(F.col("_reference") == name)
+        rows = cut_to_keys(rows, "missing_value", own, "_missing")
+        out.append(lookup_join(rows, own, [("missing_value", "_missing")], "left_semi").distinct())
     return _union(out)
 
 

@@ -94,3 +94,9 @@ def test_dedupe_all_scans_each_child_table_once(spark, sf0001):
     scans = [part for part in plan if "Scan parquet" in part and "Location:" in part]
     read = [name for part in scans for name in TABLES if f"/{name}.parquet" in part]
     assert sorted(read) == sorted({child for child, *_ in REFERENCES})
+
+
+def test_rows_are_not_joined_with_their_parents(spark, sf0001):
+    """Distinct references are; a parent with a large part of all rows would bring them into one task."""
+    found = jobs.check_foreign_keys(spark, sf0001)
+    assert found.inputFiles() and not any("companies.parquet" in f for f in found.inputFiles())
