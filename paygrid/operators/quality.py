@@ -121,12 +121,13 @@ def check_delete_restrict(tables, requests: DataFrame) -> DataFrame:
     """Child rows that forbid deleting the employees named by DELETE_EMPLOYEE requests."""
     named = requests.where(F.col("op") == F.lit("DELETE_EMPLOYEE")).select(
         F.col("employee_id").alias("_vid")).where(F.col("_vid").isNotNull()).distinct()
-    victims = tables["employees"].select("employee_id").join(
-        named, F.col("employee_id") == F.col("_vid"), "left_semi").distinct()
+    victims = saved(cut_to_keys(tables["employees"], "employee_id", named, "_vid").select("employee_id").join(
+        named, F.col("employee_id") == F.col("_vid"), "left_semi").distinct(), "victims")
     out = []
     for child in ("employee_contracts", "attendance_records", "employee_allowances", "employee_deductions",
                   "payroll_summary"):
-        c = tables[child].select(F.col("fk_employee_id").alias("_ceid"), F.col(primary_key(child)).alias("child_id"))
+        c = cut_to_keys(tables[child], "fk_employee_id", victims, "employee_id").select(
+            F.col("fk_employee_id").alias("_ceid"), F.col(primary_key(child)).alias("child_id"))
         hit = c.join(victims, c["_ceid"] == victims["employee_id"], "inner")
         out.append(hit.select("employee_id", F.lit(child).alias("child_table"), "child_id").distinct())
     return _union(out)

@@ -100,3 +100,8 @@ def test_rows_are_not_joined_with_their_parents(spark, sf0001):
     """Distinct references are; a parent with a large part of all rows would bring them into one task."""
     found = jobs.check_foreign_keys(spark, sf0001)
     assert found.inputFiles() and not any("companies.parquet" in f for f in found.inputFiles())
+
+
+def test_delete_check_keeps_the_feed_out_of_its_joins(spark, sf0001):
+    found = jobs.check_delete_restrict(spark, sf0001)
+    assert found.count() and not any("hr_requests.parquet" in f for f in found.inputFiles())
