@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from paygrid.operators.joins import cut_to_keys, left_by_keys
 from paygrid.operators.replay import OWNERS, STORED, accepted_changes, added_rows, judge_requests, keys_of, with_ends
+from paygrid.session import saved
 
 TERMS = ["contract_id", "employee_id", "request_seq", "salary_multiplier", "additional_fixed_salary", "valid_from"]
 
+# These neither change contracts nor add or remove rows, so no outcome of another request depends on them.
+WITHOUT_EFFECT = ("ADD_USER", "REASSIGN_EMPLOYEE", "CORRECT_ATTENDANCE", "AMEND_PAYROLL")
 
 def contract_history(tables) -> DataFrame:
     """One row for each time span in which an active contract had the terms of one request (NULL: its stored terms).
@@ -20,9 +23,10 @@ def contract_history(tables) -> DataFrame:
     employee ends the contract's terms; its id may be used again afterwards.
     Only contracts that requests concern are shuffled.
     """
-    judged = judge_requests(tables)
-    adds, removals = accepted_changes(judged)
-    changes = judged.where("outcome = 'ACCEPTED' AND op IN ('REVISE_CONTRACT', 'DELETE_EMPLOYEE')").select(
+    judged = judge_requests(tables.with_tables(hr_requests=tables["hr_requests"].where(~F.col("op").isin(*WITHOUT_EFFECT))))
+    accepted = saved(judged.where("outcome = 'ACCEPTED' AND op IN ('ADD_CONTRACT', 'REVISE_CONTRACT', 'DELETE_EMPLOYEE')"), "contract-requests")
+    adds, removals = accepted_changes(accepted)
+    changes = accepted.where("op != 'ADD_CONTRACT'").select(
         F.col("request_seq").alias("seq"), "op", "received_at", F.col("employee_id").alias("of_employee"), F.col("company_id").alias("of_company"),
         F.col("salary_multiplier").alias("multiplier"), F.col("amount").alias("fixed"))
     stored = tables["employee_contracts"].where("is_active = 1").withColumn("request_seq", F.lit(STORED).cast("long"))
