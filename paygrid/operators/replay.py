@@ -304,8 +304,11 @@ def _changed(rows: DataFrame, requests: DataFrame, on: dict[str, str], columns:
     return joined.withColumns(values | {"request_seq": F.greatest("request_seq", *[f"_seq_{c}" for c in columns])}).select(*rows.columns)
 
 
-def apply_requests(tables) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Every request with its outcome, and all tables as the last request leaves them, ``users`` included."""
+def apply_requests(tables, with_logs: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Every request with its outcome, and all tables as the last request leaves them, ``users`` included.
+
+    The audit log can be left out where no request concerns payroll rows or removes employees.
+    """
     judged = saved(judge_requests(tables), "judged")
     adds, removals = accepted_changes(judged)
     removals = saved(removals, "removals")
@@ -338,7 +341,8 @@ def apply_requests(tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     for figure in FIGURES:
         out["payroll_summary"] = _changed(out["payroll_summary"].withColumn("_born", F.col("request_seq")), of("AMEND_PAYROLL"), {"payroll_id": "payroll_id"},
                                           {figure: figure}, keep_null=False).withColumn("request_seq", F.col("_born")).drop("_born")
-    out["payroll_logs"] = _replayed_logs(tables, accepted, new["payroll_summary"].join(ended, "request_seq", "left"), removals)
+    if with_logs:
+        out["payroll_logs"] = _replayed_logs(tables, accepted, new["payroll_summary"].join(ended, "request_seq", "left"), removals)
     return judged, {name: rows.drop("request_seq") for name, rows in out.items()}
 
 
