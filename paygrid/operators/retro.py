@@ -25,7 +25,7 @@ def retro_pay(tables) -> DataFrame:
     employees and months concerned are read from the ledger, whatever their number.
     """
     requests = tables["hr_requests"].where(F.col("op").isin(*LEDGER_OPS))
-    accepted = judge_requests(tables.with_tables(hr_requests=requests)).where("outcome = 'ACCEPTED'")
+    accepted = saved(judge_requests(tables.with_tables(hr_requests=requests)).where("outcome = 'ACCEPTED'"), "retro-requests")
     deletes = accepted.where("op = 'DELETE_ALLOWANCE'").groupBy(F.col("allowance_id").alias("_id"), F.col("company_id").alias("_tenant")).agg(
         F.max("request_seq").alias("_deleted"))
     new = added_rows(accepted.where("op != 'DELETE_ALLOWANCE'"))
